@@ -1,0 +1,49 @@
+"""Means kept as sums and counts, so that later readings can be added to a stored table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wearcast.functions.time import instant
+from wearcast.functions.values import nan_to_null
+from wearcast.schema import KEYS, TIME
+from wearcast.session import materialize
+from wearcast.sources.stored_table import StoredTable
+
+
+def totals(fields: Sequence[str]) -> list[Column]:
+    """The aggregates ``{field}_sum`` and ``{field}_count`` over the values that are present."""
+    return [
+        aggregate(nan_to_null(field)).alias(f"{field}_{name}")
+        for field in fields
+        for name, aggregate in (("sum", F.sum), ("count", F.count))
+    ]
+
+
+def means(fields: Sequence[str], suffix: str = "") -> list[Column]:
+    """The means that :func:`totals` stand for."""
+    return [F.try_divide(f"{field}_sum", f"{field}_count").alias(field + suffix) for field in fields]
+
+
+def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """``arrived`` together with the stored rows of the same keys.
+
+    The time span of ``arrived`` is pushed into the scan, so older files are skipped.
+    """
+    if not table.exists():
+        return arrived
+    arrived = materialize(arrived, "arrived")
+    first, last = arrived.agg(F.min(TIME), F.max(TIME)).first()
+    if first is None:
+        return arrived
+    nearby = table.read().where(F.col(TIME).between(instant(first), instant(last)))
+    return arrived.unionByName(nearby.join(arrived, KEYS, "left_semi"))
+
+
+def add_to(table: StoredTable, arrived: DataFrame, tag: str) -> None:
+    """Add totals per machine and time to those stored, once per ``tag``."""
+    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in KEYS]
+    table.upsert(with_stored_rows(table, arrived).groupBy(*KEYS).agg(*sums), tag)
