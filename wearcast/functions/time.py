@@ -47,6 +47,16 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
+def steps_between(start: Column, end: Column, width: timedelta = BUCKET) -> Column:
+    """How many buckets lie between two marks."""
+    return ((end - start) / width.total_seconds()).cast("long")
+
+
+def epoch_seconds(time: str = TIME) -> Column:
+    """``time`` as a number, for when it enters several differences; each of those is costly."""
+    return elapsed_seconds(instant(datetime(1970, 1, 1)), F.col(time))
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Fractional days from ``start`` to ``end``."""
     return elapsed_seconds(start, end) / SECONDS_PER_DAY

@@ -53,5 +53,5 @@ def record(**fields: Column | str | int | float | None) -> Column:
 
 
 def number_array(numbers: Iterable[float]) -> Column:
-    """A literal array of doubles, built in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
+    """A constant array of doubles that is a single literal in the plan, however long it is."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")

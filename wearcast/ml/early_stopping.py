@@ -82,5 +82,6 @@ def fit_with_early_stop(
     if best < max_rounds:
         ensemble = learner.setMaxIter(best).fit(examples)
 
-    history = small_table(spark, [(*row, row["round_no"] == best) for row in rounds[:last]], _HISTORY)
+    marked = [(*row, row["round_no"] == best) for row in rounds[:last]]
+    history = small_table(spark, marked, _HISTORY)
     return EarlyStop(PipelineModel([encoder, ensemble, ClassDecoder([NO_FAILURE, LABEL])]), history)

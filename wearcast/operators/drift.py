@@ -8,33 +8,27 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions.values import for_verdict
+from wearcast.functions.values import for_verdict, nan_to_null
 from wearcast.operators.ranking import values_at_ranks
-from wearcast.operators.reshape import to_long
+from wearcast.operators.reshape import count_values
 from wearcast.schema import DELIVERED, SENSORS
-from wearcast.session import broadcast_if_small
+from wearcast.session import collect_bounded
 
 BASELINE_END = date(2015, 8, 1)
 DRIFT_THRESHOLD = 0.1
 
 
-def category_drift(
-    values: DataFrame,
-    series: str,
-    baseline_end: date = BASELINE_END,
-    threshold: float = DRIFT_THRESHOLD,
-) -> DataFrame:
-    """Per ``series`` and month of delivery, the largest change in any ``category``'s share.
+def _with_batch_month(rows: DataFrame, baseline_end: date) -> DataFrame:
+    """Add the month of delivery; it is null for the baseline."""
+    month = F.when(F.col(DELIVERED) >= baseline_end, F.trunc(DELIVERED, "month"))
+    return rows.withColumn("batch_month", month)
 
-    What was delivered before ``baseline_end`` is the baseline. A category that one side lacks has
-    share 0 there. The arrays and maps used on the way hold one entry per month.
+
+def _compare_shares(counts: DataFrame, series: str, threshold: float) -> DataFrame:
+    """The drift report, from a ``count`` per series, batch month and category.
+
+    The arrays and maps used on the way hold one entry per month.
     """
-    month = F.when(F.col(DELIVERED) >= baseline_end, F.trunc(DELIVERED, "month"))
-    counts = (
-        values.where(F.isnotnull("category"))
-        .groupBy(series, month.alias("batch_month"), "category")
-        .count()
-    )
 
     def baseline_and_months(baseline: str, months: str) -> list[Column]:
         in_baseline = F.isnull("batch_month")
@@ -63,6 +57,22 @@ def category_drift(
     )
 
 
+def category_drift(
+    values: DataFrame,
+    series: str,
+    baseline_end: date = BASELINE_END,
+    threshold: float = DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Per ``series`` and month of delivery, the largest change in any ``category``'s share.
+
+    What was delivered before ``baseline_end`` is the baseline. A category that one side lacks has
+    share 0 there.
+    """
+    batches = _with_batch_month(values.dropna(subset="category"), baseline_end)
+    counts = batches.groupBy(series, "batch_month", "category").count()
+    return _compare_shares(counts, series, threshold)
+
+
 def sensor_drift(
     readings: DataFrame,
     sensors: Sequence[str] = SENSORS,
@@ -71,14 +81,19 @@ def sensor_drift(
     bins: int = 10,
 ) -> DataFrame:
     """:func:`category_drift` of each sensor, binned at the exact quantiles of its baseline."""
-    values = to_long(readings, sensors, [DELIVERED], "sensor")
-    baseline = to_long(readings.where(F.col(DELIVERED) < baseline_end), sensors, name="sensor")
+    values = {sensor: nan_to_null(sensor) for sensor in sensors}
+    baseline = count_values(readings.where(F.col(DELIVERED) < baseline_end), values)
     ranks = {f"edge{k}": lambda size, k=k: F.ceil(size * k / bins) for k in range(1, bins)}
-    edges = broadcast_if_small(values_at_ranks(baseline, ["sensor"], ranks))
-    edges_below = sum(F.when(F.col(edge) < F.col("value"), 1).otherwise(0) for edge in ranks)
-    binned = (
-        values.where(F.isnotnull("value"))
-        .join(edges, "sensor", "left")
-        .withColumn("category", edges_below)
-    )
-    return category_drift(binned, "sensor", baseline_end, threshold)
+    found = values_at_ranks(baseline, ["column_name"], ranks).select("column_name", F.array(*ranks))
+    edges = dict(collect_bounded(found, len(sensors), "sensors"))
+
+    def bin_of(sensor: str) -> Column:
+        number = F.when(values[sensor].isNull(), None)
+        for below, edge in enumerate(edges.get(sensor, ())):
+            number = number.when(F.col(sensor) <= edge, below)
+        return number.otherwise(bins - 1)
+
+    batches = _with_batch_month(readings, baseline_end)
+    counts = count_values(batches, {sensor: bin_of(sensor) for sensor in sensors}, ["batch_month"])
+    counts = counts.withColumnsRenamed({"column_name": "sensor", "value": "category"})
+    return _compare_shares(counts, "sensor", threshold)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import closing_mark
 from wearcast.functions.values import indicators
 from wearcast.operators.resample import FIRST_READING, bucket_coverage
 from wearcast.operators.rolling import Lookback, roll
+from wearcast.operators.trailing import Statistic
 from wearcast.schema import ERROR_CODES, KEYS, MACHINE, TIME
 
 
@@ -20,7 +21,7 @@ def with_sampled_errors(
     codes: Sequence[str] = ERROR_CODES,
     lookback: Lookback = Lookback(),
 ) -> DataFrame:
-    """Add each code's share of the errors at the bucket's first reading, null without errors.
+    """Add each code's share of the errors at the bucket's first reading, 0 without errors.
 
     Two different errors at that instant give 0.5 each; errors at other instants are not seen.
     """
@@ -36,15 +37,13 @@ def with_sampled_errors(
         F.col("_time").between(F.col(FIRST_READING), F.col(FIRST_READING)),
     ]
     marked = shares.withColumn("_mark", closing_mark(lookback.width, "_time"))
-    return buckets.join(marked, at_first_reading, "left").drop("_machine", "_time", "_mark")
+    joined = buckets.join(marked, at_first_reading, "left")
+    return joined.drop("_machine", "_time", "_mark").fillna(0, codes)
 
 
-def error_sums(
-    codes: Sequence[str] = ERROR_CODES, lookback: Lookback = Lookback(), suffix: str = "count"
-) -> dict[str, Column]:
-    """The rolling sum of each code's bucket values, as columns for ``roll``."""
-    frame = lookback.frame()
-    return {code + suffix: F.coalesce(F.sum(code).over(frame), F.lit(0)) for code in codes}
+def error_sums(codes: Sequence[str] = ERROR_CODES, suffix: str = "count") -> dict[str, Statistic]:
+    """The sum of each code's bucket values, by column name."""
+    return {code + suffix: Statistic(code, "sum") for code in codes}
 
 
 def sampled_error_counts(
@@ -55,9 +54,9 @@ def sampled_error_counts(
 ) -> DataFrame:
     """The model's error feature: ``{code}count`` sums one sample of the errors per bucket."""
     buckets = bucket_coverage(readings, (), lookback.width)
-    counts = error_sums(codes, lookback)
+    counts = error_sums(codes)
     sampled = with_sampled_errors(buckets, errors, codes, lookback)
-    return roll(sampled, counts, lookback).select(*KEYS, *counts)
+    return roll(sampled, lookback, counts).select(*KEYS, *counts)
 
 
 def error_totals(
@@ -71,5 +70,6 @@ def error_totals(
         *(F.count_if(F.col("errorid") == code).alias(code) for code in codes)
     )
     buckets = bucket_coverage(readings, (), lookback.width).join(per_bucket, KEYS, "left")
-    totals = error_sums(codes, lookback, "total")
-    return roll(buckets, totals, lookback).select(*KEYS, *totals)
+    totals = error_sums(codes, "total")
+    rolled = roll(buckets.fillna(0, codes), lookback, totals)
+    return rolled.select(*KEYS, *(F.col(name).cast("long") for name in totals))

@@ -8,7 +8,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.time import BUCKET, elapsed_days, instant, mark_at_or_after
+from wearcast.functions.time import (
+    BUCKET,
+    SECONDS_PER_DAY,
+    elapsed_days,
+    epoch_seconds,
+    instant,
+    mark_at_or_after,
+)
 from wearcast.operators import slices
 from wearcast.operators.resample import along_marks
 from wearcast.schema import COMPONENTS, KEYS, LABEL, MACHINE, TIME
@@ -20,13 +27,15 @@ SERVICED_AT = "serviced_at"
 
 
 def _replacement_times(components: Sequence[str]) -> dict[str, Column]:
-    """Per component, the time of a maintenance row that replaces it, else null."""
-    return {name: F.when(F.col("comp") == name, F.col(TIME)) for name in components}
+    """Per component, the time in seconds of a maintenance row that replaces it, else null."""
+    seconds = epoch_seconds()
+    return {name: F.when(F.col("comp") == name, seconds) for name in components}
 
 
-def ages_in_days(components: Sequence[str] = COMPONENTS) -> dict[str, Column]:
-    """Turn columns that hold each component's latest replacement into the days since then."""
-    return {name: elapsed_days(F.col(name), F.col(TIME)) for name in components}
+def to_ages(rows: DataFrame, known: Column, components: Sequence[str] = COMPONENTS) -> DataFrame:
+    """Turn each component's latest replacement into the days since then, in the ``known`` rows."""
+    ages = {name: (F.col("_now") - F.col(name)) / SECONDS_PER_DAY for name in components}
+    return rows.withColumn("_now", F.when(known, epoch_seconds())).withColumns(ages).drop("_now")
 
 
 def component_ages(
@@ -47,7 +56,7 @@ def component_ages(
         .agg(*(F.max(name).alias(name) for name in components))
     )
     latest = slices.forward_fill(instants, components, slice_width=slice_width)
-    return latest.where(after_start).withColumns(ages_in_days(components))
+    return to_ages(latest, after_start, components).where(after_start)
 
 
 def with_latest_replacements(

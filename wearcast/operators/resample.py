@@ -14,8 +14,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wearcast.functions.time import BUCKET, closing_mark
-from wearcast.functions.values import nan_to_null, record
+from wearcast.functions.time import BUCKET, closing_mark, steps_between
+from wearcast.functions.values import all_present, nan_to_null, record
 from wearcast.schema import KEYS, MACHINE, SENSORS, TIME
 
 READINGS = "readings"
@@ -85,7 +85,7 @@ def bucket_coverage(
 
 def densify(buckets: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     """Add a row of nulls for every mark missing between a machine's first and last."""
-    to_next = ((F.lead(TIME).over(along_marks()) - F.col(TIME)) / width.total_seconds()).cast("long")
+    to_next = steps_between(F.col(TIME), F.lead(TIME).over(along_marks()), width)
     steps = buckets.withColumn("_steps", F.coalesce(to_next, F.lit(1))).withColumn(
         "_step", F.explode(F.sequence(F.lit(0), F.col("_steps") - 1))
     )
@@ -106,22 +106,29 @@ def find_gaps(
     """
     mark, step = F.col(TIME), F.lit(width)
     earlier = along_marks().rowsBetween(Window.unboundedPreceding, -1)
-    range_start = F.coalesce(F.min(TIME).over(earlier), mark)
-    ends_range = F.lead(TIME).over(along_marks()).isNull()
-
-    def gap(field: str):
-        last_value_at = F.max(F.when(F.col(field), mark)).over(earlier)
-        return record(
+    last_values = {
+        f"{field}_at": F.max(F.when(F.col(field), mark)).over(earlier) for field in fields
+    }
+    buckets = bucket_coverage(readings, fields, width).withColumns(
+        {
+            **last_values,
+            "range_start": F.coalesce(F.min(TIME).over(earlier), mark),
+            "ends_range": F.lead(TIME).over(along_marks()).isNull(),
+        }
+    )
+    gaps = [
+        record(
             sensor=field,
-            first_mark=F.coalesce(last_value_at + step, range_start),
-            last_mark=F.when(F.col(field), mark - step).when(ends_range, mark),
+            first_mark=F.coalesce(F.col(f"{field}_at") + step, "range_start"),
+            last_mark=F.when(F.col(field), mark - step).when(F.col("ends_range"), mark),
         )
-
-    length = (F.col("last_mark") - F.col("first_mark") + step) / width.total_seconds()
+        for field in fields
+    ]
+    follows_full_bucket = all_present(last_values) & (F.least(mark, *last_values) + step == mark)
+    length = steps_between(F.col("first_mark"), F.col("last_mark"), width) + 1
     return (
-        bucket_coverage(readings, fields, width)
-        .select(MACHINE, F.array(*map(gap, fields)).alias("gaps"))
-        .select(MACHINE, F.inline("gaps"))
+        buckets.where(~follows_full_bucket | F.col("ends_range"))
+        .select(MACHINE, F.inline(F.array(*gaps)))
         .where(F.col("first_mark") <= F.col("last_mark"))
-        .withColumn("buckets", length.cast("long"))
+        .withColumn("buckets", length)
     )

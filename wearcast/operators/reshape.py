@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import nan_to_null
@@ -45,6 +45,18 @@ def to_long(
     return numbers.unpivot(list(keep), list(fields), name, value)
 
 
+def count_values(
+    rows: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` of each non-null ``value`` per group and ``column_name``, in one pass."""
+    cells = F.posexplode(F.array(*columns.values())).alias("position", "value")
+    # Grouping by a column's position is much cheaper than by its name.
+    present = rows.select(*by, cells).dropna(subset="value")
+    counts = present.groupBy(*by, "position", "value").count()
+    name = F.get(F.lit(list(columns)), "position").alias("column_name")
+    return counts.select(*by, name, "value", "count")
+
+
 def wide_by_machine(readings: DataFrame, field: str, machines: Sequence[int]) -> DataFrame:
     """One row per instant, with a column per chosen machine and one for all others together.
 

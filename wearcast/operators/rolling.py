@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import BUCKET
-from wearcast.functions.values import all_present
 from wearcast.operators import resample, slices
+from wearcast.operators.trailing import MEASURES, Statistic, trailing_statistics
 from wearcast.schema import KEYS, SENSORS, TIME
 
-Aggregate = Callable[[Column], Column]
-
-AGGREGATES: dict[str, Aggregate] = {
-    "mean": F.avg,
-    "sd": F.stddev_samp,
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-}
-
 
 @dataclass(frozen=True)
 class Lookback:
@@ -40,40 +31,53 @@ class Lookback:
     def span(self) -> timedelta:
         return self.width * self.buckets
 
-    def frame(self) -> WindowSpec:
-        """The last ``buckets`` rows, which are the look-back wherever :meth:`is_full` holds."""
-        return resample.along_marks().rowsBetween(1 - self.buckets, 0)
-
-    def is_full(self, fields: Sequence[str] = ()) -> Column:
-        """Whether no bucket of the look-back is absent or lacks a value of one of ``fields``."""
-        oldest = F.lag(TIME, self.buckets - 1).over(resample.along_marks())
-        unbroken = oldest == F.col(TIME) - F.lit(self.span - self.width)
-        return unbroken & F.min(all_present(fields)).over(self.frame()) if fields else unbroken
+    @property
+    def reach(self) -> timedelta:
+        """From the oldest mark of a look-back to its newest."""
+        return self.span - self.width
 
 
 def roll(
-    buckets: DataFrame, columns: dict[str, Column], lookback: Lookback, required: Sequence[str] = ()
+    buckets: DataFrame,
+    lookback: Lookback,
+    statistics: Mapping[str, Statistic] | None = None,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add windowed ``columns`` and keep the marks whose look-back is full of ``required``."""
-    rolled = buckets.withColumns({**columns, "_full": lookback.is_full(required)})
-    return rolled.where("_full").drop("_full")
+    """Keep the marks whose look-back lacks no bucket, and add ``statistics`` over it.
+
+    ``also`` takes other columns over ``along_marks()``; they still see the marks that are dropped.
+    """
+    window = resample.along_marks()
+    windowed = {**(also or {}), "_oldest": F.lag(TIME, lookback.buckets - 1).over(window)}
+    rolled = trailing_statistics(buckets, window, lookback.buckets, statistics or {}, windowed)
+    return rolled.where(F.col("_oldest") + F.lit(lookback.reach) == F.col(TIME)).drop("_oldest")
 
 
 def sensor_statistics(
-    fields: Sequence[str] = SENSORS, lookback: Lookback = Lookback(), suffix: str = "_24h"
-) -> dict[str, Column]:
-    """The rolling mean and sample standard deviation of each field, as columns for :func:`roll`.
+    fields: Sequence[str] = SENSORS, suffix: str = "_24h"
+) -> dict[str, Statistic]:
+    """The mean and the sample standard deviation of each field, by column name.
 
     The established suffix counts buckets, not hours: ``voltmean_24h`` covers 72 hours.
     """
-    frame = lookback.frame()
     return {
-        f"{field}{name}{suffix}": AGGREGATES[name](F.col(field)).over(frame)
-        for name in ("mean", "sd")
+        f"{field}{measure}{suffix}": Statistic(field, measure)
+        for measure in ("mean", "sd")
         for field in fields
     }
 
 
+def roll_sensors(
+    buckets: DataFrame,
+    fields: Sequence[str] = SENSORS,
+    lookback: Lookback = Lookback(),
+    suffix: str = "_24h",
+) -> DataFrame:
+    """:func:`sensor_features` from readings that are already resampled."""
+    statistics = sensor_statistics(fields, suffix)
+    return roll(buckets.dropna(subset=fields), lookback, statistics).select(*KEYS, *statistics)
+
+
 def sensor_features(
     readings: DataFrame,
     fields: Sequence[str] = SENSORS,
@@ -81,9 +85,8 @@ def sensor_features(
     suffix: str = "_24h",
 ) -> DataFrame:
     """Each field's rolling mean and spread, at every mark where all fields have a full history."""
-    statistics = sensor_statistics(fields, lookback, suffix)
     buckets = resample.first_per_bucket(readings, fields, lookback.width)
-    return roll(buckets, statistics, lookback, fields).select(*KEYS, *statistics)
+    return roll_sensors(buckets, fields, lookback, suffix)
 
 
 def feature_marks(
@@ -91,53 +94,55 @@ def feature_marks(
 ) -> DataFrame:
     """The keys of :func:`sensor_features`, found without computing any value."""
     coverage = resample.bucket_coverage(readings, fields, lookback.width)
-    return roll(coverage.where(all_present(fields)).select(*KEYS), {}, lookback)
+    return roll(coverage.dropna(subset=fields).select(*KEYS), lookback)
 
 
 def rolling_aggregate(
     readings: DataFrame,
     fields: Sequence[str],
-    aggregate: str | Aggregate,
+    aggregate: str | Callable[[Column], Column],
     suffix: str,
     lookback: Lookback = Lookback(),
 ) -> DataFrame:
     """One rolling aggregate of each field's bucket values, named ``{field}{suffix}``.
 
-    ``aggregate`` is a name in ``AGGREGATES`` or any Spark aggregate function. A value is null
-    unless the field has a full history, and marks where the first field has none are left out.
+    ``aggregate`` is ``"mean"``, ``"sd"``, ``"sum"`` or any Spark aggregate function. A value is
+    null unless the field has a full history; marks where the first field has none are left out.
     """
-    function = AGGREGATES[aggregate] if isinstance(aggregate, str) else aggregate
-    frame = lookback.frame()
-    columns = {
-        field + suffix: F.when(
-            F.count(field).over(frame) == lookback.buckets, function(F.col(field)).over(frame)
-        )
-        for field in fields
-    }
-    buckets = resample.first_per_bucket(readings, fields, lookback.width)
-    return roll(buckets.where(F.isnotnull(fields[0])), columns, lookback).select(*KEYS, *columns)
+    names = {field + suffix: field for field in fields}
+    buckets = resample.first_per_bucket(readings, fields, lookback.width).dropna(subset=fields[:1])
+    if callable(aggregate):
+        frame = resample.along_marks().rowsBetween(1 - lookback.buckets, 0)
+        columns = {
+            name: F.when(
+                F.count(field).over(frame) == lookback.buckets, aggregate(F.col(field)).over(frame)
+            )
+            for name, field in names.items()
+        }
+        rolled = roll(buckets, lookback, also=columns)
+    elif aggregate in MEASURES:
+        statistics = {name: Statistic(field, aggregate) for name, field in names.items()}
+        rolled = roll(buckets, lookback, statistics)
+    else:
+        raise ValueError(f"expected a function or one of {MEASURES}, got {aggregate!r}")
+    return rolled.select(*KEYS, *names)
 
 
 def rolling_over_instants(
     readings: DataFrame,
     fields: Sequence[str] = SENSORS,
-    aggregates: Sequence[str] = ("mean", "sd", "sum"),
+    measures: Sequence[str] = MEASURES,
     length: int = 24,
     slice_width: timedelta = slices.SLICE,
 ) -> DataFrame:
-    """``{field}_{aggregate}`` over each machine's last ``length`` instants, without resampling.
+    """``{field}_{measure}`` over each machine's last ``length`` instants, without resampling.
 
     A value is null unless all these instants have a value of the field.
     """
-    names = {f"{field}_{name}": (field, name) for name in aggregates for field in fields}
-
-    def compute(frame: WindowSpec) -> dict[str, Column]:
-        full = {field: F.count(field).over(frame) == length for field in fields}
-        return {
-            column: F.when(full[field], AGGREGATES[name](F.col(field)).over(frame))
-            for column, (field, name) in names.items()
-        }
-
+    statistics = {
+        f"{field}_{measure}": Statistic(field, measure) for measure in measures for field in fields
+    }
+    compute = partial(trailing_statistics, length=length, statistics=statistics)
     instants = resample.mean_per_instant(readings, fields)
     rolled = slices.over_neighbours(instants, compute, length - 1, slice_width=slice_width)
-    return rolled.select(*KEYS, *names)
+    return rolled.select(*KEYS, *statistics)

@@ -25,7 +25,7 @@ def totals(fields: Sequence[str]) -> list[Column]:
 
 def means(fields: Sequence[str], suffix: str = "") -> list[Column]:
     """The means that :func:`totals` stand for."""
-    return [F.try_divide(f"{field}_sum", f"{field}_count").alias(field + suffix) for field in fields]
+    return [F.try_divide(f"{name}_sum", f"{name}_count").alias(name + suffix) for name in fields]
 
 
 def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
@@ -33,8 +33,6 @@ def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
 
     The time span of ``arrived`` is pushed into the scan, so older files are skipped.
     """
-    if not table.exists():
-        return arrived
     arrived = materialize(arrived, "arrived")
     first, last = arrived.agg(F.min(TIME), F.max(TIME)).first()
     if first is None:
@@ -45,5 +43,7 @@ def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
 
 def add_to(table: StoredTable, arrived: DataFrame, tag: str) -> None:
     """Add totals per machine and time to those stored, once per ``tag``."""
-    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in KEYS]
-    table.upsert(with_stored_rows(table, arrived).groupBy(*KEYS).agg(*sums), tag)
+    if table.exists():
+        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in KEYS]
+        arrived = with_stored_rows(table, arrived).groupBy(*KEYS).agg(*sums)
+    table.upsert(arrived, tag)

@@ -55,18 +55,17 @@ def forward_fill(
 
 def over_neighbours(
     rows: DataFrame,
-    compute: Callable[[WindowSpec], dict[str, Column]],
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
     ahead: bool = False,
     slice_width: timedelta = SLICE,
 ) -> DataFrame:
-    """Add the columns of ``compute(frame)``, framing each row with its ``reach`` neighbours.
+    """Apply ``compute(rows, window)``, which looks at most ``reach`` rows back along ``window``.
 
-    The neighbours are the machine's preceding rows, or its following rows if ``ahead``; either
-    way the frame runs from the farthest neighbour to the row itself.
+    The window follows each machine's time, or runs against it if ``ahead``.
 
-    Only the first ``reach`` rows of a slice have neighbours in other slices, and those are among
-    the last ``reach`` rows there. So these border rows alone are framed again per machine.
+    Only the first ``reach`` rows of a slice look into other slices, and only at the last ``reach``
+    rows there. So these border rows alone are computed again, in one window per machine.
     """
     order = F.col(TIME).desc() if ahead else F.col(TIME).asc()
     in_slice = Window.partitionBy(MACHINE, "_slice").orderBy(order)
@@ -77,12 +76,8 @@ def over_neighbours(
             "_closes": F.lead(TIME, reach).over(in_slice).isNull(),
         }
     )
-    inside = placed.withColumns(compute(in_slice.rowsBetween(-reach, 0))).where("NOT _opens")
-    borders = (
-        placed.where("_opens OR _closes")
-        .withColumns(compute(in_machine.rowsBetween(-reach, 0)))
-        .where("_opens")
-    )
+    inside = compute(placed, in_slice).where("NOT _opens")
+    borders = compute(placed.where("_opens OR _closes"), in_machine).where("_opens")
     return inside.unionByName(borders).drop("_slice", "_opens", "_closes")
 
 
@@ -91,7 +86,8 @@ def backward_fill(
 ) -> DataFrame:
     """Fill each missing value from the nearest of the machine's next ``limit`` rows."""
 
-    def nearest(frame: WindowSpec) -> dict[str, Column]:
-        return {name: F.last(name, ignorenulls=True).over(frame) for name in fields}
+    def nearest(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        frame = window.rowsBetween(-limit, Window.currentRow)
+        return rows.withColumns({name: F.last(name, True).over(frame) for name in fields})
 
     return over_neighbours(rows, nearest, limit, ahead=True, slice_width=slice_width)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.values import nan_to_null, record, without_nan
 from wearcast.operators.ranking import exact_quantiles
-from wearcast.operators.reshape import to_long
+from wearcast.operators.reshape import count_values
 from wearcast.session import broadcast_if_small
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -49,8 +49,8 @@ def summarize(
     summary = summary.select(*by, F.inline("fields"))
     fractions = {name: QUANTILES[name] for name in measures if name in QUANTILES}
     if fractions:
-        quantiles = exact_quantiles(to_long(rows, fields, by), groups, fractions)
-        summary = summary.join(quantiles, groups, "left")
+        counts = count_values(rows, {field: nan_to_null(field) for field in fields}, by)
+        summary = summary.join(exact_quantiles(counts, groups, fractions), groups, "left")
     return summary.select(*groups, *measures)
 
 
@@ -77,24 +77,30 @@ def summarize_text(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame
 
 
 def histograms(
-    rows: DataFrame, fields: Sequence[str], by: Sequence[str] = (), bins: int = 10
+    rows: DataFrame, fields: Sequence[str], by: Sequence[str], bins: int = 10
 ) -> DataFrame:
     """Equal-width histograms between each group's extremes ``lo`` and ``hi``, empty bins too."""
-    groups = [*by, "column_name"]
-    extremes = summarize(rows, fields, ("min_value", "max_value"), by).toDF(*groups, "lo", "hi")
-    lo, hi = F.col("lo"), F.col("hi")
-    bin_no = F.when(hi == lo, 0).otherwise(
-        F.least(F.floor(bins * (F.col("value") - lo) / (hi - lo)), F.lit(bins - 1))
-    )
+    values = {field: nan_to_null(field) for field in fields}
+    ranges = [
+        record(column_name=field, lo=F.min(value), hi=F.max(value)).alias(f"{field}_range")
+        for field, value in values.items()
+    ]
+    extremes = broadcast_if_small(rows.groupBy(*by).agg(*ranges))
+
+    def bin_of(field: str) -> Column:
+        lo, hi = F.col(f"{field}_range.lo"), F.col(f"{field}_range.hi")
+        width = F.when(hi > lo, hi - lo).otherwise(1.0)
+        number = F.least(F.floor(bins * (values[field] - lo) / width), F.lit(bins - 1))
+        return F.when(values[field].isNotNull(), number.cast("int"))
+
+    counts = count_values(rows.join(extremes, by), {field: bin_of(field) for field in fields}, by)
     return (
-        to_long(rows, fields, by)
-        .where(F.isnotnull("value"))
-        .join(broadcast_if_small(extremes), groups)
-        .withColumn("bin_no", bin_no)
-        .groupBy(*groups, "lo", "hi")
-        .agg(F.array(*(F.count_if(F.col("bin_no") == each) for each in range(bins))).alias("bins"))
-        .select(*groups, "lo", "hi", F.posexplode("bins").alias("bin_no", "value_count"))
-        .select(*groups, "bin_no", "lo", "hi", "value_count")
+        extremes.select(*by, F.inline(F.array(*(f"{field}_range" for field in fields))))
+        .dropna(subset="lo")
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .join(counts.withColumnRenamed("value", "bin_no"), [*by, "column_name", "bin_no"], "left")
+        .withColumn("value_count", F.coalesce("count", F.lit(0)))
+        .drop("count")
     )
 
 

@@ -79,7 +79,8 @@ class Register:
         origin = F.struct(*LINE_ORIGIN)
         known = self._table.read().select(MACHINE, origin.alias("known"))
         winners = latest_per_machine(accepted_rows(files, "machines")).join(known, MACHINE, "left")
-        self._table.upsert(winners.where(F.isnull("known") | (origin > F.col("known"))).drop("known"))
+        is_newer = F.isnull("known") | (origin > F.col("known"))
+        self._table.upsert(winners.where(is_newer).drop("known"))
         return self
 
     def read(self) -> DataFrame:
@@ -94,4 +95,5 @@ class Register:
             .otherwise("updated")
         )
         before = machines.select(MACHINE, attributes.alias("before"))
-        return self.read().join(before, MACHINE, "left").withColumn("outcome", outcome).drop("before")
+        compared = self.read().join(before, MACHINE, "left")
+        return compared.withColumn("outcome", outcome).drop("before")

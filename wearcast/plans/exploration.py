@@ -29,5 +29,6 @@ def write_exploration_report(fleet: Fleet, output_dir: str) -> dict[str, DataFra
     def write(name: str) -> DataFrame:
         return store(parts[name](), f"{output_dir}/{name}")
 
-    written = run_concurrently(fleet.telemetry.sparkSession, [partial(write, name) for name in parts])
+    writes = [partial(write, name) for name in parts]
+    written = run_concurrently(fleet.telemetry.sparkSession, writes)
     return dict(zip(parts, written))

@@ -10,17 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
-from wearcast.functions.values import all_present
 from wearcast.operators import errors, events, labels, replacements, resample
 from wearcast.operators.rolling import Lookback, roll, sensor_statistics
 from wearcast.schema import COMPONENTS, ERROR_CODES, KEYS, LABEL, MACHINE, SENSORS, TIME, Fleet
 
-SENSOR_FEATURES = [f"{sensor}{name}_24h" for name in ("mean", "sd") for sensor in SENSORS]
-ERROR_FEATURES = [f"{code}count" for code in ERROR_CODES]
+SENSOR_FEATURES = list(sensor_statistics())
+ERROR_FEATURES = list(errors.error_sums())
 NUMERIC_FEATURES = [*SENSOR_FEATURES, *ERROR_FEATURES, *COMPONENTS, "age"]
 FEATURE_COLUMNS = [*KEYS, *SENSOR_FEATURES, *ERROR_FEATURES, *COMPONENTS, "model", "age"]
 
@@ -64,10 +63,9 @@ def labelled_flag_table(
         .join(events.flags_per_instant(fleet.maint, "comp", COMPONENTS), KEYS, "left")
         .transform(labels.with_failures, fleet.failures)
     )
-    windowed = {**sensor_statistics(SENSORS, lookback), "_read": _has_reading_at_mark()}
-    read = F.col("_read")
+    read = F.col("read_at_mark")
     features = (
-        roll(buckets, windowed, lookback, SENSORS)
+        roll(_complete_buckets(buckets), lookback, sensor_statistics())
         .withColumns({code: F.when(read, F.coalesce(code, F.lit(0.0))) for code in ERROR_CODES})
         .withColumns({name: F.coalesce(name, F.when(read, 0)) for name in COMPONENTS})
         .transform(with_machine_attributes, fleet.machines)
@@ -85,8 +83,8 @@ def labelled_marks(
 ) -> DataFrame:
     """Only the keys and labels of :func:`labelled_table`, at a fraction of its cost."""
     coverage = resample.bucket_coverage(readings, SENSORS, lookback.width)
-    complete = labels.with_failures(coverage.where(all_present(SENSORS)).select(*KEYS), failures)
-    return labels.spread_labels(roll(complete, {}, lookback), warning_rows)
+    complete = labels.with_failures(coverage.dropna(subset=SENSORS).select(*KEYS), failures)
+    return labels.spread_labels(roll(complete, lookback), warning_rows)
 
 
 def with_machine_attributes(rows: DataFrame, machines: DataFrame) -> DataFrame:
@@ -97,9 +95,13 @@ def with_machine_attributes(rows: DataFrame, machines: DataFrame) -> DataFrame:
     return rows.join(machines.select(MACHINE, "model", "age"), MACHINE, "left")
 
 
-def _has_reading_at_mark() -> Column:
-    """A reading exactly at a mark is the first reading of the following bucket."""
-    return F.lead(resample.FIRST_READING).over(resample.along_marks()) == F.col(TIME)
+def _complete_buckets(buckets: DataFrame) -> DataFrame:
+    """The buckets with a value of every sensor, noting whether a reading lies at their mark.
+
+    Such a reading is the first one of the following bucket, which itself need not be complete.
+    """
+    next_reading = F.lead(resample.FIRST_READING).over(resample.along_marks())
+    return buckets.withColumn("read_at_mark", next_reading == F.col(TIME)).dropna(subset=SENSORS)
 
 
 def _with_features(
@@ -107,13 +109,7 @@ def _with_features(
 ) -> DataFrame:
     buckets = errors.with_sampled_errors(buckets, fleet.machine_errors, ERROR_CODES, lookback)
     buckets = replacements.with_latest_replacements(buckets, fleet.maint, width=lookback.width)
-    windowed = {
-        **sensor_statistics(SENSORS, lookback),
-        **errors.error_sums(ERROR_CODES, lookback),
-        "_read": _has_reading_at_mark(),
-    }
+    rolled = roll(_complete_buckets(buckets), lookback, sensor_statistics() | errors.error_sums())
     serviced = F.col(replacements.SERVICED_AT) == F.col(TIME)
-    has_ages = (F.col("_read") | serviced) & (F.col(TIME) > instant(ages_start))
-    ages = {name: F.when(has_ages, age) for name, age in replacements.ages_in_days().items()}
-    features = roll(buckets, windowed, lookback, SENSORS).withColumns(ages)
-    return with_machine_attributes(features, fleet.machines)
+    has_ages = (F.col("read_at_mark") | serviced) & (F.col(TIME) > instant(ages_start))
+    return with_machine_attributes(replacements.to_ages(rolled, has_ages), fleet.machines)

@@ -12,7 +12,7 @@ from wearcast.operators import labels
 from wearcast.operators.reshape import union_all
 from wearcast.operators.rolling import Lookback
 from wearcast.plans.features import feature_table
-from wearcast.schema import KEYS, LABEL, MACHINE, TIME, Fleet
+from wearcast.schema import KEYS, MACHINE, TIME, Fleet
 from wearcast.session import materialize
 from wearcast.sources.stored_table import StoredTable
 

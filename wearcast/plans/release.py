@@ -54,12 +54,14 @@ def ingest(spark: SparkSession, input_dir: str, run_dir: str) -> tuple[Fleet, Da
         rows = StoredTable(spark, f"{folder}/rows").read_or_build(
             partial(read_csv_feed, spark, input_dir, feed)
         )
-        return rows, StoredTable(spark, f"{folder}/checksum").read_or_build(partial(_checksum, rows))
+        checksum = StoredTable(spark, f"{folder}/checksum").read_or_build(partial(_checksum, rows))
+        return rows, checksum
 
     tables, checksums = zip(
         *run_concurrently(spark, [partial(ingest_feed, feed) for feed in FEED_COLUMNS])
     )
-    return Fleet(**dict(zip(FEED_COLUMNS, tables))), stack(dict(zip(FEED_COLUMNS, checksums)), "feed")
+    fleet = Fleet(**dict(zip(FEED_COLUMNS, tables)))
+    return fleet, stack(dict(zip(FEED_COLUMNS, checksums)), "feed")
 
 
 class _Run:
@@ -82,7 +84,9 @@ class _Run:
         readings = self.fleet.telemetry.withColumn("split", split)
         events = all_events(self.fleet).withColumn("split", split)
         profiles = {
-            "statistics": partial(statistics.summarize, readings, SENSORS, statistics.PROFILE, ["split"]),
+            "statistics": partial(
+                statistics.summarize, readings, SENSORS, statistics.PROFILE, ["split"]
+            ),
             "histograms": partial(statistics.histograms, readings, SENSORS, ["split"]),
             "text_statistics": partial(
                 statistics.summarize_text, events, "category", ["table_name", "split"]

@@ -1,4 +1,4 @@
-"""Process tables as streams. Called again with the same ``output_dir``, each takes only new files."""
+"""Tables as streams. Called again with the same ``output_dir``, a query takes only new files."""
 
 from __future__ import annotations
 

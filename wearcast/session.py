@@ -26,6 +26,7 @@ def session_builder(app_name: str = "wearcast") -> SparkSession.Builder:
     """A builder with recommended settings. No result depends on them; any session works."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -25,9 +25,10 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that were written to the end."""
-    return [marker.split("/")[-2] for marker in glob(spark, parent, f"*/{FINISHED_MARKER}")]
+def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted names of the matching folders in ``parent`` that were written to the end."""
+    markers = glob(spark, parent, f"{pattern}/{FINISHED_MARKER}")
+    return [marker.split("/")[-2] for marker in markers]
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:

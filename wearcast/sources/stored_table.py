@@ -116,7 +116,7 @@ class StoredTable:
         return self.replace(self.read())
 
     def _commits(self) -> list[_Commit]:
-        names = files.finished_folders(self.spark, self.path)
+        names = files.finished_folders(self.spark, self.path, f"{_COMMIT}=*")
         return [_Commit(*name.removeprefix(f"{_COMMIT}=").split("-")) for name in names]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> StoredTable:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.time import BUCKET, closing_mark, instant
 from wearcast.operators import running_means
 from wearcast.operators.resample import READINGS
-from wearcast.operators.rolling import Lookback, roll, sensor_statistics
+from wearcast.operators.rolling import Lookback, roll_sensors
 from wearcast.schema import COMPONENTS, KEYS, MACHINE, SENSORS, TIME
 from wearcast.sources.stored_table import StoredTable
 from wearcast.streaming.batches import process_available
@@ -51,7 +51,8 @@ def _earliest_totals(readings: DataFrame, fields: Sequence[str], width: timedelt
     for field in fields:
         time = F.when(F.col(f"{field}_count") > 0, F.col(TIME))
         earliest.append(F.min(time).alias(f"{field}_at"))
-        earliest += [F.min_by(name, time).alias(name) for name in (f"{field}_sum", f"{field}_count")]
+        for name in (f"{field}_sum", f"{field}_count"):
+            earliest.append(F.min_by(name, time).alias(name))
     return (
         readings.groupBy(*KEYS)
         .agg(*running_means.totals(fields))
@@ -78,7 +79,7 @@ def _features_around(
     changed: DataFrame, buckets: DataFrame, fields: Sequence[str], lookback: Lookback
 ) -> DataFrame:
     """The features of every mark whose look-back can contain one of the ``changed`` buckets."""
-    reach = F.lit(lookback.span - lookback.width)
+    reach = F.lit(lookback.reach)
     stretches = changed.groupBy(MACHINE).agg(
         (F.min(TIME) - reach).alias("from"), (F.max(TIME) + reach).alias("until")
     )
@@ -90,9 +91,7 @@ def _features_around(
 
 
 def _features(buckets: DataFrame, fields: Sequence[str], lookback: Lookback) -> DataFrame:
-    statistics = sensor_statistics(fields, lookback)
-    values = buckets.select(*KEYS, *running_means.means(fields))
-    return roll(values, statistics, lookback, fields).select(*KEYS, *statistics)
+    return roll_sensors(buckets.select(*KEYS, *running_means.means(fields)), fields, lookback)
 
 
 def update_sensor_features(
@@ -118,7 +117,8 @@ def update_sensor_features(
         if buckets.exists():
             arrived = _merge_earliest(running_means.with_stored_rows(buckets, arrived), fields)
         buckets.upsert(arrived, tag)
-        features.upsert(_features_around(buckets.read_tag(tag), buckets.read(), fields, lookback), tag)
+        changed = buckets.read_tag(tag)
+        features.upsert(_features_around(changed, buckets.read(), fields, lookback), tag)
 
     process_available(readings, state_dir, handle)
     return features.read()
