@@ -59,16 +59,16 @@ def test_refreshing_step_by_step_equals_building_afresh(spark, awkward, labelled
     table = StoredTable(spark, str(tmp_path / "features"), KEYS)
     table.replace(features.labelled_table(delivered(awkward, date(2000, 1, 1), days[0])))
 
-    def refresh(start, end):
+    def refresh(start, end, **options):
         known = delivered(awkward, date(2000, 1, 1), end)
-        refresh_labelled_table(table, known, delivered(awkward, start, end))
+        refresh_labelled_table(table, known, delivered(awkward, start, end), **options)
         return known
 
     with crash_before_writing("features"):
         refresh(days[0], days[1])
     known = refresh(days[0], days[1])
     assert_same_rows(table.read(), features.labelled_table(known))
-    refresh(days[1], days[2])
+    refresh(days[1], days[2], max_broadcast_machines=0)
     refresh(days[2], days[3])
     assert_same_rows(table.read(), labelled)
 

@@ -74,9 +74,10 @@ def test_distinct_estimate_of_many_values(spark):
     assert estimate == pytest.approx(10**6, rel=0.03)
 
 
-def test_rows_are_numbered_across_partitions(spark):
+@pytest.mark.parametrize("few_rows", [999, 1000])
+def test_rows_are_numbered_across_partitions(spark, few_rows):
     shuffled = spark.range(1000).select((F.col("id") * 37 % 1000).alias("x"))
-    numbered = ranking.number_rows(shuffled, ["x"], "place", start=5)
+    numbered = ranking.number_rows(shuffled, ["x"], "place", start=5, few_rows=few_rows)
     assert rows_of(numbered) == [(x, x + 5) for x in range(1000)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
-from wearcast.functions.values import nan_to_null
+from wearcast.functions.values import nan_to_null, without_nan
 from wearcast.operators.reshape import all_events, stack
 from wearcast.schema import MACHINE, MACHINE_MODELS, TIME, Fleet
 
@@ -31,7 +31,7 @@ def table_sizes(fleet: Fleet) -> DataFrame:
 
 def preview(table: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows in the order of all columns, so that a preview is the same every time."""
-    return table.orderBy(*table.columns).limit(rows)
+    return without_nan(table).orderBy(*table.columns).limit(rows)
 
 
 def busiest_machines(readings: DataFrame, how_many: int) -> list[int]:

@@ -23,6 +23,7 @@ def refresh_labelled_table(
     arrived: Fleet,
     lookback: Lookback = Lookback(),
     warning_rows: int = labels.WARNING_ROWS,
+    max_broadcast_machines: int = 2_000_000,
 ) -> None:
     """Upsert the rows that new and late input changes. ``fleet`` includes ``arrived``.
 
@@ -34,25 +35,22 @@ def refresh_labelled_table(
     histories = (rows for rows in arrived.tables().values() if TIME in rows.columns)
     times = union_all(rows.select(*KEYS) for rows in histories)
     changes = materialize(times.groupBy(MACHINE).agg(F.min(TIME).alias("since")), "changes")
-    earliest = changes.agg(F.min("since")).first()[0]
-    if earliest is None:
+    machines, earliest = changes.agg(F.count("*"), F.min("since")).first()
+    if not machines:
         return
-    time, since = F.col(TIME), F.col("since")
+    time, since, span = F.col(TIME), F.col("since"), F.lit(lookback.span)
 
     def recent(rows: DataFrame) -> DataFrame:
-        # The fleet-wide bound reaches the scan; the join then cuts each machine at its own.
-        return (
-            rows.where(time >= instant(earliest) - F.lit(lookback.span))
-            .join(changes, MACHINE)
-            .where(time >= since - F.lit(lookback.span))
-            .drop("since")
-        )
+        # The fleet-wide bound reaches the scan. Each machine's own bound is applied to raw rows
+        # only by broadcast: a shuffle by machine would hand a busy one to a single task.
+        rows = rows.where(time >= instant(earliest) - span)
+        if machines > max_broadcast_machines:
+            return rows
+        bounds = changes.select(MACHINE, (since - span).alias("needed_from"))
+        return rows.join(F.broadcast(bounds), MACHINE).where(time >= F.col("needed_from"))
 
     inputs = replace(
-        fleet,
-        telemetry=recent(fleet.telemetry),
-        machine_errors=recent(fleet.machine_errors),
-        maint=fleet.maint.join(changes, MACHINE, "left_semi"),
+        fleet, telemetry=recent(fleet.telemetry), machine_errors=recent(fleet.machine_errors)
     )
     rebuilt = feature_table(inputs, lookback).join(changes, MACHINE).where(time >= since)
 

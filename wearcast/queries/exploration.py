@@ -23,6 +23,12 @@ def exploration_report(
     return write_exploration_report(read_fleet(spark, data_dir), output_dir)["table_sizes"]
 
 
+def preview_head(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The earliest rows of each input; columns foreign to a row's table are null."""
+    tables = read_fleet(spark, data_dir).tables().items()
+    return reshape.stack({feed: overview.preview(table, rows) for feed, table in tables})
+
+
 def entity_time_slice(
     spark: SparkSession,
     data_dir: str,

@@ -17,6 +17,16 @@ from wearcast.sources.stored_table import StoredTable, store
 from wearcast.sources.tables import read_fleet
 
 
+def event_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every error and every replacement as a row of indicators, off the timeline or on it."""
+    fleet = read_fleet(spark, data_dir)
+    flags = {
+        "machine_errors": events.one_hot_events(fleet.machine_errors, "errorid", ERROR_CODES),
+        "maint": events.one_hot_events(fleet.maint, "comp", COMPONENTS),
+    }
+    return stack(flags).fillna(0, [*ERROR_CODES, *COMPONENTS])
+
+
 def error_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per error code on the telemetry timeline, with zeros where none occurred."""
     fleet = read_fleet(spark, data_dir)

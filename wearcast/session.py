@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from wearcast.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SMALL_TABLE_ROWS = 10_000
 
 Result = TypeVar("Result")
 
@@ -62,9 +63,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = files.scratch_folder(spark, f"{shared_root(spark)}/wearcast") + f"/{purpose}"
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -76,7 +76,7 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Broadcast a narrow aggregate after checking its size; a larger one is joined by shuffle.
 
     Spark cannot foresee that an aggregate of a huge table is tiny, and would start shuffling the

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +38,10 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application created removed when it ends."""
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent`` that is removed again when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

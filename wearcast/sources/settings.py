@@ -67,6 +67,8 @@ MONTHLY_FOLDS = (
 
 def latest_fold(folds: Sequence[Fold]) -> Fold:
     """The fold with the most training data."""
+    if not folds:
+        raise ValueError("there is no fold to train on")
     return max(folds, key=lambda fold: (fold.train_end, fold.fold))
 
 
