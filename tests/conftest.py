@@ -18,6 +18,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
+        # Makes every test fail on a join that has no keys.
+        .config("spark.sql.crossJoin.enabled", "false")
         # A zone with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -5,8 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from wearcast.operators.rolling import rolling_over_instants
+from wearcast.operators.slices import backward_fill, forward_fill
 from wearcast.queries.catalog import all_queries
+from wearcast.session import spread_out
+from wearcast.sources.landing import rejected_lines
+from wearcast.sources.tables import read_table
 
 
 @pytest.fixture
@@ -77,8 +83,27 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     assert "volt" not in scan
 
 
-def test_csv_lines_are_parsed_without_a_shuffle(plan_of):
-    assert "Exchange" not in plan_of("csv_rejected_lines")
+def test_csv_lines_are_parsed_without_a_shuffle(spark, awkward_dir, capsys):
+    rejected_lines(read_table(spark, awkward_dir, "csv_files")).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_only_a_scan_with_too_few_partitions_is_redistributed(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+    assert spread_out(wide, "id") is wide
+    assert spread_out(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("operator", [forward_fill, backward_fill, rolling_over_instants])
+def test_a_single_busy_machine_is_shared_among_the_tasks(spark, many_partitions, operator):
+    year = spark.range(50_000).selectExpr(
+        "1 AS machineid",
+        "TIMESTAMP_NTZ '2015-01-01' + INTERVAL 10 MINUTE * id AS datetime",
+        "double(id) AS volt",
+    )
+    per_task = operator(year, ["volt"]).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.3
 
 
 @pytest.mark.parametrize(

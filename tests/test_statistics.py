@@ -120,14 +120,14 @@ def test_the_exploration_report_stores_all_its_parts(spark, awkward, awkward_dir
 
 
 def test_tables_satisfy_their_own_inferred_schema(awkward):
-    inferred = validation.infer_schema(awkward).drop("missing").collect()
+    inferred = validation.infer_schema(awkward.tables()).drop("missing").collect()
     assert validation.invalid_rows(awkward, [Rule(**row.asDict()) for row in inferred]).isEmpty()
 
 
 @pytest.mark.parametrize(("size", "allowed"), [(3, ["0", "1", "2"]), (4, None)])
 def test_free_text_gets_no_domain(spark, size, allowed):
     table = spark.range(size).select(F.col("id").cast("string"))
-    assert validation.infer_table_schema(table, max_domain_size=3).first()["allowed"] == allowed
+    assert validation.infer_schema({"t": table}, max_domain_size=3).first()["allowed"] == allowed
 
 
 def test_each_row_is_either_valid_or_quarantined_once(awkward):

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Scores are rounded to this many decimals before they meet a threshold, so that the order in
 # which a sum was taken cannot turn a verdict.
@@ -52,6 +53,13 @@ def record(**fields: Column | str | int | float | None) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def records(schema: str, rows: Iterable[Sequence[Column | str | int | float | None]]) -> Column:
+    """An array of structs with the fields of a DDL ``schema``, typed even when it is empty."""
+    fields = StructType.fromDDL(schema)
+    structs = (record(**dict(zip(fields.names, row, strict=True))) for row in rows)
+    return F.array(*structs).cast(ArrayType(fields))
+
+
 def number_array(numbers: Iterable[float]) -> Column:
     """A constant array of doubles that is a single literal in the plan, however long it is."""
     return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")

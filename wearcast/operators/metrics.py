@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import all_present, nan_to_null, ratio_or_zero, record
+from wearcast.operators.reshape import aggregate_to_rows
 from wearcast.schema import CLASSES, NO_FAILURE, VERSION
 
 CLASS_MEASURES = ("precision", "recall", "f1")
@@ -83,8 +84,7 @@ def classification_report(classes: DataFrame) -> DataFrame:
         )
         for kind, average in averages.items()
     ]
-    overall = classes.groupBy(VERSION).agg(F.array(*rows).alias("rows"))
-    overall = overall.select(VERSION, F.inline("rows"))
+    overall = aggregate_to_rows(classes, rows, [VERSION])
     return classes.withColumn("kind", F.lit("class")).select(*overall.columns).union(overall)
 
 

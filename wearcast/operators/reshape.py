@@ -45,6 +45,17 @@ def to_long(
     return numbers.unpivot(list(keep), list(fields), name, value)
 
 
+def aggregate_to_rows(
+    rows: DataFrame, records: Iterable[Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and record of aggregates.
+
+    The input is aggregated once, in its wide form, and only the small result is turned into rows.
+    """
+    wide = rows.groupBy(*by).agg(F.array(*records).alias("records"))
+    return wide.select(*by, F.inline_outer("records"))
+
+
 def count_values(
     rows: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:

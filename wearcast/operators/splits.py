@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
-from wearcast.functions.values import record
-from wearcast.schema import KEYS, LABEL, TIME
+from wearcast.functions.values import record, records
+from wearcast.schema import KEYS, LABEL, TIME, VERSION
 from wearcast.sources.settings import MONTHLY_FOLDS, Fold
 
 TRAIN_END = MONTHLY_FOLDS[-1].train_end
@@ -38,42 +38,27 @@ def split_at_random(test_share: float = 0.2, seed: int = 42, keys: Sequence[str]
 
 
 def split_by_hash(train_parts: int = 2, eval_parts: int = 1, keys: Sequence[str] = KEYS) -> Column:
-    """``train`` or ``eval`` by the keys alone, so an example keeps its side when late data
-    corrects its features."""
+    """``train`` or ``eval`` by the keys alone, so that not even late data moves an example."""
     part = F.pmod(F.xxhash64(*keys), F.lit(train_parts + eval_parts))
     return F.when(part < train_parts, "train").otherwise("eval")
 
 
-def _per_fold(folds: Sequence[Fold], fields: str, describe) -> Column:
-    """An array of one struct per fold; it has its type also when there are no folds."""
-    structs = (record(fold=fold.fold, **describe(fold)) for fold in folds)
-    return F.array(*structs).cast(f"array<struct<fold: bigint, {fields}>>")
-
-
 def fold_sets(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Each row once for every fold that uses it, with ``fold`` and ``split``. Nothing shuffles."""
-    sides = _per_fold(
-        folds,
-        "split: string",
-        lambda fold: {"split": F.when(fold.in_train(), "train").when(fold.in_test(), "test")},
-    )
+    sides = records("fold bigint, split string", [(fold.fold, fold.side()) for fold in folds])
     return rows.select(F.inline(sides), "*").where(F.isnotnull("split"))
 
 
 def count_per_fold(rows: DataFrame, folds: Sequence[Fold], by: Sequence[str] = ()) -> DataFrame:
     """Per fold and group, ``train_rows`` and ``test_rows``, counted in one pass."""
-    sizes = _per_fold(
-        folds,
-        "model_version: string, test_end: timestamp_ntz, train_rows: bigint, test_rows: bigint",
-        lambda fold: {
-            "model_version": fold.version,
-            "test_end": instant(fold.test_end),
-            "train_rows": F.count_if(fold.in_train()),
-            "test_rows": F.count_if(fold.in_test()),
-        },
-    )
-    counted = rows.groupBy(*by).agg(F.count("*"), sizes.alias("folds"))
-    return counted.select(*by, F.inline("folds"))
+
+    def sizes(fold: Fold) -> tuple:
+        counts = F.count_if(fold.in_train()), F.count_if(fold.in_test())
+        return fold.fold, fold.version, instant(fold.test_end), *counts
+
+    columns = f"fold bigint, {VERSION} string, test_end timestamp_ntz"
+    per_fold = records(f"{columns}, train_rows bigint, test_rows bigint", map(sizes, folds))
+    return rows.groupBy(*by).agg(per_fold.alias("folds")).select(*by, F.inline("folds"))
 
 
 def class_balance(labelled: DataFrame, folds: Sequence[Fold]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.values import nan_to_null, record, without_nan
 from wearcast.operators.ranking import exact_quantiles
-from wearcast.operators.reshape import count_values
+from wearcast.operators.reshape import aggregate_to_rows, count_values
 from wearcast.session import broadcast_if_small
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -45,8 +45,7 @@ def summarize(
         return record(column_name=field, **plain)
 
     groups = [*by, "column_name"]
-    summary = rows.groupBy(*by).agg(F.array(*map(measured, fields)).alias("fields"))
-    summary = summary.select(*by, F.inline("fields"))
+    summary = aggregate_to_rows(rows, map(measured, fields), by)
     fractions = {name: QUANTILES[name] for name in measures if name in QUANTILES}
     if fractions:
         counts = count_values(rows, {field: nan_to_null(field) for field in fields}, by)
@@ -118,9 +117,7 @@ def approximate_deciles(
         for field in fields
     ]
     return (
-        rows.groupBy(*by)
-        .agg(F.array(*sketches).alias("fields"))
-        .select(*by, F.inline("fields"))
+        aggregate_to_rows(rows, sketches, by)
         .select("*", F.posexplode("deciles").alias("index", "estimate"))
         .select(*by, "column_name", (F.col("index") + 1).alias("decile"), "value_count", "estimate")
     )
@@ -140,5 +137,4 @@ def approximate_distinct_counts(rows: DataFrame, precision: int = 15) -> DataFra
             distinct_estimate=F.hll_sketch_estimate(sketch),
         )
 
-    counts = without_nan(rows).agg(F.array(*map(counted, rows.columns)).alias("columns"))
-    return counts.select(F.inline("columns"))
+    return aggregate_to_rows(without_nan(rows), map(counted, rows.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.operators import running_means
+from wearcast.operators import running_totals
 from wearcast.operators.reshape import union_all
 from wearcast.schema import KEYS, MACHINE, SENSORS
 from wearcast.sources.landing import LINE_ORIGIN, Staging, accepted_rows
@@ -40,15 +40,16 @@ class ReadingStore:
         for load in self._staging.loads():
             if f"staged_{load}" not in merged:
                 arrived = self._sum_up(self._staging.feed("telemetry", load), "arrived_readings")
-                running_means.add_to(self._totals, arrived, f"staged_{load}")
+                updated = running_totals.add_stored(self._totals, arrived)
+                self._totals.upsert(updated, f"staged_{load}")
         return self
 
     def read(self) -> DataFrame:
-        return self._totals.read().select(*KEYS, *running_means.means(SENSORS), *self._ORIGINS)
+        return self._totals.read().select(*KEYS, *running_totals.means(SENSORS), *self._ORIGINS)
 
     def _sum_up(self, readings: DataFrame, origin: str) -> DataFrame:
         origins = [F.count_if(F.lit(name == origin)).alias(name) for name in self._ORIGINS]
-        return readings.groupBy(*KEYS).agg(*running_means.totals(SENSORS), *origins)
+        return readings.groupBy(*KEYS).agg(*running_totals.totals(SENSORS), *origins)
 
 
 def latest_per_machine(*registers: DataFrame) -> DataFrame:

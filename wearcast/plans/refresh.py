@@ -12,7 +12,7 @@ from wearcast.operators import labels
 from wearcast.operators.reshape import union_all
 from wearcast.operators.rolling import Lookback
 from wearcast.plans.features import feature_table
-from wearcast.schema import KEYS, MACHINE, TIME, Fleet
+from wearcast.schema import KEYS, LABEL, MACHINE, TIME, Fleet
 from wearcast.session import materialize
 from wearcast.sources.stored_table import StoredTable
 
@@ -55,20 +55,17 @@ def refresh_labelled_table(
     rebuilt = feature_table(inputs, lookback).join(changes, MACHINE).where(time >= since)
 
     stored = table.read()
-    newest_first = Window.partitionBy(MACHINE).orderBy(time.desc())
-    relabelled = (
-        stored.join(changes, MACHINE)
-        .where(time < since)
-        .withColumn("rows_back", F.row_number().over(newest_first))
-        .where(F.col("rows_back") <= warning_rows)
-        .select(*rebuilt.columns)
+    content = F.struct(*(name for name in stored.columns if name not in KEYS))
+    known = stored.withColumn("known", content).drop(LABEL)
+    recomputed = rebuilt.join(
+        known.where(time >= instant(earliest)).select(*KEYS, "known"), KEYS, "left"
     )
-    fresh = labels.label_failures(rebuilt.union(relabelled), fleet.failures, warning_rows)
-    table.upsert(_changed_rows(fresh.select(*stored.columns), stored))
+    preceding = _last_rows(known.join(changes, MACHINE).where(time < since), warning_rows)
+    fresh = labels.label_failures(recomputed.unionByName(preceding), fleet.failures, warning_rows)
+    table.upsert(fresh.where(~content.eqNullSafe(F.col("known"))).select(*stored.columns))
 
 
-def _changed_rows(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    values = [name for name in stored.columns if name not in KEYS]
-    known = stored.select(*KEYS, F.struct(*values).alias("known"))
-    differs = ~F.struct(*values).eqNullSafe(F.col("known"))
-    return fresh.join(known, KEYS, "left").where(differs).select(*stored.columns)
+def _last_rows(marks: DataFrame, how_many: int) -> DataFrame:
+    newest_first = Window.partitionBy(MACHINE).orderBy(F.col(TIME).desc())
+    numbered = marks.withColumn("rows_back", F.row_number().over(newest_first))
+    return numbered.where(F.col("rows_back") <= how_many).drop("rows_back")

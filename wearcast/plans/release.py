@@ -8,23 +8,27 @@ publishes nothing twice, and changed data or settings start afresh.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner, outcomes
-from wearcast.operators import metrics, statistics, validation
+from wearcast.operators import metrics, validation
 from wearcast.operators.gates import judge
-from wearcast.operators.reshape import all_events, stack
+from wearcast.operators.reshape import all_events
 from wearcast.operators.splits import split_by_time
+from wearcast.operators.statistics import PROFILE, histograms, summarize, summarize_text
 from wearcast.plans.features import labelled_table
 from wearcast.plans.trainer import load_or_fit
 from wearcast.schema import FEED_COLUMNS, SENSORS, Fleet
-from wearcast.session import collect_bounded, run_concurrently, small_table
+from wearcast.session import run_concurrently, small_table
 from wearcast.sources.csv_folders import locate_feed, read_csv_feed
+from wearcast.sources.examples import ExampleStore
 from wearcast.sources.settings import MONTHLY_FOLDS, Fold, Gate, Rule
 from wearcast.sources.stored_table import StoredTable
 
@@ -45,83 +49,92 @@ def _checksum(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.sum(row_hash).alias("checksum"))
 
 
-def ingest(spark: SparkSession, input_dir: str, run_dir: str) -> tuple[Fleet, DataFrame]:
-    """Store each CSV feed as Parquet unless its files are unchanged; also return its checksum."""
+class _Input(NamedTuple):
+    rows: DataFrame
+    row_count: int
+    checksum: Decimal | None
 
-    def ingest_feed(feed: str) -> tuple[DataFrame, DataFrame]:
-        listing = spark.read.format("binaryFile").load(locate_feed(spark, input_dir, feed))
-        folder = f"{run_dir}/inputs/{feed}-{_digest(_checksum(listing.drop('content')).first())}"
-        rows = StoredTable(spark, f"{folder}/rows").read_or_build(
-            partial(read_csv_feed, spark, input_dir, feed)
-        )
-        checksum = StoredTable(spark, f"{folder}/checksum").read_or_build(partial(_checksum, rows))
-        return rows, checksum
 
-    tables, checksums = zip(
-        *run_concurrently(spark, [partial(ingest_feed, feed) for feed in FEED_COLUMNS])
-    )
-    fleet = Fleet(**dict(zip(FEED_COLUMNS, tables)))
-    return fleet, stack(dict(zip(FEED_COLUMNS, checksums)), "feed")
+def _ingest(spark: SparkSession, input_dir: str, run_dir: str, feed: str) -> _Input:
+    """Store a CSV feed as Parquet, unless its files have the names, sizes and times seen before."""
+    listing = spark.read.format("binaryFile").load(locate_feed(spark, input_dir, feed))
+    folder = f"{run_dir}/inputs/{feed}-{_digest(_checksum(listing.drop('content')).first())}"
+    read = partial(read_csv_feed, spark, input_dir, feed)
+    rows = StoredTable(spark, f"{folder}/rows").read_or_build(read)
+    checksum = StoredTable(spark, f"{folder}/checksum").read_or_build(partial(_checksum, rows))
+    return _Input(rows, *checksum.first())
 
 
 class _Run:
     """The steps after ingestion, for one state of the data and the settings."""
 
-    def __init__(self, fleet: Fleet, folder: str, rules: Sequence[Rule], fold: Fold) -> None:
-        self.spark = fleet.telemetry.sparkSession
-        self.fleet = fleet
-        self.folder = folder
+    def __init__(
+        self,
+        inputs: Mapping[str, _Input],
+        run_dir: str,
+        rules: Sequence[Rule],
+        fold: Fold,
+        learner: Learner,
+    ) -> None:
+        self.fleet = Fleet(**{feed: each.rows for feed, each in inputs.items()})
+        self.spark = self.fleet.telemetry.sparkSession
+        self.input_rows = sum(each.row_count for each in inputs.values())
         self.rules = rules
         self.fold = fold
-        self.models = ModelStore(self.spark, f"{folder}/models")
+        self.learner = learner
 
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return StoredTable(self.spark, f"{self.folder}/{name}").read_or_build(build)
+        content = [(each.row_count, each.checksum) for each in inputs.values()]
+        fingerprint = _digest(content, list(rules), fold, learner.describe())
+        self.folder = f"{run_dir}/runs/{fingerprint}"
+        self.version = f"{fold.version}_{fingerprint}"
+        self.models = ModelStore(self.spark, f"{self.folder}/models")
 
     def profile(self) -> None:
         """Write statistics of the training period and of the rest, and the schema they show."""
         split = split_by_time(self.fold.train_end)
         readings = self.fleet.telemetry.withColumn("split", split)
         events = all_events(self.fleet).withColumn("split", split)
-        profiles = {
-            "statistics": partial(
-                statistics.summarize, readings, SENSORS, statistics.PROFILE, ["split"]
-            ),
-            "histograms": partial(statistics.histograms, readings, SENSORS, ["split"]),
-            "text_statistics": partial(
-                statistics.summarize_text, events, "category", ["table_name", "split"]
-            ),
-            "schema": partial(validation.infer_schema, self.fleet),
-        }
-        for name, build in profiles.items():
-            self.step(name, build)
-
-    def validate(self) -> DataFrame:
-        """Quarantine the rows that break a rule, report them, and return the quarantine."""
-        invalid = self.step("quarantine", partial(validation.invalid_rows, self.fleet, self.rules))
-        self.step("anomalies", partial(validation.anomaly_report, self.fleet, self.rules, invalid))
+        self._step("statistics", summarize, readings, SENSORS, PROFILE, ["split"])
+        self._step("histograms", histograms, readings, SENSORS, ["split"])
+        self._step("text_statistics", summarize_text, events, "category", ["table_name", "split"])
+        self._step("schema", validation.infer_schema, self.fleet.tables())
+
+    def bless(self, gates: Sequence[Gate]) -> DataFrame:
+        """Validate, train and evaluate; return the one-row summary that holds the verdict."""
+        return self._step(f"blessing-{_digest(*gates)}", self._summary, gates)
+
+    def _step(self, name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        table = StoredTable(self.spark, f"{self.folder}/{name}")
+        return table.read_or_build(partial(build, *arguments))
+
+    def _quarantine(self) -> DataFrame:
+        invalid = self._step("quarantine", validation.invalid_rows, self.fleet, self.rules)
+        self._step("anomalies", validation.anomaly_report, self.fleet, self.rules, invalid)
         return invalid
 
-    def examples(self) -> DataFrame:
-        """The labelled table of the valid rows, with each ``split`` in its own folder."""
-        split = F.when(self.fold.in_train(), "train").when(self.fold.in_test(), "test")
+    def _examples(self) -> ExampleStore:
         labelled = labelled_table(validation.valid_rows(self.fleet, self.rules))
-        labelled = labelled.withColumn("split", split.otherwise("unused"))
-        path = f"{self.folder}/examples"
-        table = StoredTable(self.spark, path, partition_by=["split"], schema=labelled.schema)
-        return table.read_or_build(lambda: labelled)
-
-    def evaluate(self, examples: DataFrame, learner: Learner, version: str) -> DataFrame:
-        """Train and save the model, and return its metrics per class on the test examples."""
-        train, test = (
-            examples.where(F.col("split") == name).drop("split") for name in ("train", "test")
-        )
-
-        def measure() -> DataFrame:
-            model = load_or_fit(train, self.models, version, learner)
-            return metrics.class_metrics(outcomes(model, test, version))
-
-        return self.step("class_metrics", measure)
+        labelled = labelled.withColumn("split", self.fold.side().otherwise("unused"))
+        examples = ExampleStore(self.spark, f"{self.folder}/examples", labelled.schema)
+        examples.read_or_build(lambda: labelled)
+        return examples
+
+    def _train_and_test(self, examples: ExampleStore) -> DataFrame:
+        model = load_or_fit(examples.read_split("train"), self.models, self.version, self.learner)
+        return metrics.class_metrics(outcomes(model, examples.read_split("test"), self.version))
+
+    def _summary(self, gates: Sequence[Gate]) -> DataFrame:
+        quarantine, examples = self._quarantine(), self._examples()
+        classes = self._step("class_metrics", self._train_and_test, examples)
+        measured = self._step("metrics", metrics.model_metrics, classes)
+        verdicts = self._step(f"gates-{_digest(*gates)}", judge, measured, classes, gates)
+
+        in_split = [F.count_if(F.col("split") == name) for name in ("train", "test")]
+        sizes = examples.read().agg(F.count("*"), *in_split).first()
+        quality = measured.select("accuracy", "f1_macro").first()
+        blessed = quality is not None and verdicts.where(~F.col("passed")).isEmpty()
+        summary = (self.input_rows, quarantine.count(), *sizes, *(quality or (None, None)), blessed)
+        return small_table(self.spark, [summary], _SUMMARY)
 
 
 def validate_train_publish(
@@ -136,37 +149,16 @@ def validate_train_publish(
 ) -> DataFrame:
     """Run the job on the CSV feeds in ``input_dir`` and return a one-row summary.
 
-    Rows that break ``rules`` are quarantined before the features are built. The model is added
-    to ``serving_dir`` only if it was tested and passed all ``gates``.
+    Rows that break ``rules`` are quarantined before the features are built. The learner's
+    optional transform applies in training and in scoring. The model is added to ``serving_dir``
+    only if it was tested and passed all ``gates``.
     """
-    fleet, checksums = ingest(spark, input_dir, run_dir)
-    inputs = sorted(collect_bounded(checksums, len(FEED_COLUMNS), "feeds"))
-    fingerprint = _digest(inputs, list(rules), fold, learner.describe())
-    version = f"{fold.version}_{fingerprint}"
-    run = _Run(fleet, f"{run_dir}/runs/{fingerprint}", rules, fold)
-
-    def train_and_judge() -> DataFrame:
-        quarantined, examples = run.validate(), run.examples()
-        classes = run.evaluate(examples, learner, version)
-        measured = run.step("metrics", partial(metrics.model_metrics, classes))
-        verdicts = run.step(f"gates-{_digest(*gates)}", partial(judge, measured, classes, gates))
-        quality = measured.select("accuracy", "f1_macro").first()
-        sizes = examples.agg(
-            F.count("*"), *(F.count_if(F.col("split") == name) for name in ("train", "test"))
-        ).first()
-        summary = (
-            sum(row["row_count"] for row in inputs),
-            quarantined.count(),
-            *sizes,
-            *(quality or (None, None)),
-            quality is not None and verdicts.where(~F.col("passed")).isEmpty(),
-        )
-        return small_table(spark, [summary], _SUMMARY)
-
-    bless = partial(run.step, f"blessing-{_digest(*gates)}", train_and_judge)
-    summary, _ = run_concurrently(spark, [bless, run.profile])
+    ingestions = [partial(_ingest, spark, input_dir, run_dir, feed) for feed in FEED_COLUMNS]
+    inputs = dict(zip(FEED_COLUMNS, run_concurrently(spark, ingestions)))
+    run = _Run(inputs, run_dir, rules, fold, learner)
+    summary, _ = run_concurrently(spark, [partial(run.bless, gates), run.profile])
 
     serving = ModelStore(spark, serving_dir)
-    if summary.first()["blessed"] and version not in serving:
-        serving.save(run.models.load(version), version)
-    return summary.withColumn("published", F.col("blessed") & F.lit(version in serving))
+    if summary.first()["blessed"] and run.version not in serving:
+        serving.save(run.models.load(run.version), run.version)
+    return summary.withColumn("published", F.col("blessed") & F.lit(run.version in serving))

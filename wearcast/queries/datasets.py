@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import encoding, splits
+from wearcast.operators.reshape import stack
 from wearcast.operators.rolling import feature_marks
 from wearcast.plans import features
 from wearcast.schema import KEYS, LABEL, MACHINE_MODELS
 from wearcast.session import materialize, new_folder
+from wearcast.sources.examples import ExampleStore
 from wearcast.sources.settings import MONTHLY_FOLDS, Fold, read_folds
 from wearcast.sources.stored_table import store
 from wearcast.sources.tables import read_fleet
@@ -104,7 +106,7 @@ def split_store_read(
 ) -> DataFrame:
     """Store the train and eval examples, a day apart, in a folder each, and read them back."""
     split = splits.split_by_time(splits.TRAIN_END, splits.EVAL_START)
-    examples = _labelled_table(spark, data_dir).select(split.alias("split"), "*")
-    output_dir = output_dir or new_folder(spark, "examples")
-    stored = store(examples.dropna(subset=["split"]), output_dir, partition_by=["split"])
-    return stored.select(*examples.columns)
+    assigned = _labelled_table(spark, data_dir).withColumn("split", split).dropna(subset="split")
+    examples = ExampleStore(spark, output_dir or new_folder(spark, "examples"))
+    examples.replace(assigned)
+    return stack({name: examples.read_split(name) for name in ("train", "eval")}, "split")

@@ -55,7 +55,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and store each input column's type, required flag and text domain."""
-    schema = validation.infer_schema(read_fleet(spark, data_dir))
+    schema = validation.infer_schema(read_fleet(spark, data_dir).tables())
     return store(schema, output_dir or new_folder(spark, "schema"))
 
 

@@ -31,6 +31,7 @@ def session_builder(app_name: str = "wearcast") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -97,6 +98,12 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def spread_out(scan: DataFrame, key: str) -> DataFrame:
+    """Redistribute a scan that has fewer partitions than there are cores, before costly work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], max_threads: int = 8
 ) -> list[Result]:

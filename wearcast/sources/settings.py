@@ -56,6 +56,10 @@ class Fold:
     def in_test(self) -> Column:
         return (F.col(TIME) >= instant(self.test_start)) & (F.col(TIME) < instant(self.test_end))
 
+    def side(self) -> Column:
+        """``train``, ``test``, or null for a row that the fold does not use."""
+        return F.when(self.in_train(), "train").when(self.in_test(), "test")
+
 
 # The standard folds. The day between training and test is longer than a label reaches back.
 MONTHLY_FOLDS = (

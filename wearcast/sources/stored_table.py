@@ -139,6 +139,6 @@ class StoredTable:
         return reader.parquet(*(f"{root}/{commit.folder}" for commit in commits))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return a scan of it."""
-    return StoredTable(rows.sparkSession, path, partition_by=partition_by).replace(rows).read()
+    return StoredTable(rows.sparkSession, path).replace(rows).read()

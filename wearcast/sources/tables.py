@@ -49,7 +49,7 @@ def read_fleet(spark: SparkSession, data_dir: str) -> Fleet:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 2**40
 ) -> DataFrame:
     """Read a table as a stream of its files; a backlog is taken in bounded micro-batches."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

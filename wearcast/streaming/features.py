@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import BUCKET, closing_mark, instant
-from wearcast.operators import running_means
+from wearcast.operators import running_totals
 from wearcast.operators.resample import READINGS
 from wearcast.operators.rolling import Lookback, roll_sensors
 from wearcast.schema import COMPONENTS, KEYS, MACHINE, SENSORS, TIME
@@ -33,16 +33,18 @@ def update_bucket_means(
 
     def sum_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(MACHINE, closing_mark(width).alias(TIME)).agg(
-            *running_means.totals(fields), F.count("*").alias(READINGS)
+            *running_totals.totals(fields), F.count("*").alias(READINGS)
         )
 
     table = StoredTable(
         readings.sparkSession, f"{state_dir}/buckets", KEYS, schema=sum_up(readings).schema
     )
-    process_available(
-        readings, state_dir, lambda rows, tag: running_means.add_to(table, sum_up(rows), tag)
-    )
-    return table.read().select(*KEYS, *running_means.means(fields, suffix), READINGS)
+
+    def handle(rows: DataFrame, tag: str) -> None:
+        table.upsert(running_totals.add_stored(table, sum_up(rows)), tag)
+
+    process_available(readings, state_dir, handle)
+    return table.read().select(*KEYS, *running_totals.means(fields, suffix), READINGS)
 
 
 def _earliest_totals(readings: DataFrame, fields: Sequence[str], width: timedelta) -> DataFrame:
@@ -55,7 +57,7 @@ def _earliest_totals(readings: DataFrame, fields: Sequence[str], width: timedelt
             earliest.append(F.min_by(name, time).alias(name))
     return (
         readings.groupBy(*KEYS)
-        .agg(*running_means.totals(fields))
+        .agg(*running_totals.totals(fields))
         .groupBy(MACHINE, closing_mark(width).alias("mark"))
         .agg(*earliest)
         .withColumnRenamed("mark", TIME)
@@ -91,7 +93,7 @@ def _features_around(
 
 
 def _features(buckets: DataFrame, fields: Sequence[str], lookback: Lookback) -> DataFrame:
-    return roll_sensors(buckets.select(*KEYS, *running_means.means(fields)), fields, lookback)
+    return roll_sensors(buckets.select(*KEYS, *running_totals.means(fields)), fields, lookback)
 
 
 def update_sensor_features(
@@ -115,7 +117,7 @@ def update_sensor_features(
     def handle(rows: DataFrame, tag: str) -> None:
         arrived = _earliest_totals(rows, fields, lookback.width)
         if buckets.exists():
-            arrived = _merge_earliest(running_means.with_stored_rows(buckets, arrived), fields)
+            arrived = _merge_earliest(running_totals.with_stored_rows(buckets, arrived), fields)
         buckets.upsert(arrived, tag)
         changed = buckets.read_tag(tag)
         features.upsert(_features_around(changed, buckets.read(), fields, lookback), tag)

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.operators.running_totals import add_stored
 from wearcast.operators.validation import count_violations
 from wearcast.schema import DELIVERED, SENSORS
+from wearcast.session import spread_out
 from wearcast.sources.landing import Staging
 from wearcast.sources.settings import Rule
 from wearcast.sources.stored_table import StoredTable
@@ -22,7 +24,8 @@ def ingest_files(files: DataFrame, state_dir: str) -> DataFrame:
     ledger = StoredTable(spark, f"{state_dir}/ledger", schema=staging.ledger().schema)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        ledger.append(staging.load(batch, tag).ledger(tag), tag)
+        staging.load(spread_out(batch, "file_id"), tag)
+        ledger.append(staging.ledger(tag), tag)
 
     process_available(files, state_dir, handle)
     return ledger.read()
@@ -31,22 +34,19 @@ def ingest_files(files: DataFrame, state_dir: str) -> DataFrame:
 def update_quality_report(
     readings: DataFrame, rules: Sequence[Rule], state_dir: str, sensors: Sequence[str] = SENSORS
 ) -> DataFrame:
-    """Count missing and out-of-range values per delivery day and sensor; return the report.
-
-    Spark's state holds one row per day.
-    """
+    """Count missing and out-of-range values per delivery day and sensor; return the report."""
     known = {rule.column_name: rule for rule in rules if rule.feed == "telemetry"}
     per_sensor = [known.get(name, Rule("telemetry", name, "float")) for name in sensors]
-    report = count_violations(readings, per_sensor, [DELIVERED]).select(
-        DELIVERED,
-        F.col("column_name").alias("sensor"),
-        "row_count",
-        "missing",
-        F.col("out_of_domain").alias("out_of_range"),
-        "passed",
-    )
-    table = StoredTable(
-        readings.sparkSession, f"{state_dir}/report", [DELIVERED, "sensor"], schema=report.schema
-    )
-    process_available(report, state_dir, table.upsert, output_mode="update")
-    return table.read()
+
+    def check(rows: DataFrame) -> DataFrame:
+        counts = count_violations(rows, per_sensor, [DELIVERED]).drop("missing_required")
+        return counts.withColumnsRenamed({"column_name": "sensor", "out_of_domain": "out_of_range"})
+
+    path, keys = f"{state_dir}/report", [DELIVERED, "sensor"]
+    report = StoredTable(readings.sparkSession, path, keys, schema=check(readings).schema)
+
+    def handle(rows: DataFrame, tag: str) -> None:
+        report.upsert(add_stored(report, check(rows), DELIVERED, passed=F.bool_and("passed")), tag)
+
+    process_available(readings, state_dir, handle)
+    return report.read()

@@ -14,8 +14,9 @@ from wearcast.ml.training import Learner
 from wearcast.operators.validation import file_anomalies
 from wearcast.plans.arrivals import latest_per_machine
 from wearcast.plans.features import labelled_table
+from wearcast.plans.trainer import fit_and_save
 from wearcast.schema import VERSION, Fleet
-from wearcast.session import materialize, run_concurrently
+from wearcast.session import materialize, run_concurrently, spread_out
 from wearcast.sources.landing import Staging
 from wearcast.sources.settings import Rule
 from wearcast.sources.stored_table import StoredTable
@@ -66,7 +67,7 @@ class Retrainer:
         """Handle one batch. Each step is skipped if done, and the ledger is written last."""
         if tag in self.ledger.tags():
             return
-        files = batch.join(self.ledger.read(), "file_id", "left_anti")
+        files = spread_out(batch, "file_id").join(self.ledger.read(), "file_id", "left_anti")
         anomalies = self.anomalies.append(file_anomalies(files, self.rules), tag).read_tag(tag)
         run_concurrently(
             self.spark,
@@ -79,7 +80,8 @@ class Retrainer:
         version, brought_rows = f"v_{tag}", F.col("loaded_rows") > 0
         loaded = self.accepted.ledger(tag)
         if version not in self.models and not loaded.where(brought_rows).isEmpty():
-            self._train(version)
+            labelled = materialize(labelled_table(self.training_inputs()), "labelled")
+            fit_and_save(labelled, self.models, version, self.learner)
 
         taken = loaded.select(
             "file_id",
@@ -92,8 +94,3 @@ class Retrainer:
             "file_id", "feed", F.lit(False).alias("accepted"), F.lit(0).alias("rows_taken")
         )
         self.ledger.append(taken.unionByName(refused, allowMissingColumns=True), tag)
-
-    def _train(self, version: str) -> None:
-        model = self.learner.fit(materialize(labelled_table(self.training_inputs()), "labelled"))
-        if model is not None:
-            self.models.save(model, version)
