@@ -54,8 +54,20 @@ def awkward(spark, awkward_dir):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Sets SQL options that are otherwise at their defaults, for one test."""
+    changed = []
+
+    def set_option(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep tiny shuffles in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

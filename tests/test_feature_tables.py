@@ -68,7 +68,7 @@ def test_refreshing_step_by_step_equals_building_afresh(spark, awkward, labelled
         refresh(days[0], days[1])
     known = refresh(days[0], days[1])
     assert_same_rows(table.read(), features.labelled_table(known))
-    refresh(days[1], days[2], max_broadcast_machines=0)
+    refresh(days[1], days[2], max_broadcast_bytes=0)
     refresh(days[2], days[3])
     assert_same_rows(table.read(), labelled)
 

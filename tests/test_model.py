@@ -63,6 +63,15 @@ def test_classes_are_learned_and_probabilities_add_up(model, train):
         assert row.failure_risk == pytest.approx(1 - row.probability[3])
 
 
+def test_a_filter_on_the_scores_does_not_walk_the_trees_again(model, train, capsys):
+    def calls(scores):
+        scores.explain()
+        return capsys.readouterr().out.count("UDF(")
+
+    scores = predict(model, materialize(train, "examples"))
+    assert calls(scores.where("predicted <> 'none'")) == calls(scores) > 0
+
+
 def test_missing_values_and_unseen_models_are_scored(spark, model):
     rows = [(1, hour(0), None, None, "new", None), (2, hour(9), float("nan"), 1, None, None)]
     scores = predict(model, small_table(spark, rows, COLUMNS).drop("failure"))

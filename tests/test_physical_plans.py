@@ -7,16 +7,27 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, events, hour
+from wearcast.functions.time import instant
+from wearcast.operators.events import flags_on_timeline
+from wearcast.operators.joins import look_up
 from wearcast.operators.rolling import rolling_over_instants
 from wearcast.operators.slices import backward_fill, forward_fill
 from wearcast.queries.catalog import all_queries
-from wearcast.session import spread_out
+from wearcast.session import materialize, small_table, spread_out
 from wearcast.sources.landing import rejected_lines
 from wearcast.sources.tables import read_table
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
+def no_broadcasts(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def plan_of(spark, awkward_dir, no_broadcasts, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 999)
+
     def explain(name: str, run: bool = False) -> str:
         result = all_queries()[name](spark, awkward_dir)
         if run:
@@ -24,15 +35,7 @@ def plan_of(spark, awkward_dir, capsys):
         result.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.maxMetadataStringLength": 999,
-    }
-    for setting in settings.items():
-        spark.conf.set(*setting)
-    yield explain
-    for name in settings:
-        spark.conf.unset(name)
+    return explain
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -120,3 +123,29 @@ def test_a_single_busy_machine_is_shared_among_the_tasks(spark, many_partitions,
 )
 def test_branches_of_a_plan_share_one_scan(plan_of, name, table):
     assert len(scans(plan_of(name, run=True), table)) == 1
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+def test_a_frequent_key_is_shared_among_the_tasks_of_a_look_up(
+    spark, no_broadcasts, many_partitions, max_bytes
+):
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "IF(id % 20 < 3, id % 20, 0) AS key")
+    table = small_table(spark, [(0, "frequent"), (1, None)], "key long, name string")
+    found = look_up(rows, table, "key", max_bytes).withColumn("task", F.spark_partition_id())
+    assert_same_rows(found.select("key", "id", "name"), rows.join(table, "key", "left"))
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] < 0.3 * 4000
+
+
+@pytest.mark.parametrize("keep_unmatched", [False, True])
+def test_spark_can_split_the_copies_of_one_reading_in_the_timeline_join(
+    spark, no_broadcasts, configure, capsys, keep_unmatched
+):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    reading = F.lit(0).cast("long").alias("machineid"), instant(hour(0)).alias("datetime")
+    copies = materialize(spark.range(100_000, numPartitions=8).select(*reading), "copies")
+    log = events(spark, "maint", [(0, "comp1"), (1, "comp1")], machine=0)
+    flags = flags_on_timeline(copies, log, "comp", ["comp1"], keep_unmatched=keep_unmatched)
+    assert flags.toArrow().num_rows == 100_000 + keep_unmatched
+    flags.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -2,19 +2,20 @@ from __future__ import annotations
 
 import bisect
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, rows_of, run_sql
+from tests.support import NAN, assert_same_rows, feed, rows_of, run_sql
 from wearcast.operators import ranking, statistics, validation
 from wearcast.plans.exploration import write_exploration_report
 from wearcast.queries import exploration, quality, series
 from wearcast.queries.definitions import sql_definition
 from wearcast.schema import FEED_COLUMNS
 from wearcast.session import small_table
-from wearcast.sources.settings import Rule
+from wearcast.sources.settings import Rule, to_rules
 from wearcast.sources.stored_table import StoredTable
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -35,8 +36,9 @@ def test_quartiles_are_interpolated(spark):
     assert rows_of(summary, "value_count", "q25", "q50", "q75") == [(4, 1.75, 2.5, 3.25)]
 
 
-def test_quartiles_are_exact_when_one_value_holds_a_third_of_the_rows(spark, skewed_values):
-    summary = statistics.summarize(column(spark, skewed_values), ["x"])
+@pytest.mark.parametrize("step", [None, 0.1, 1e6])
+def test_quartiles_are_exact_when_one_value_holds_a_third_of_the_rows(spark, skewed_values, step):
+    summary = statistics.summarize(column(spark, skewed_values), ["x"], coarse_step=step)
     expected = np.quantile(skewed_values, [0.25, 0.5, 0.75])
     assert rows_of(summary, "q25", "q50", "q75") == [pytest.approx(expected, rel=1e-14)]
 
@@ -63,8 +65,8 @@ def test_distinct_estimates_are_close(spark, request, folder):
     cells = run_sql(data_dir, sql_definition("_cells")).to_pandas().dropna(subset="content")
     estimates = quality.approx_distinct_counts(spark, data_dir).collect()
     assert len(estimates) == 18
-    for feed, name, value_count, estimate in estimates:
-        values = cells[(cells.feed == feed) & (cells.column_name == name)].content
+    for table, name, value_count, estimate in estimates:
+        values = cells[(cells.feed == table) & (cells.column_name == name)].content
         assert value_count == len(values)
         assert estimate == pytest.approx(values.nunique(), rel=0.03)
 
@@ -116,12 +118,14 @@ def test_the_exploration_report_stores_all_its_parts(spark, awkward, awkward_dir
     charts = ["entity_time_slice", "category_counts", "age_histogram_by_model"]
     for name in ["describe_telemetry", *charts]:
         assert_same_rows(stored(name), run_sql(awkward_dir, sql_definition(name)))
-    assert [stored(f"preview_{feed}").count() for feed in FEED_COLUMNS] == [5] * 5
+    assert [stored(f"preview_{name}").count() for name in FEED_COLUMNS] == [5] * 5
 
 
-def test_tables_satisfy_their_own_inferred_schema(awkward):
-    inferred = validation.infer_schema(awkward.tables()).drop("missing").collect()
-    assert validation.invalid_rows(awkward, [Rule(**row.asDict()) for row in inferred]).isEmpty()
+def test_an_inferred_schema_fits_its_own_data_and_catches_news(spark, awkward):
+    inferred = to_rules(validation.infer_schema(awkward.tables()))
+    assert validation.invalid_rows(awkward, inferred).isEmpty()
+    later = replace(awkward, machines=feed(spark, "machines", [(1, "model9", 1)]))
+    assert rows_of(validation.invalid_rows(later, inferred), "model") == [("model9",)]
 
 
 @pytest.mark.parametrize(("size", "allowed"), [(3, ["0", "1", "2"]), (4, None)])

@@ -63,6 +63,15 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_root(cluster)
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    local = Mock()
+    local.conf.get.return_value = None
+    local.sparkContext.getCheckpointDir.side_effect = [None, "file:/chosen"]
+    local.sparkContext.master = "local[2]"
+    assert session.shared_root(local) == "file:/chosen"
+    local.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_sizes_are_checked_before_collecting_or_broadcasting(spark):
     with pytest.raises(ValueError, match="at most 2 things"):
         session.collect_bounded(spark.range(3), 2, "things")

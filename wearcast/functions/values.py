@@ -63,3 +63,8 @@ def records(schema: str, rows: Iterable[Sequence[Column | str | int | float | No
 def number_array(numbers: Iterable[float]) -> Column:
     """A constant array of doubles that is a single literal in the plan, however long it is."""
     return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` as a generator, which keeps Spark from copying it into later filters."""
+    return F.explode(F.array(value))

@@ -12,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import BoostedTreesModel, apply_ensemble, with_candidate
-from wearcast.operators.metrics import MIN_PROBABILITY, cross_entropy
+from wearcast.ml.boosting import BoostedTreesModel, apply_ensemble, chain_shares, with_candidate
+from wearcast.operators.metrics import cross_entropy
 from wearcast.operators.reshape import stack
 from wearcast.session import small_table
 
@@ -72,14 +72,10 @@ def _true_class_by_round(trees: BoostedTreesModel, examples: DataFrame) -> DataF
         by_round = F.posexplode_outer("departs").alias("index", "departs")
         return rows.select("split", "label", *choices, by_round)
 
-    choices, odds = {}, dict.fromkeys(trees.candidates, F.lit(1.0))
-    if trees.chooser is not None:
-        for position, candidate in enumerate(trees.candidates):
-            name = f"choice{position}"
-            choices[name] = with_candidate(F.lit(position))
-            odds[candidate] = F.greatest(F.get(name, "index"), F.lit(MIN_PROBABILITY))
-    own = F.coalesce(*(F.when(label == each, odds[each]) for each in odds), F.lit(0.0))
-    share = own / sum(odds.values()) if odds else own
+    positions = range(len(trees.candidates) - 1)
+    choices = {f"choice{position}": with_candidate(F.lit(position)) for position in positions}
+    shares = zip(trees.candidates, chain_shares([F.get(name, "index") for name in choices]))
+    share = F.coalesce(*(F.when(label == each, value) for each, value in shares), F.lit(0.0))
 
     usual = rounds(examples.where(label == trees.usual), {})
     others = rounds(examples.where(label != trees.usual), choices)

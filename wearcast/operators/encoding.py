@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import indicators
+from wearcast.operators.joins import look_up
 from wearcast.operators.ranking import number_rows
 from wearcast.schema import LABEL
 from wearcast.session import collect_bounded
@@ -24,12 +25,12 @@ def label_dictionary(rows: DataFrame, column: str = LABEL) -> DataFrame:
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame, column: str = LABEL) -> DataFrame:
     """Add each row's ``label``; null for a value that the dictionary lacks."""
-    return rows.join(dictionary, column, "left").select(*rows.columns, "label")
+    return look_up(rows, dictionary, column)
 
 
-def decode_labels(rows: DataFrame, dictionary: DataFrame, column: str = LABEL) -> DataFrame:
+def decode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the value that each row's ``label`` stands for."""
-    return rows.join(dictionary, "label", "left").select(*rows.columns, column)
+    return look_up(rows, dictionary, "label")
 
 
 def levels_of(rows: DataFrame, column: str) -> list[str]:

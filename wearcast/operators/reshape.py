@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import nan_to_null
+from wearcast.operators.joins import look_up
 from wearcast.operators.resample import mean_per_instant
-from wearcast.schema import EVENT_COLUMNS, MACHINE, MACHINE_MODELS, TIME, Fleet
+from wearcast.schema import EVENT_COLUMNS, KEYS, MACHINE, MACHINE_MODELS, TIME, Fleet
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -84,9 +85,5 @@ def wide_by_model(
 ) -> DataFrame:
     """One row per instant and a column per machine model, in which every machine weighs alike."""
     means = [F.avg(F.when(F.col("model") == model, F.col(field))).alias(model) for model in models]
-    return (
-        mean_per_instant(readings, [field])
-        .join(machines.select(MACHINE, "model"), MACHINE, "left")
-        .groupBy(TIME)
-        .agg(*means)
-    )
+    instants = mean_per_instant(readings, [field]).select(*KEYS, field)
+    return look_up(instants, machines.select(MACHINE, "model"), MACHINE).groupBy(TIME).agg(*means)

@@ -29,6 +29,7 @@ class Lookback:
 
     @property
     def span(self) -> timedelta:
+        """The time that the buckets cover together."""
         return self.width * self.buckets
 
     @property

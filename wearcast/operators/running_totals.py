@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import nan_to_null
-from wearcast.schema import TIME
 from wearcast.session import materialize
 from wearcast.sources.stored_table import StoredTable
 
@@ -27,21 +26,26 @@ def means(fields: Sequence[str], suffix: str = "") -> list[Column]:
     return [F.try_divide(f"{name}_sum", f"{name}_count").alias(name + suffix) for name in fields]
 
 
-def with_stored_rows(table: StoredTable, arrived: DataFrame, time: str = TIME) -> DataFrame:
-    """``arrived`` together with the stored rows of the same keys, one of which is ``time``.
+def within_ranges(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys lie within the ranges that ``arrived`` spans.
 
-    The time span of ``arrived`` is pushed into the scan, so older files are skipped.
+    The bounds are literals and reach the scan, so files that hold only older rows are skipped.
     """
+    ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
+    for key, span in zip(keys, arrived.agg(*ends).first()):
+        lowest, highest = (F.lit(end).cast(arrived.schema[key].dataType) for end in span)
+        stored = stored.where(F.col(key).between(lowest, highest))
+    return stored
+
+
+def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """``arrived`` together with the stored rows of the same keys."""
     arrived = materialize(arrived, "arrived")
-    ends = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    first, last = (F.lit(end).cast(arrived.schema[time].dataType) for end in ends)
-    nearby = table.read().where(F.col(time).between(first, last))
+    nearby = within_ranges(table.read(), arrived, table.keys)
     return arrived.unionByName(nearby.join(arrived, table.keys, "left_semi"))
 
 
-def add_stored(
-    table: StoredTable, arrived: DataFrame, time: str = TIME, **others: Column
-) -> DataFrame:
+def add_stored(table: StoredTable, arrived: DataFrame, **others: Column) -> DataFrame:
     """The totals of ``arrived`` plus those stored for the same keys, ready to be upserted.
 
     Every column that is not a key is summed, unless ``others`` has another aggregate for it.
@@ -50,4 +54,4 @@ def add_stored(
         return arrived
     values = (name for name in arrived.columns if name not in table.keys)
     merged = [others.get(name, F.sum(name)).alias(name) for name in values]
-    return with_stored_rows(table, arrived, time).groupBy(*table.keys).agg(*merged)
+    return with_stored_rows(table, arrived).groupBy(*table.keys).agg(*merged)

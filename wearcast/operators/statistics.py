@@ -33,10 +33,12 @@ def summarize(
     fields: Sequence[str],
     measures: Sequence[str] = DESCRIPTION,
     by: Sequence[str] = (),
+    coarse_step: float | None = None,
 ) -> DataFrame:
     """One row per group and numeric field, with the named ``MEASURES`` and ``QUANTILES``.
 
-    NaN counts as missing. Quantiles are exact and cost a second scan of ``rows``.
+    NaN counts as missing. Quantiles are exact and cost another scan of ``rows``; see
+    ``exact_quantiles`` for ``coarse_step``.
     """
 
     def measured(field: str) -> Column:
@@ -48,8 +50,8 @@ def summarize(
     summary = aggregate_to_rows(rows, map(measured, fields), by)
     fractions = {name: QUANTILES[name] for name in measures if name in QUANTILES}
     if fractions:
-        counts = count_values(rows, {field: nan_to_null(field) for field in fields}, by)
-        summary = summary.join(exact_quantiles(counts, groups, fractions), groups, "left")
+        quantiles = exact_quantiles(rows, fields, fractions, by, coarse_step)
+        summary = summary.join(quantiles, groups, "left")
     return summary.select(*groups, *measures)
 
 

@@ -27,6 +27,8 @@ _MISSING = "double('NaN')"
 
 
 class Statistic(NamedTuple):
+    """One of ``MEASURES``, taken of the column ``field``."""
+
     field: str
     measure: str
 

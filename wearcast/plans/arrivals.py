@@ -45,6 +45,7 @@ class ReadingStore:
         return self
 
     def read(self) -> DataFrame:
+        """Each sensor's mean per machine and instant, and how many readings came from where."""
         return self._totals.read().select(*KEYS, *running_totals.means(SENSORS), *self._ORIGINS)
 
     def _sum_up(self, readings: DataFrame, origin: str) -> DataFrame:
@@ -85,6 +86,7 @@ class Register:
         return self
 
     def read(self) -> DataFrame:
+        """Every machine, with the file that last set its attributes."""
         return self._table.read().select(MACHINE, *_ATTRIBUTES, "file_id")
 
     def compare_with(self, machines: DataFrame) -> DataFrame:

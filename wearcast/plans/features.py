@@ -87,12 +87,13 @@ def labelled_marks(
     return labels.spread_labels(roll(complete, lookback), warning_rows)
 
 
-def with_machine_attributes(rows: DataFrame, machines: DataFrame) -> DataFrame:
+def with_machine_attributes(marks: DataFrame, machines: DataFrame) -> DataFrame:
     """Add ``model`` and ``age``, null for unregistered machines.
 
-    The register grows with the fleet, so it is left to Spark to broadcast it while it is small.
+    Rolled marks are already partitioned by machine, so a register too large for Spark to
+    broadcast costs them no shuffle.
     """
-    return rows.join(machines.select(MACHINE, "model", "age"), MACHINE, "left")
+    return marks.join(machines.select(MACHINE, "model", "age"), MACHINE, "left")
 
 
 def _complete_buckets(buckets: DataFrame) -> DataFrame:

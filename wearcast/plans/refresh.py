@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
 from wearcast.operators import labels
+from wearcast.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 from wearcast.operators.reshape import union_all
 from wearcast.operators.rolling import Lookback
 from wearcast.plans.features import feature_table
@@ -23,7 +24,7 @@ def refresh_labelled_table(
     arrived: Fleet,
     lookback: Lookback = Lookback(),
     warning_rows: int = labels.WARNING_ROWS,
-    max_broadcast_machines: int = 2_000_000,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> None:
     """Upsert the rows that new and late input changes. ``fleet`` includes ``arrived``.
 
@@ -35,16 +36,17 @@ def refresh_labelled_table(
     histories = (rows for rows in arrived.tables().values() if TIME in rows.columns)
     times = union_all(rows.select(*KEYS) for rows in histories)
     changes = materialize(times.groupBy(MACHINE).agg(F.min(TIME).alias("since")), "changes")
-    machines, earliest = changes.agg(F.count("*"), F.min("since")).first()
-    if not machines:
+    [earliest] = changes.agg(F.min("since")).first()
+    if earliest is None:
         return
+    few_machines = fits_broadcast(changes, max_broadcast_bytes)
     time, since, span = F.col(TIME), F.col("since"), F.lit(lookback.span)
 
     def recent(rows: DataFrame) -> DataFrame:
         # The fleet-wide bound reaches the scan. Each machine's own bound is applied to raw rows
         # only by broadcast: a shuffle by machine would hand a busy one to a single task.
         rows = rows.where(time >= instant(earliest) - span)
-        if machines > max_broadcast_machines:
+        if not few_machines:
             return rows
         bounds = changes.select(MACHINE, (since - span).alias("needed_from"))
         return rows.join(F.broadcast(bounds), MACHINE).where(time >= F.col("needed_from"))

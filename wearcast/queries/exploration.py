@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.operators import events, overview, replacements, reshape, rolling, statistics
+from wearcast.operators.joins import look_up
 from wearcast.plans import features
 from wearcast.plans.exploration import write_exploration_report
-from wearcast.schema import KEYS, LABEL, SENSORS
+from wearcast.schema import KEYS, LABEL, MACHINE, SENSORS
 from wearcast.session import materialize, new_folder
 from wearcast.sources.tables import read_fleet, read_table
 
@@ -50,7 +51,8 @@ def describe_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each rolling sensor feature."""
     rolled = rolling.sensor_features(read_table(spark, data_dir, "telemetry")).drop(*KEYS)
-    return statistics.summarize(materialize(rolled, "sensor-features"), rolled.columns)
+    stored = materialize(rolled, "sensor-features")
+    return statistics.summarize(stored, stored.columns, coarse_step=1 / 64)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +93,8 @@ def component_age_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wear-out: how long each failed component had been in service, with the machine's model."""
     fleet = read_fleet(spark, data_dir)
     ages = replacements.age_at_failure(fleet.failures, fleet.maint)
-    return features.with_machine_attributes(ages, fleet.machines).select(
-        *KEYS, LABEL, "model", "replaced_at", "days_in_service"
-    )
+    with_model = look_up(ages, fleet.machines.select(MACHINE, "model"), MACHINE)
+    return with_model.select(*KEYS, LABEL, "model", "replaced_at", "days_in_service")
 
 
 def errors_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:

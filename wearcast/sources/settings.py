@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
+from typing import TypeVar
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
@@ -21,6 +22,8 @@ from wearcast.sources.tables import read_table
 
 MAX_SETTINGS_ROWS = 1_000
 
+Setting = TypeVar("Setting")
+
 
 def next_month_start(moment: datetime) -> datetime:
     """Day 1 of the following month, at the same time of day."""
@@ -43,6 +46,7 @@ class Fold:
 
     @classmethod
     def until_month_end(cls, fold: int, train_end: datetime, test_start: datetime) -> Fold:
+        """The fold whose test period ends where the next month starts."""
         return cls(fold, train_end, test_start, next_month_start(test_start))
 
     @property
@@ -51,9 +55,11 @@ class Fold:
         return f"v_{self.fold}_{self.train_end:%Y%m%d}"
 
     def in_train(self) -> Column:
+        """Whether a row belongs to the training set."""
         return F.col(TIME) < instant(self.train_end)
 
     def in_test(self) -> Column:
+        """Whether a row belongs to the test set."""
         return (F.col(TIME) >= instant(self.test_start)) & (F.col(TIME) < instant(self.test_end))
 
     def side(self) -> Column:
@@ -119,20 +125,29 @@ def _is_limit(bound: float | None) -> bool:
     return bound is not None and not math.isnan(bound)
 
 
-def _read_settings(spark: SparkSession, data_dir: str, name: str, *key: str) -> list[dict]:
-    rows = collect_bounded(read_table(spark, data_dir, name), MAX_SETTINGS_ROWS, f"rows in {name}")
-    by_key = {tuple(row[column] for column in key): row.asDict() for row in rows}
+def _to_settings(table: DataFrame, kind: type[Setting], *key: str) -> list[Setting]:
+    """One object per distinct ``key``, in its order, from the columns that ``kind`` knows."""
+    known = [each.name for each in fields(kind) if each.name in table.columns]
+    rows = collect_bounded(table.select(*known), MAX_SETTINGS_ROWS, f"{kind.__name__} rows")
+    by_key = {tuple(row[column] for column in key): kind(**row.asDict()) for row in rows}
     return [by_key[each] for each in sorted(by_key)]
 
 
-def read_folds(spark: SparkSession, data_dir: str) -> list[Fold]:
-    return [Fold(**row) for row in _read_settings(spark, data_dir, "cv_folds", "fold")]
+def to_rules(schema: DataFrame) -> list[Rule]:
+    """The rules of a schema table, be it kept by hand or inferred from earlier data."""
+    return _to_settings(schema, Rule, "feed", "column_name")
 
 
-def read_gates(spark: SparkSession, data_dir: str) -> list[Gate]:
-    return [Gate(**row) for row in _read_settings(spark, data_dir, "quality_gates", "gate_name")]
+def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    """The rules in a data folder's ``stored_schema``."""
+    return to_rules(read_table(spark, data_dir, "stored_schema"))
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    rows = _read_settings(spark, data_dir, "stored_schema", "feed", "column_name")
-    return [Rule(**row) for row in rows]
+def read_folds(spark: SparkSession, data_dir: str) -> list[Fold]:
+    """The folds in a data folder's ``cv_folds``."""
+    return _to_settings(read_table(spark, data_dir, "cv_folds"), Fold, "fold")
+
+
+def read_gates(spark: SparkSession, data_dir: str) -> list[Gate]:
+    """The gates in a data folder's ``quality_gates``."""
+    return _to_settings(read_table(spark, data_dir, "quality_gates"), Gate, "gate_name")

@@ -56,6 +56,7 @@ class StoredTable:
         self.schema = schema
 
     def exists(self) -> bool:
+        """Whether any write has been finished."""
         return bool(self._commits())
 
     def tags(self) -> list[str]:

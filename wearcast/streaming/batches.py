@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def process_available(
-    stream: DataFrame,
-    state_dir: str,
-    handle: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
+    stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, str], object]
 ) -> None:
     """Call ``handle(rows, tag)`` for each micro-batch that the checkpoint has not yet seen.
 
@@ -19,8 +16,7 @@ def process_available(
     tables ignore a tag that they already have, so every row takes effect exactly once.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
         .foreachBatch(lambda rows, batch_id: handle(rows, f"batch{batch_id}"))
         .trigger(availableNow=True)
         .start()

@@ -1,8 +1,8 @@
 """Keep feature tables up to date as readings and maintenance records arrive.
 
-No row is ever too late, so no watermark could expire Spark's own state. The state of the readings
-is as large as the result, and therefore lives in the stored tables: a micro-batch reads back only
-the keys that it touches and writes only the rows that it changes.
+No row is ever too late, so no watermark could expire Spark's own state, and it would grow as large
+as the result. The state therefore lives in the stored tables: a micro-batch reads back only the
+keys that it touches and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -131,16 +131,26 @@ def update_latest_replacements(
 ) -> DataFrame:
     """Track each component's latest replacement and its number of replacements; return them all.
 
-    Maintenance is rare next to readings, so here Spark's own state does the bookkeeping.
+    Every distinct record is remembered in ``seen``, so a copy counts once however late it comes.
     """
     keys = [MACHINE, "comp"]
-    latest = (
-        maint.where(F.col("comp").isin(*components))
-        .select(*keys, TIME)
-        .dropDuplicates()
-        .groupBy(*keys)
-        .agg(F.max(TIME).alias("replaced_at"), F.count("*").alias("replacements"))
-    )
-    table = StoredTable(maint.sparkSession, f"{state_dir}/replacements", keys, schema=latest.schema)
-    process_available(latest, state_dir, table.upsert, output_mode="update")
+    records = maint.where(F.col("comp").isin(*components)).select(*keys, TIME)
+
+    def sum_up(rows: DataFrame) -> DataFrame:
+        latest, count = F.max(TIME).alias("replaced_at"), F.count("*").alias("replacements")
+        return rows.groupBy(*keys).agg(latest, count)
+
+    spark = maint.sparkSession
+    seen = StoredTable(spark, f"{state_dir}/seen", schema=records.schema)
+    table = StoredTable(spark, f"{state_dir}/replacements", keys, schema=sum_up(records).schema)
+
+    def handle(rows: DataFrame, tag: str) -> None:
+        unseen = rows.distinct()
+        if seen.exists():
+            nearby = running_totals.within_ranges(seen.read(), rows, [TIME])
+            unseen = unseen.join(nearby, rows.columns, "left_anti")
+        new = sum_up(seen.append(unseen, tag).read_tag(tag))
+        table.upsert(running_totals.add_stored(table, new, replaced_at=F.max("replaced_at")), tag)
+
+    process_available(records, state_dir, handle)
     return table.read()

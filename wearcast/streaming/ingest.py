@@ -46,7 +46,7 @@ def update_quality_report(
     report = StoredTable(readings.sparkSession, path, keys, schema=check(readings).schema)
 
     def handle(rows: DataFrame, tag: str) -> None:
-        report.upsert(add_stored(report, check(rows), DELIVERED, passed=F.bool_and("passed")), tag)
+        report.upsert(add_stored(report, check(rows), passed=F.bool_and("passed")), tag)
 
     process_available(readings, state_dir, handle)
     return report.read()
