@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.session import broadcast_if_small, shuffle_partitions
+
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
 
 _BYTES_PER_VALUE = 16
+_SALTS_PER_SHARE = 4
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -21,14 +23,39 @@ def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """The left join of distinct ``rows`` with a ``table`` that has one row per ``key``.
+    """The left join of ``rows`` with a ``table`` that has one row per ``key``.
 
-    A small table is broadcast. A larger one is repeated once per salt and every row picks one of
-    the copies, so the rows of a frequent key are shared among that many tasks.
+    A small table is broadcast; a larger one goes through :func:`join_with_hot_keys`.
     """
-    columns = [*rows.columns, *(name for name in table.columns if name != key)]
     if fits_broadcast(table, max_broadcast_bytes):
-        return rows.join(F.broadcast(table), key, "left").select(*columns)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], "left").select(*columns)
+        return rows.join(F.broadcast(table), key, "left").select(*_joined_columns(rows, table))
+    return join_with_hot_keys(rows, table, key)
+
+
+def join_with_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, strategy: str = "merge"
+) -> DataFrame:
+    """The left join by shuffle of ``rows`` with a ``table`` that has one row per ``key``.
+
+    The keys of ``rows`` are counted first. A key is hot if it has more rows than a task's even
+    share, so there are fewer hot keys than tasks. Only those are salted, each in proportion to
+    its rows, and only their rows of ``table`` are repeated. ``strategy`` is Spark's join hint.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    even_share = rows.count() // tasks + 1
+    frequent = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > even_share)
+    needed = F.ceil(F.col("_rows") * _SALTS_PER_SHARE / even_share)
+    hot = broadcast_if_small(frequent.select(key, needed.alias("_salts")), tasks)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition parts equal rows, and unlike a random draw it is the same in a repeated task.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(draw, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    joined = salted.join(copies.hint(strategy), [key, "_salt"], "left")
+    return joined.select(*_joined_columns(rows, table))
+
+
+def _joined_columns(rows: DataFrame, table: DataFrame) -> list[str]:
+    return list(dict.fromkeys([*rows.columns, *table.columns]))

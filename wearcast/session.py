@@ -58,6 +58,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/wearcast/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path below the shared folder that is removed when the application ends."""
+    return files.scratch_folder(spark, f"{shared_root(spark)}/wearcast") + f"/{name}"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of that copy.
 
@@ -65,11 +70,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     application ends.
     """
     spark = rows.sparkSession
-    path = files.scratch_folder(spark, f"{shared_root(spark)}/wearcast") + f"/{purpose}"
+    path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, and fail rather than truncate if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -38,10 +38,20 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in ``parent`` that is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return system.makeQualified(location).toString()
