@@ -28,6 +28,8 @@ SCHEMAS = {
         model_version=TEXT, run_name=TEXT, trained_at=TIME, baseline_version=TEXT, model_path=TEXT
     ),
     "quality_gates": dict(gate_name=TEXT, metric=TEXT, class_name=TEXT, lower_bound=FLOAT),
+    "business_gates": dict(gate_name=TEXT, metric=TEXT, upper_bound=FLOAT)
+    | dict(visit_cost=FLOAT, breakdown_cost=FLOAT),
     "stored_schema": dict(feed=TEXT, column_name=TEXT, data_type=TEXT, required=pa.bool_())
     | dict(allowed=pa.list_(TEXT), min_value=FLOAT, max_value=FLOAT),
     "cv_folds": dict(fold=INT, train_end=TIME, test_start=TIME, test_end=TIME),
@@ -114,6 +116,7 @@ def empty_tables() -> Tables:
             (1, datetime(2015, 7, 31, 1), datetime(2015, 8, 1, 1), datetime(2015, 9, 1, 1)),
         ],
         "quality_gates": [("accuracy", "accuracy", None, 0.6), ("recall", "recall", "comp1", 0.5)],
+        "business_gates": [("cost", "cost_per_failure", 5.0, 1.0, 10.0)],
     }
 
 

@@ -12,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wearcast.operators import metrics
 from wearcast.schema import feed_schema
 from wearcast.session import small_table
 from wearcast.sources.stored_table import StoredTable
@@ -81,6 +83,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.to_pylist() == right.to_pylist(), f"values of {name} differ"
 
 
+def gain_over_none(scored: DataFrame, actual: str = "actual") -> float:
+    """By how much the macro F1 of ``predicted`` exceeds that of always predicting ``none``."""
+    outcomes = scored.selectExpr("'v' AS model_version", f"{actual} AS actual", "predicted")
+    own, trivial = (
+        metrics.model_metrics(metrics.class_metrics(rows)).first().f1_macro
+        for rows in (outcomes, outcomes.withColumn("predicted", F.lit("none")))
+    )
+    return own - trivial
+
+
 @contextmanager
 def crash_before_writing(table_name: str):
     """Expect the block to fail, by making every write to the named stored table raise."""
@@ -94,3 +106,15 @@ def crash_before_writing(table_name: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(StoredTable, "_write", failing)
         yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]):
+    """Garble some files during the block, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

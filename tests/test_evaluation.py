@@ -11,7 +11,7 @@ from wearcast.plans.registry import Registry
 from wearcast.queries import evaluation
 from wearcast.queries.definitions import sql_definition
 from wearcast.session import small_table
-from wearcast.sources.settings import Gate, read_gates
+from wearcast.sources.settings import BusinessGate, Gate, read_gates
 from wearcast.sources.tables import read_table
 
 
@@ -120,3 +120,38 @@ def test_no_version_is_released_twice(spark, awkward_dir, tmp_path):
         publish(candidates)
     released = [(1, "a1", False), (2, "a2", False), (3, "b1", True)]
     assert publish(candidates) == publish(candidates) == released
+
+
+def test_business_gates_by_hand(spark, versions):
+    table = scored(spark, "aa..........bb..........", ".a...................a..")
+    checks = [
+        BusinessGate("missed", "missed_share", 0.5),
+        BusinessGate("needless", "needless_share", 0.4),
+        BusinessGate("cost", "cost_per_failure", 60.0, visit_cost=10.0, breakdown_cost=100.0),
+    ]
+    verdicts = gates.judge_business(versions, table, checks)
+    assert rows_of(verdicts, "metric_value", "passed") == [
+        *[(None, False)] * 3,
+        (0.5, False),
+        (0.5, True),
+        (60.0, True),
+    ]
+
+
+def test_log_loss_by_hand(spark):
+    rows = [("a", 0.5, 0.25), ("none", 1.0, 0.0), ("z", 0.5, 0.5), ("a", None, 1.0)]
+    table = small_table(spark, rows, "actual string, p_a double, p_none double")
+    table = table.withColumn("model_version", F.lit("v"))
+    expected = (2, -np.log([0.5, 1e-15]).mean(), -np.log([0.75, 1e-15]).mean())
+    assert metrics.log_loss(table, ["a", "none"]).first()[1:] == pytest.approx(expected)
+
+
+def test_run_summary_by_hand(spark):
+    measures = "scored_rows long, accuracy double, f1_weighted double, f1_macro double"
+    rows = [("a", 10, 0.5, 0.25, 0.0), ("b", 30, 1.0, 0.75, 0.5)]
+    models = small_table(spark, rows, f"model_version string, {measures}")
+    runs = small_table(spark, zip("abcd", "rrrs"), "model_version string, run_name string")
+    assert rows_of(metrics.run_summary(models, runs)) == [
+        ("r", 2, 40, 0.75, 0.5, 1.0, 0.5, 0.25),
+        ("s", 0, 0, None, None, None, None, None),
+    ]

@@ -7,14 +7,24 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crash_before_writing
+from tests.support import (
+    assert_same_rows,
+    crash_before_writing,
+    events,
+    feed,
+    readings,
+    run_sql,
+    unreadable,
+)
 from wearcast.functions.time import instant
 from wearcast.operators import errors, labels, replacements, rolling
 from wearcast.plans import features
-from wearcast.plans.refresh import refresh_labelled_table
-from wearcast.schema import KEYS
+from wearcast.plans.refresh import LabelledStore, arrivals_of
+from wearcast.queries.definitions import sql_definition
+from wearcast.queries.features import incremental_feature_refresh
+from wearcast.schema import KEYS, Fleet
 from wearcast.session import materialize
-from wearcast.sources.stored_table import StoredTable
+from wearcast.sources.tables import read_fleet
 
 
 @pytest.fixture(scope="module")
@@ -56,21 +66,46 @@ def delivered(fleet, start, end):
 
 def test_refreshing_step_by_step_equals_building_afresh(spark, awkward, labelled, tmp_path):
     days = [date(2015, 2, 2), date(2015, 2, 5), date(2015, 10, 2), date(2017, 1, 1)]
-    table = StoredTable(spark, str(tmp_path / "features"), KEYS)
-    table.replace(features.labelled_table(delivered(awkward, date(2000, 1, 1), days[0])))
+    store = LabelledStore(spark, str(tmp_path))
+    table = store.start_from(delivered(awkward, date(2000, 1, 1), days[0])).rows
 
-    def refresh(start, end, **options):
+    def refresh(start, end):
         known = delivered(awkward, date(2000, 1, 1), end)
-        refresh_labelled_table(table, known, delivered(awkward, start, end), **options)
+        store.refresh(known, arrivals_of(delivered(awkward, start, end)))
         return known
 
-    with crash_before_writing("features"):
+    with crash_before_writing("rows"):
         refresh(days[0], days[1])
     known = refresh(days[0], days[1])
     assert_same_rows(table.read(), features.labelled_table(known))
-    refresh(days[1], days[2], max_broadcast_bytes=0)
+    refresh(days[1], days[2])
     refresh(days[2], days[3])
     assert_same_rows(table.read(), labelled)
 
     refresh(days[2], days[3])
     assert table.read_tag(table.tags()[-1]).isEmpty()
+
+
+def test_a_resumed_or_repeated_refresh_reports_the_same_old_labels(spark, awkward_dir, tmp_path):
+    expected = run_sql(awkward_dir, sql_definition("incremental_feature_refresh"))
+    old = delivered(read_fleet(spark, awkward_dir), date(2000, 1, 1), date(2015, 10, 1))
+    LabelledStore(spark, str(tmp_path)).start_from(old)
+    with crash_before_writing("calendar"):
+        incremental_feature_refresh(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(incremental_feature_refresh(spark, awkward_dir, str(tmp_path)), expected)
+
+
+def test_a_late_failure_labels_across_an_outage_without_reading_far_days(spark, tmp_path):
+    def fleet(*failures):
+        hours = [*range(0, 40 * 24, 3), *range(200 * 24, 204 * 24, 3)]
+        logs = [events(spark, name, []) for name in ("machine_errors", "maint")]
+        sensors, register = readings(spark, [(h, 1.0) for h in hours]), feed(spark, "machines", [])
+        return Fleet(sensors, *logs, events(spark, "failures", failures), register)
+
+    store = LabelledStore(spark, str(tmp_path)).start_from(fleet())
+    grown = fleet((203 * 24 + 3, "comp1"))
+    with unreadable(tmp_path.glob("rows/*/day=2015-03-*/*.parquet")):
+        store.refresh(grown, arrivals_of(grown).where("feed = 'failures'"), "late")
+    assert_same_rows(store.rows.read(), features.labelled_table(grown))
+    assert store.rows.read_tag("late").count() == 8

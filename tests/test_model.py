@@ -1,23 +1,28 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from functools import partial
+from unittest.mock import create_autospec
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, hour, rows_of
 from wearcast.ml import diagnostics
-from wearcast.ml.boosting import BoostedTrees
+from wearcast.ml.boosting import BoostedTrees, BoostedTreesModel, Chain
 from wearcast.ml.early_stopping import fit_with_early_stop, stopping_point
 from wearcast.ml.store import ModelStore
-from wearcast.ml.training import Learner, outcomes, predict
+from wearcast.ml.training import Learner, outcomes, predict, score_log
+from wearcast.ml.trees import read_trees
 from wearcast.operators import metrics
 from wearcast.plans.features import labelled_table
-from wearcast.session import materialize, small_table
+from wearcast.session import materialize, run_concurrently, small_table
 from wearcast.sources.settings import MONTHLY_FOLDS
 from wearcast.sources.tables import read_fleet
 
@@ -66,7 +71,7 @@ def test_classes_are_learned_and_probabilities_add_up(model, train):
 def test_a_filter_on_the_scores_does_not_walk_the_trees_again(model, train, capsys):
     def calls(scores):
         scores.explain()
-        return capsys.readouterr().out.count("UDF(")
+        return capsys.readouterr().out.count("ArrowEvalPython")
 
     scores = predict(model, materialize(train, "examples"))
     assert calls(scores.where("predicted <> 'none'")) == calls(scores) > 0
@@ -103,6 +108,62 @@ def test_one_or_two_classes(spark, label):
     assert diagnostics.loss_curve(model, rows, rows).where("train_loss < 0.2").count() == 2
 
 
+def test_the_number_of_cores_does_not_change_a_model(spark, monkeypatch):
+    noisy = spark.range(40_000).selectExpr(
+        "id AS machineid",
+        "TIMESTAMP_NTZ '2015-01-01' AS datetime",
+        "hash(id) / 2e9 AS x",
+        "IF(hash(id) / 2e9 + hash(id, 1) / 4e9 > 0.5, 'comp1', 'none') AS failure",
+    )
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return predict(quick(2).fit(noisy.repartition(cores)), noisy).toArrow()
+
+    assert_same_rows(scores(2), scores(16))
+
+
+def test_trees_as_data_score_like_mllib(spark, model, train):
+    encoded = model.stages[0].transform(train)
+    rows = encoded.selectExpr("features", "double(hash(x, model) > 0) AS label")
+    ensemble = GBTClassifier(maxIter=4, seed=1).fit(rows)
+    expected = ensemble.transform(rows).selectExpr("features", "probability AS expected")
+    as_data = BoostedTreesModel(Chain([0, 1], read_trees(spark, ensemble)))
+    for row in as_data.transform(expected).collect():
+        assert list(row.probability) == pytest.approx(list(row.expected))
+
+
+def test_two_hundred_classes(spark, tmp_path):
+    rows = spark.range(1000).selectExpr(
+        "id AS machineid",
+        "TIMESTAMP_NTZ '2015-01-01' AS datetime",
+        "double(least(id % 250, 199)) AS x",
+        "IF(id % 250 < 199, concat('part', id % 250), 'none') AS failure",
+    )
+    store = ModelStore(spark, str(tmp_path))
+    store.save(quick(2).fit(rows), "v")
+    scored = store.load().transform(rows).collect()
+    assert all(len(r.probability) == 200 and sum(r.probability) == pytest.approx(1) for r in scored)
+    assert all(row.predicted == "none" for row in scored if row.failure == "none")
+    assert diagnostics.loss_curve(store.load(), rows, rows).where("test_rows = 1000").count() == 2
+    with pytest.raises(ValueError, match="at most 199"):
+        replace(quick(), max_levels=199).fit(rows)
+
+
+def test_the_score_log_has_a_probability_for_every_class(model, train):
+    for row in score_log(model, train, "v").collect():
+        assert sum(row[5:]) == pytest.approx(1) and row.p_comp2 == 0
+        best = max(("comp1", "none", "other"), key=lambda name: row[f"p_{name}"])
+        assert best == (row.actual if row.actual in ("comp1", "none") else "other")
+    assert score_log(None, train, "v").dtypes == score_log(model, train, "v").dtypes
+
+
+def test_models_saved_side_by_side_get_their_own_sequence_numbers(spark, model, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    run_concurrently(spark, [partial(store.save, model, version) for version in "abc"])
+    assert sorted(path.name[:6] for path in tmp_path.iterdir()) == ["000000", "000001", "000002"]
+
+
 def test_without_examples_there_is_no_model_and_no_prediction(spark, train):
     assert quick().fit(train.limit(0)) is None
     assert rows_of(predict(None, train).select("predicted").distinct()) == [(None,)]
@@ -165,7 +226,9 @@ def test_stopping_point(losses, expected):
     assert stopping_point(losses, patience=2) == expected
 
 
-def test_early_stopping_keeps_the_model_of_the_best_round(spark, train):
+def test_early_stopping_keeps_the_model_of_the_best_round(spark, train, monkeypatch):
+    fits = create_autospec(GBTClassifier.fit, side_effect=GBTClassifier.fit)
+    monkeypatch.setattr(GBTClassifier, "fit", fits)
     noise = examples(spark, lambda x: "none" if by_x(x) != "none" else "comp1", size=22)
     held_out = train.union(noise)
     result = fit_with_early_stop(train, held_out, max_rounds=12, patience=3, learning_rate=0.3)
@@ -177,6 +240,7 @@ def test_early_stopping_keeps_the_model_of_the_best_round(spark, train):
     own = F.expr("IF(failure = 'none', 1 - failure_risk, failure_risk)")
     kept = predict(result.model, held_out).agg(F.avg(-F.log(own)), F.avg((own > 0.5).cast("int")))
     assert kept.first() == pytest.approx((loss, accuracy))
+    assert fits.call_count == 1
 
 
 def test_the_standard_learner_beats_the_majority_class_on_a_later_month(spark, data_root):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import crash_before_writing, csv_files, feed, hour, readings, rows_of
 from wearcast import session
 from wearcast.plans.arrivals import ReadingStore, Register
+from wearcast.schema import KEYS, feed_schema
+from wearcast.sources.daily_table import DailyTable
 from wearcast.sources.stored_table import StoredTable
 
 
@@ -31,6 +34,21 @@ def test_upserts_replace_rows_by_key(spark, tmp_path):
     assert rows_of(StoredTable(spark, path).read()) == expected
 
 
+def test_the_writes_that_a_read_merges_stay_few(spark, tmp_path):
+    daily = DailyTable(spark, str(tmp_path / "daily"), KEYS, feed_schema("telemetry"), 4)
+    plain = StoredTable(spark, str(tmp_path / "plain"), KEYS, max_commits=4)
+    for table in (daily, plain):
+        table.upsert(readings(spark, [(0, 0.0), (1, -1.0), (48, -1.0)]), "first")
+        for batch in range(1, 21):
+            table.upsert(readings(spark, [(0, float(batch))]), f"batch{batch}")
+            commits = {re.search("commit=[^/]+", path)[0] for path in table.read().inputFiles()}
+            assert len(commits) <= 4 + (table is daily)
+        assert rows_of(table.read(), "volt") == [(-1,), (-1,), (20,)]
+        assert rows_of(table.read(before="batch7"), "volt") == [(-1,), (-1,), (6,)]
+    [untouched] = daily.read(days=[hour(48).date()]).inputFiles()
+    assert "-first-" in untouched
+
+
 def test_a_tag_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(pairs(spark, a=1), "first").append(pairs(spark, a=2), "first")

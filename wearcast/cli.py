@@ -14,9 +14,11 @@ from wearcast.ml.boosting import BoostedTrees
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner, predict
 from wearcast.plans.features import feature_table
+from wearcast.plans.ready_examples import train_from_examples
 from wearcast.plans.release import validate_train_publish
 from wearcast.plans.trainer import train_from_csv
 from wearcast.queries.catalog import all_queries
+from wearcast.schema import KEYS, LABEL
 from wearcast.session import session_builder
 from wearcast.sources import settings
 from wearcast.sources.landing import read_landing_folder
@@ -36,7 +38,14 @@ def _learner(args: argparse.Namespace) -> Learner:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """From five CSV inputs to a saved model and its metrics per fold."""
     folds = settings.read_folds(spark, args.settings) if args.settings else settings.MONTHLY_FOLDS
-    return train_from_csv(spark, args.input_dir, args.output_dir, folds, _learner(args))
+    folders = args.input_dir, args.output_dir
+    return train_from_csv(spark, *folders, folds, _learner(args), args.multi_line)
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """From a CSV folder of ready-made features and labels to an evaluated, exported model."""
+    folders, columns = (args.example_dir, args.output_dir), (args.label, args.keys)
+    return train_from_examples(spark, *folders, *columns, _learner(args), args.multi_line)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,6 +59,7 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         gates=settings.read_gates(spark, args.settings_dir),
         fold=settings.latest_fold(settings.read_folds(spark, args.settings_dir)),
         learner=_learner(args),
+        multi_line=args.multi_line,
     )
 
 
@@ -99,7 +109,12 @@ def _parser() -> argparse.ArgumentParser:
 
     train = add(_train, "input_dir", "output_dir", trains=True)
     train.add_argument("--settings", help="folder with cv_folds.parquet")
-    add(_release, "input_dir", "settings_dir", "run_dir", "serving_dir", trains=True)
+    fit = add(_fit, "example_dir", "output_dir", trains=True)
+    fit.add_argument("--label", default=LABEL, help="the column to learn")
+    fit.add_argument("--keys", nargs="+", default=KEYS, help="the columns that identify an example")
+    release = add(_release, "input_dir", "settings_dir", "run_dir", "serving_dir", trains=True)
+    for reads_csv in (train, fit, release):
+        reads_csv.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
     add(_score, "data_dir", "serving_dir", "output_dir")
     add(_ingest, "landing_dir", "state_dir")
     add(_retrain, "landing_dir", "data_dir", "state_dir", trains=True)

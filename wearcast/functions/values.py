@@ -15,9 +15,14 @@ from pyspark.sql.types import ArrayType, StructType
 VERDICT_DECIMALS = 9
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def nan_to_null(name: str) -> Column:
     """A numeric column with NaN as null, so that aggregates skip both alike."""
-    return F.nanvl(F.col(name), F.lit(None))
+    return F.nanvl(column(name), F.lit(None))
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -28,14 +33,14 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 def all_present(columns: Iterable[Column | str]) -> Column:
     """Whether none of ``columns`` is null."""
-    return reduce(operator.and_, (F.isnotnull(column) for column in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def indicators(
-    column: str, names: Sequence[str], dtype: str = "int", prefix: str = ""
+    category: str, names: Sequence[str], dtype: str = "int", prefix: str = ""
 ) -> dict[str, Column]:
     """One 0/1 expression per name. Null and unlisted values give all zeros."""
-    return {prefix + name: F.col(column).eqNullSafe(name).cast(dtype) for name in names}
+    return {prefix + name: column(category).eqNullSafe(name).cast(dtype) for name in names}
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import BoostedTreesModel, apply_ensemble, chain_shares, with_candidate
-from wearcast.operators.metrics import cross_entropy
+from wearcast.ml.boosting import BoostedTreesModel, Chain
+from wearcast.operators.metrics import MIN_PROBABILITY
 from wearcast.operators.reshape import stack
-from wearcast.session import small_table
+from wearcast.session import ship_package, small_table
 
 _CURVE = "round_no int, train_rows bigint, test_rows bigint, train_loss double, test_loss double"
 
@@ -35,53 +35,33 @@ def rank_inputs(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
-def probability_by_round(
-    ensemble: GBTClassificationModel, rows: DataFrame, inputs: dict[str, Column]
-) -> DataFrame:
-    """For each of ``inputs``, add an array of the ensemble's probability after every round.
+def measure_rounds(chain: Chain, examples: DataFrame) -> DataFrame:
+    """Per ``round_no``: the ``examples``, their mean ``loss``, and the share that is ``sure``.
 
-    The trees are walked once, in the JVM; NumPy only adds up the values of the leaves reached.
+    An example is sure if its ``label`` has over half of the probability; for the usual class,
+    half is enough. Each Arrow batch is reduced to one row per round before it leaves Python.
     """
-    # MLlib numbers a tree's leaves in the order in which its description lists them.
-    trees = re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1:]
-    leaves = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
-    steps = np.concatenate([np.multiply(*pair) for pair in zip(leaves, ensemble.treeWeights)])
-    first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
-
-    @F.pandas_udf("array<double>")
-    def accumulate(reached: pd.Series) -> pd.Series:
-        margins = steps[first_leaf + np.stack(reached).astype(int)].cumsum(axis=1)
-        return pd.Series(list((1 + np.tanh(margins)) / 2))
-
-    for name, vector in inputs.items():
-        rows = apply_ensemble(ensemble, rows, vector, leafCol=name)
-    return rows.withColumns({name: accumulate(vector_to_array(name, "float32")) for name in inputs})
-
-
-def _true_class_by_round(trees: BoostedTreesModel, examples: DataFrame) -> DataFrame:
-    """One row per example and round, with the ``probability`` of the example's own ``label``."""
-    label = F.col("label")
-
-    def rounds(rows: DataFrame, choices: dict[str, Column]) -> DataFrame:
-        if trees.detector is None:
-            rows = rows.withColumn("departs", F.array_repeat(F.lit(0.0), trees.rounds))
-        else:
-            rows = probability_by_round(trees.detector, rows, {"departs": F.col("features")})
-        if choices:
-            rows = probability_by_round(trees.chooser, rows, choices)
-        by_round = F.posexplode_outer("departs").alias("index", "departs")
-        return rows.select("split", "label", *choices, by_round)
-
-    positions = range(len(trees.candidates) - 1)
-    choices = {f"choice{position}": with_candidate(F.lit(position)) for position in positions}
-    shares = zip(trees.candidates, chain_shares([F.get(name, "index") for name in choices]))
-    share = F.coalesce(*(F.when(label == each, value) for each, value in shares), F.lit(0.0))
-
-    usual = rounds(examples.where(label == trees.usual), {})
-    others = rounds(examples.where(label != trees.usual), choices)
-    return usual.select("split", "index", (1 - F.col("departs")).alias("probability")).union(
-        others.select("split", "index", F.col("departs") * share)
+    ship_package(examples.sparkSession)
+    totals = examples.select(vector_to_array("features").alias("inputs"), "label").mapInArrow(
+        partial(_sum_up_rounds, chain), "round_no long, examples long, loss double, sure long"
     )
+    means = [(F.sum(name) / F.sum("examples")).alias(name) for name in ("loss", "sure")]
+    by_round = totals.groupBy(F.col("round_no").cast("int").alias("round_no"))
+    return by_round.agg(F.sum("examples").alias("examples"), *means)
+
+
+def _sum_up_rounds(chain: Chain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in chain.parts(len(batch))):
+        labels = rows["label"].to_numpy()
+        own = np.array(list(chain.own_class_by_round(rows["inputs"], labels)))
+        yield pa.record_batch(
+            {
+                "round_no": np.arange(len(own)) + 1,
+                "examples": np.full(len(own), len(labels)),
+                "loss": np.abs(np.log(own.clip(MIN_PROBABILITY, 1))).sum(axis=1),
+                "sure": np.where(labels == chain.classes[0], own >= 0.5, own > 0.5).sum(axis=1),
+            }
+        )
 
 
 def loss_curve(model: PipelineModel | None, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -90,20 +70,14 @@ def loss_curve(model: PipelineModel | None, train: DataFrame, test: DataFrame) -
         return small_table(train.sparkSession, [], _CURVE)
     *preparation, trees, decoder = model.stages
 
-    def encoded(rows: DataFrame) -> DataFrame:
+    def measured(rows: DataFrame) -> DataFrame:
         prepared = PipelineModel(preparation).transform(rows)
-        return prepared.select("features", decoder.class_index().alias("label"))
-
-    examples = stack({"train": encoded(train), "test": encoded(test)}, "split")
-    in_train = F.col("split") == "train"
-    return (
-        _true_class_by_round(trees, examples)
-        .withColumn("loss", cross_entropy(F.col("probability")))
-        .groupBy((F.col("index") + 1).alias("round_no"))
-        .agg(
-            F.count_if(in_train).alias("train_rows"),
-            F.count_if(~in_train).alias("test_rows"),
-            F.avg(F.when(in_train, F.col("loss"))).alias("train_loss"),
-            F.avg(F.when(~in_train, F.col("loss"))).alias("test_loss"),
-        )
-    )
+        return measure_rounds(trees.chain(), prepared.withColumn("label", decoder.class_index()))
+
+    def of(split: str, measure: str) -> Column:
+        return F.max(F.when(F.col("split") == split, F.col(measure)))
+
+    sets = {"train": measured(train), "test": measured(test)}
+    sizes = [F.zeroifnull(of(split, "examples")).alias(f"{split}_rows") for split in sets]
+    losses = [of(split, "loss").alias(f"{split}_loss") for split in sets]
+    return stack(sets, "split").groupBy("round_no").agg(*sizes, *losses)

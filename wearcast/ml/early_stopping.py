@@ -10,11 +10,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import arrange
-from wearcast.ml.diagnostics import probability_by_round
+from wearcast.ml.boosting import BoostedTreesModel, Chain, arrange
+from wearcast.ml.diagnostics import measure_rounds
 from wearcast.ml.stages import ClassDecoder
 from wearcast.ml.training import fit_encoder
-from wearcast.operators.metrics import cross_entropy
+from wearcast.ml.trees import read_trees
 from wearcast.schema import KEYS, LABEL, NO_FAILURE
 from wearcast.session import collect_bounded, small_table
 
@@ -52,8 +52,8 @@ def fit_with_early_stop(
     """Boost on ``train`` and stop where the loss on ``held_out`` no longer improves.
 
     MLlib can neither wait for several rounds nor resume a fit. Later rounds do not change earlier
-    trees, though, so all rounds are fitted, the stop is read off their losses, and the same fit is
-    repeated up to the best round.
+    trees, though, so all rounds are fitted once, the stop is read off their losses, and the trees
+    after the best round are left out.
     """
     spark = train.sparkSession
     train_rows = train.count()
@@ -62,26 +62,15 @@ def fit_with_early_stop(
 
     encoder = fit_encoder(train)
     fails = (F.col(LABEL) != NO_FAILURE).cast("double").alias("label")
-    examples = arrange(encoder.transform(train).select(*KEYS, "features", fails), train_rows)
+    examples = arrange(encoder.transform(train).select(*KEYS, "features", fails), train_rows, KEYS)
     learner = GBTClassifier(maxIter=max_rounds, stepSize=learning_rate, maxDepth=depth, seed=seed)
-    ensemble = learner.fit(examples)
-
-    checks = encoder.transform(held_out).select("features", fails)
-    failed, risk = F.col("label") == 1, F.col("risk")
-    per_round = (
-        probability_by_round(ensemble, checks, {"risks": F.col("features")})
-        .select("label", F.posexplode_outer("risks").alias("index", "risk"))
-        .groupBy((F.col("index") + 1).alias("round_no"))
-        .agg(
-            F.avg(cross_entropy(F.when(failed, risk).otherwise(1 - risk))).alias("loss"),
-            F.avg(((risk > 0.5) == failed).cast("double")),
-        )
-    )
-    rounds = sorted(collect_bounded(per_round, max_rounds, "rounds"))
+    chain = Chain([0, 1], read_trees(spark, learner.fit(examples)))
+
+    per_round = measure_rounds(chain, encoder.transform(held_out).select("features", fails))
+    rounds = sorted(collect_bounded(per_round.drop("examples"), max_rounds, "rounds"))
     best, last = stopping_point([row["loss"] for row in rounds], patience)
-    if best < max_rounds:
-        ensemble = learner.setMaxIter(best).fit(examples)
+    kept = BoostedTreesModel(chain._replace(detector=chain.detector[:best]))
 
     marked = [(*row, row["round_no"] == best) for row in rounds[:last]]
     history = small_table(spark, marked, _HISTORY)
-    return EarlyStop(PipelineModel([encoder, ensemble, ClassDecoder([NO_FAILURE, LABEL])]), history)
+    return EarlyStop(PipelineModel([encoder, kept, ClassDecoder([NO_FAILURE, LABEL])]), history)

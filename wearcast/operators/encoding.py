@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions.values import indicators
+from wearcast.functions import values
 from wearcast.operators.joins import look_up
 from wearcast.operators.ranking import number_rows
 from wearcast.schema import LABEL
@@ -33,21 +33,21 @@ def decode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return look_up(rows, dictionary, "label")
 
 
-def levels_of(rows: DataFrame, column: str) -> list[str]:
-    """The distinct non-null values of a category, in code-point order."""
-    distinct = rows.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_bounded(distinct, MAX_LEVELS, f"values of {column}"))
+def levels_of(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
+    """All distinct non-null values of a category in code-point order; too many raise an error."""
+    distinct = rows.select(values.column(column).alias("level")).dropna().distinct()
+    return sorted(row[0] for row in collect_bounded(distinct, max_levels, f"values of {column}"))
 
 
 def one_hot(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
     """Replace a category by one 0/1 column ``{column}_{level}`` per level, dropping no level."""
-    return rows.withColumns(indicators(column, levels, prefix=f"{column}_")).drop(column)
+    return rows.withColumns(values.indicators(column, levels, prefix=f"{column}_")).drop(column)
 
 
 def one_hot_array(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
     """Add the one-hot flags as one array, and ``hot_column``, the name of the flag that is set."""
     name = F.when(F.col(column).isin(list(levels)), F.concat(F.lit(f"{column}_"), column))
-    flags = F.array(*indicators(column, levels).values()).cast("array<int>")
+    flags = F.array(*values.indicators(column, levels).values()).cast("array<int>")
     return rows.withColumns({"hot_column": name, f"{column}_flags": flags})
 
 
@@ -57,6 +57,6 @@ def align(*tables: DataFrame) -> list[DataFrame]:
 
     def aligned(table: DataFrame) -> DataFrame:
         filled = table.withColumns({name: F.lit(0) for name in names if name not in table.columns})
-        return filled.select(*("`{}`".format(name.replace("`", "``")) for name in names))
+        return filled.select(*map(values.column, names))
 
     return [aligned(table) for table in tables]

@@ -33,6 +33,11 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
 
 def class_metrics(scored: DataFrame) -> DataFrame:
     """Per version and class seen on either side: the counts, precision, recall and F1."""
+    return metrics_of_cells(_confusion_counts(scored))
+
+
+def metrics_of_cells(cells: DataFrame, by: Sequence[str] = (VERSION,)) -> DataFrame:
+    """:func:`class_metrics` per group, from a ``row_count`` per ``actual`` and ``predicted``."""
     rows = F.col("row_count")
     right = F.when(F.col("actual") == F.col("predicted"), rows).otherwise(0)
     sides = F.array(
@@ -40,9 +45,9 @@ def class_metrics(scored: DataFrame) -> DataFrame:
         record(class_name=F.col("predicted"), support=0, predicted_rows=rows, hits=0),
     )
     return (
-        _confusion_counts(scored)
-        .select(VERSION, F.inline(sides))
-        .groupBy(VERSION, "class_name")
+        cells.dropna(subset=["actual", "predicted"])
+        .select(*by, F.inline(sides))
+        .groupBy(*by, "class_name")
         .agg(*(F.sum(name).alias(name) for name in ("support", "predicted_rows", "hits")))
         .withColumns(
             {
@@ -62,9 +67,9 @@ def _weighted(measure: str) -> Column:
     return F.sum(F.col(measure) * F.col("support")) / F.sum("support")
 
 
-def model_metrics(classes: DataFrame) -> DataFrame:
+def model_metrics(classes: DataFrame, by: Sequence[str] = (VERSION,)) -> DataFrame:
     """Per version, accuracy and weighted and macro F1, from its :func:`class_metrics`."""
-    return classes.groupBy(VERSION).agg(
+    return classes.groupBy(*by).agg(
         F.sum("support").alias("scored_rows"),
         _accuracy().alias("accuracy"),
         _weighted("f1").alias("f1_weighted"),

@@ -37,6 +37,11 @@ class Lookback:
         """From the oldest mark of a look-back to its newest."""
         return self.span - self.width
 
+    @property
+    def days(self) -> int:
+        """How many calendar days after a reading a mark can still depend on it."""
+        return -(-self.span // timedelta(days=1))
+
 
 def roll(
     buckets: DataFrame,

@@ -26,23 +26,10 @@ def means(fields: Sequence[str], suffix: str = "") -> list[Column]:
     return [F.try_divide(f"{name}_sum", f"{name}_count").alias(name + suffix) for name in fields]
 
 
-def within_ranges(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys lie within the ranges that ``arrived`` spans.
-
-    The bounds are literals and reach the scan, so files that hold only older rows are skipped.
-    """
-    ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
-    for key, span in zip(keys, arrived.agg(*ends).first()):
-        lowest, highest = (F.lit(end).cast(arrived.schema[key].dataType) for end in span)
-        stored = stored.where(F.col(key).between(lowest, highest))
-    return stored
-
-
 def with_stored_rows(table: StoredTable, arrived: DataFrame) -> DataFrame:
     """``arrived`` together with the stored rows of the same keys."""
     arrived = materialize(arrived, "arrived")
-    nearby = within_ranges(table.read(), arrived, table.keys)
-    return arrived.unionByName(nearby.join(arrived, table.keys, "left_semi"))
+    return arrived.unionByName(table.read_for(arrived).join(arrived, table.keys, "left_semi"))
 
 
 def add_stored(table: StoredTable, arrived: DataFrame, **others: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.functions import values
 from wearcast.functions.time import instant
 from wearcast.functions.values import record, records
 from wearcast.schema import KEYS, LABEL, TIME, VERSION
@@ -39,7 +40,7 @@ def split_at_random(test_share: float = 0.2, seed: int = 42, keys: Sequence[str]
 
 def split_by_hash(train_parts: int = 2, eval_parts: int = 1, keys: Sequence[str] = KEYS) -> Column:
     """``train`` or ``eval`` by the keys alone, so that not even late data moves an example."""
-    part = F.pmod(F.xxhash64(*keys), F.lit(train_parts + eval_parts))
+    part = F.pmod(F.xxhash64(*map(values.column, keys)), F.lit(train_parts + eval_parts))
     return F.when(part < train_parts, "train").otherwise("eval")
 
 

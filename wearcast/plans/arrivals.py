@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import running_totals
 from wearcast.operators.reshape import union_all
-from wearcast.schema import KEYS, MACHINE, SENSORS
+from wearcast.schema import KEYS, MACHINE, SENSORS, feed_schema
+from wearcast.session import small_table
+from wearcast.sources.daily_table import DailyTable
 from wearcast.sources.landing import LINE_ORIGIN, Staging, accepted_rows
 from wearcast.sources.stored_table import StoredTable
 
@@ -25,12 +27,14 @@ class ReadingStore:
     _ORIGINS = ["stored_readings", "arrived_readings"]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._totals = StoredTable(spark, f"{path}/totals", KEYS)
+        schema = self._sum_up(small_table(spark, [], feed_schema("telemetry")), "").schema
+        self._totals = DailyTable(spark, f"{path}/totals", KEYS, schema)
         self._staging = Staging(spark, f"{path}/staging")
 
     def start_from(self, readings: DataFrame) -> ReadingStore:
         """Fill a new store with the readings known so far; an existing one stays as it is."""
-        self._totals.read_or_build(lambda: self._sum_up(readings, "stored_readings"))
+        if not self._totals.exists():
+            self._totals.replace(self._sum_up(readings, "stored_readings"))
         return self
 
     def merge(self, files: DataFrame) -> ReadingStore:

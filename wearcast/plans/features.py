@@ -22,6 +22,11 @@ SENSOR_FEATURES = list(sensor_statistics())
 ERROR_FEATURES = list(errors.error_sums())
 NUMERIC_FEATURES = [*SENSOR_FEATURES, *ERROR_FEATURES, *COMPONENTS, "age"]
 FEATURE_COLUMNS = [*KEYS, *SENSOR_FEATURES, *ERROR_FEATURES, *COMPONENTS, "model", "age"]
+LABELLED_SCHEMA = (
+    f"{MACHINE} bigint, {TIME} timestamp_ntz, "
+    + "".join(f"{name} double, " for name in (*SENSOR_FEATURES, *ERROR_FEATURES, *COMPONENTS))
+    + f"model string, age bigint, {LABEL} string"
+)
 
 
 def feature_table(
@@ -49,6 +54,12 @@ def labelled_table(
     return labels.spread_labels(features, warning_rows).select(*FEATURE_COLUMNS, LABEL)
 
 
+def dual_resolution_table(fleet: Fleet, lookback: Lookback = Lookback()) -> DataFrame:
+    """:func:`labelled_table` with each sensor's mean over the last bucket, for sudden anomalies."""
+    recent = resample.mean_per_bucket(fleet.telemetry, SENSORS, lookback.width)
+    return recent.drop(resample.READINGS).join(labelled_table(fleet, lookback), KEYS)
+
+
 def labelled_flag_table(
     fleet: Fleet, lookback: Lookback = Lookback(), warning_rows: int = labels.WARNING_ROWS
 ) -> DataFrame:

@@ -1,73 +1,170 @@
-"""Bring a stored labelled table up to date without rebuilding it."""
+"""Keep a stored labelled table up to date at a cost that follows the arriving rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearcast.functions.time import instant
 from wearcast.operators import labels
-from wearcast.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
-from wearcast.operators.reshape import union_all
+from wearcast.operators.reshape import stack
 from wearcast.operators.rolling import Lookback
-from wearcast.plans.features import feature_table
+from wearcast.plans.features import LABELLED_SCHEMA, feature_table, labelled_table
 from wearcast.schema import KEYS, LABEL, MACHINE, TIME, Fleet
 from wearcast.session import materialize
+from wearcast.sources.daily_table import DAY, MACHINE_DAY, DailyTable, days_of, widen, with_day
 from wearcast.sources.stored_table import StoredTable
 
+_CALENDAR = f"{MACHINE} bigint, days array<date>, attributes struct<model: string, age: bigint>"
 
-def refresh_labelled_table(
-    table: StoredTable,
-    fleet: Fleet,
-    arrived: Fleet,
-    lookback: Lookback = Lookback(),
-    warning_rows: int = labels.WARNING_ROWS,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> None:
-    """Upsert the rows that new and late input changes. ``fleet`` includes ``arrived``.
-
-    Input cannot change the features of earlier marks. So a machine's features are rebuilt only
-    from its earliest arrived row on, which needs one look-back of readings before it, and only
-    the last ``warning_rows`` stored rows before it can get another label. Rows that come out
-    unchanged are not written, so repeating a refresh, finished or not, is harmless.
+
+def arrivals_of(arrived: Fleet) -> DataFrame:
+    """The ``feed``, machine and time of the rows of four histories, be they tables or streams."""
+    histories = {feed: rows for feed, rows in arrived.tables().items() if TIME in rows.columns}
+    return stack({feed: rows.select(*KEYS) for feed, rows in histories.items()}, "feed")
+
+
+class LabelledStore:
+    """The labelled table, with a folder per day, and a calendar of each machine's days in it.
+
+    Labels count rows and so reach across outages of any length. The calendar finds a row's
+    neighbours beyond an outage without reading the days between.
     """
-    histories = (rows for rows in arrived.tables().values() if TIME in rows.columns)
-    times = union_all(rows.select(*KEYS) for rows in histories)
-    changes = materialize(times.groupBy(MACHINE).agg(F.min(TIME).alias("since")), "changes")
-    [earliest] = changes.agg(F.min("since")).first()
-    if earliest is None:
-        return
-    few_machines = fits_broadcast(changes, max_broadcast_bytes)
-    time, since, span = F.col(TIME), F.col("since"), F.lit(lookback.span)
-
-    def recent(rows: DataFrame) -> DataFrame:
-        # The fleet-wide bound reaches the scan. Each machine's own bound is applied to raw rows
-        # only by broadcast: a shuffle by machine would hand a busy one to a single task.
-        rows = rows.where(time >= instant(earliest) - span)
-        if not few_machines:
-            return rows
-        bounds = changes.select(MACHINE, (since - span).alias("needed_from"))
-        return rows.join(F.broadcast(bounds), MACHINE).where(time >= F.col("needed_from"))
-
-    inputs = replace(
-        fleet, telemetry=recent(fleet.telemetry), machine_errors=recent(fleet.machine_errors)
-    )
-    rebuilt = feature_table(inputs, lookback).join(changes, MACHINE).where(time >= since)
-
-    stored = table.read()
-    content = F.struct(*(name for name in stored.columns if name not in KEYS))
-    known = stored.withColumn("known", content).drop(LABEL)
-    recomputed = rebuilt.join(
-        known.where(time >= instant(earliest)).select(*KEYS, "known"), KEYS, "left"
-    )
-    preceding = _last_rows(known.join(changes, MACHINE).where(time < since), warning_rows)
-    fresh = labels.label_failures(recomputed.unionByName(preceding), fleet.failures, warning_rows)
-    table.upsert(fresh.where(~content.eqNullSafe(F.col("known"))).select(*stored.columns))
-
-
-def _last_rows(marks: DataFrame, how_many: int) -> DataFrame:
-    newest_first = Window.partitionBy(MACHINE).orderBy(F.col(TIME).desc())
-    numbered = marks.withColumn("rows_back", F.row_number().over(newest_first))
-    return numbered.where(F.col("rows_back") <= how_many).drop("rows_back")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lookback: Lookback = Lookback(),
+        warning_rows: int = labels.WARNING_ROWS,
+    ) -> None:
+        self.rows = DailyTable(spark, f"{path}/rows", KEYS, StructType.fromDDL(LABELLED_SCHEMA))
+        self._calendar = StoredTable(
+            spark, f"{path}/calendar", [MACHINE], schema=StructType.fromDDL(_CALENDAR)
+        )
+        self._lookback, self._warning_rows = lookback, warning_rows
+
+    def start_from(self, fleet: Fleet) -> LabelledStore:
+        """Fill a new store from all of ``fleet``; an existing one stays as it is."""
+        if not self.rows.exists():
+            built = labelled_table(fleet, self._lookback, warning_rows=self._warning_rows)
+            self.rows.replace(built)
+        if not self._calendar.exists():
+            self._calendar.replace(_to_calendar(_machine_days(self.rows.read())))
+        return self
+
+    def refresh(self, fleet: Fleet, arrivals: DataFrame, tag: str | None = None) -> LabelledStore:
+        """Upsert the rows that ``arrivals`` or a changed register alter; ``fleet`` includes them.
+
+        Only the touched days of the touched machines are rebuilt, and only rows that come out
+        differently are written, so repeating a refresh, finished or not, is harmless.
+        """
+        if not self.rows.exists():
+            return self.start_from(fleet)
+        calendar = self.start_from(fleet)._calendar.read()
+        touched = materialize(self._touched(arrivals, calendar, fleet.machines), "touched")
+        if touched.isEmpty():
+            return self
+        rebuilt = materialize(self._rebuild(fleet, touched), "rebuilt")
+
+        known = calendar.join(touched, MACHINE, "left_semi")
+        known_days = known.select(MACHINE, F.explode("days").alias(DAY))
+        days = _machine_days(rebuilt).join(known_days, MACHINE_DAY, "full")
+        days = materialize(self._with_roles(days), "days")
+        self.rows.upsert(self._relabel(rebuilt, days.where("needed"), fleet.failures), tag)
+        self._calendar.upsert(_to_calendar(days).where(F.isnotnull("attributes")), tag)
+        return self
+
+    def _touched(self, arrivals: DataFrame, calendar: DataFrame, machines: DataFrame) -> DataFrame:
+        """The machines and days whose features may change."""
+        arrived = with_day(arrivals).select("feed", *MACHINE_DAY).distinct()
+        # A replacement changes the ages of all later rows, and a register entry changes all rows.
+        replaced = arrived.where(F.col("feed") == "maint").select(*MACHINE_DAY)
+        registered = machines.select(MACHINE, "model", "age")
+        corrected = (
+            calendar.join(registered, MACHINE, "left")
+            .where(F.col("attributes") != F.struct("model", "age"))
+            .select(MACHINE, F.array_min("days"))
+        )
+        lasting = (
+            replaced.union(corrected)
+            .groupBy(MACHINE)
+            .agg(F.min(DAY).alias("since"))
+            .join(calendar, MACHINE)
+            .select(MACHINE, F.explode(F.filter("days", lambda day: day >= F.col("since"))))
+        )
+        return widen(arrived, after=self._lookback.days).union(lasting).distinct()
+
+    def _rebuild(self, fleet: Fleet, touched: DataFrame) -> DataFrame:
+        needed = widen(touched, before=self._lookback.days)
+        on_needed_days = _on_days(days_of(needed))
+
+        def nearby(rows: DataFrame) -> DataFrame:
+            return with_day(rows.where(on_needed_days)).join(needed, MACHINE_DAY, "left_semi")
+
+        inputs = replace(
+            fleet,
+            telemetry=nearby(fleet.telemetry),
+            machine_errors=nearby(fleet.machine_errors),
+            maint=fleet.maint.join(touched.select(MACHINE).distinct(), MACHINE, "left_semi"),
+        )
+        features = with_day(feature_table(inputs, self._lookback))
+        return features.join(touched, MACHINE_DAY, "left_semi").drop(DAY)
+
+    def _with_roles(self, days: DataFrame) -> DataFrame:
+        """Mark the days whose labels may move, and those that are needed to work them out.
+
+        A day has at least one row, so a label reaches over at most ``warning_rows`` of them.
+        """
+        along, reach = Window.partitionBy(MACHINE).orderBy(DAY), self._warning_rows
+        any_rebuilt = F.max(F.isnotnull("attributes"))
+        return days.withColumns(
+            {
+                "relabelled": any_rebuilt.over(along.rowsBetween(0, reach)),
+                "needed": any_rebuilt.over(along.rowsBetween(-reach, reach)),
+            }
+        )
+
+    def _relabel(self, rebuilt: DataFrame, needed: DataFrame, failures: DataFrame) -> DataFrame:
+        """The rebuilt rows and their neighbours, labelled, where they differ from the stored."""
+        days = days_of(needed)
+        stored = with_day(self.rows.read(days=days)).join(needed, MACHINE_DAY, "left_semi")
+        marks = rebuilt.unionByName(stored.join(rebuilt, KEYS, "left_anti").drop(LABEL, DAY))
+        fresh = labels.label_failures(marks, failures.where(_on_days(days)), self._warning_rows)
+        certain = with_day(fresh).join(needed.where("relabelled"), MACHINE_DAY, "left_semi")
+        columns = self.rows.schema.names
+        return certain.select(*columns).subtract(stored.select(*columns))
+
+
+def _machine_days(rows: DataFrame) -> DataFrame:
+    attributes = F.struct("model", "age").alias("attributes")
+    return with_day(rows).select(*MACHINE_DAY, attributes).distinct()
+
+
+def _to_calendar(machine_days: DataFrame) -> DataFrame:
+    days = F.sort_array(F.collect_set(DAY)).alias("days")
+    return machine_days.groupBy(MACHINE).agg(days, F.max("attributes").alias("attributes"))
+
+
+def _on_days(days: Sequence[date]) -> Column:
+    """Whether a row lies on one of the sorted ``days``, as ranges of time that reach the scan."""
+    ranges = []
+    for _, run in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]):
+        midnights = [datetime.combine(day, time()) for _, day in run]
+        start, end = instant(midnights[0]), instant(midnights[-1] + timedelta(days=1))
+        ranges.append((F.col(TIME) >= start) & (F.col(TIME) < end))
+    return _any_of(ranges)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many conditions there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -55,11 +55,13 @@ class _Input(NamedTuple):
     checksum: Decimal | None
 
 
-def _ingest(spark: SparkSession, input_dir: str, run_dir: str, feed: str) -> _Input:
+def _ingest(
+    spark: SparkSession, input_dir: str, run_dir: str, multi_line: bool, feed: str
+) -> _Input:
     """Store a CSV feed as Parquet, unless its files have the names, sizes and times seen before."""
     listing = spark.read.format("binaryFile").load(locate_feed(spark, input_dir, feed))
     folder = f"{run_dir}/inputs/{feed}-{_digest(_checksum(listing.drop('content')).first())}"
-    read = partial(read_csv_feed, spark, input_dir, feed)
+    read = partial(read_csv_feed, spark, input_dir, feed, multi_line)
     rows = StoredTable(spark, f"{folder}/rows").read_or_build(read)
     checksum = StoredTable(spark, f"{folder}/checksum").read_or_build(partial(_checksum, rows))
     return _Input(rows, *checksum.first())
@@ -146,6 +148,7 @@ def validate_train_publish(
     gates: Sequence[Gate],
     fold: Fold = MONTHLY_FOLDS[-1],
     learner: Learner = Learner(),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Run the job on the CSV feeds in ``input_dir`` and return a one-row summary.
 
@@ -153,7 +156,8 @@ def validate_train_publish(
     optional transform applies in training and in scoring. The model is added to ``serving_dir``
     only if it was tested and passed all ``gates``.
     """
-    ingestions = [partial(_ingest, spark, input_dir, run_dir, feed) for feed in FEED_COLUMNS]
+    ingest = partial(_ingest, spark, input_dir, run_dir, multi_line)
+    ingestions = [partial(ingest, feed) for feed in FEED_COLUMNS]
     inputs = dict(zip(FEED_COLUMNS, run_concurrently(spark, ingestions)))
     run = _Run(inputs, run_dir, rules, fold, learner)
     summary, _ = run_concurrently(spark, [partial(run.bless, gates), run.profile])

@@ -46,13 +46,17 @@ def label_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def feature_one_hot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fold: Fold = MONTHLY_FOLDS[0]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fold: Fold = MONTHLY_FOLDS[0],
+    max_levels: int = encoding.MAX_LEVELS,
 ) -> DataFrame:
     """Store the machine models of the training rows, and one-hot encode all rows by that copy."""
     marks = materialize(_marks_with_model(spark, data_dir), "marks")
     seen = marks.where(fold.in_train()).select("model").dropna().distinct()
     saved = store(seen, output_dir or new_folder(spark, "model-levels"))
-    return encoding.one_hot_array(marks, "model", encoding.levels_of(saved, "model"))
+    return encoding.one_hot_array(marks, "model", encoding.levels_of(saved, "model", max_levels))
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:

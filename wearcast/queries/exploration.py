@@ -66,14 +66,18 @@ def age_histogram_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_wide(
-    spark: SparkSession, data_dir: str, sensor: str = "volt", machines: Sequence[int] = ()
+    spark: SparkSession,
+    data_dir: str,
+    sensor: str = "volt",
+    machines: Sequence[int] = (),
+    busiest: int = 10,
 ) -> DataFrame:
     """One sensor with a row per instant, a column per chosen machine, and one for all the rest.
 
-    Unless machines are named, the ten with the most readings are chosen.
+    Unless machines are named, the ``busiest`` ones, by their readings, are chosen.
     """
     readings = read_table(spark, data_dir, "telemetry")
-    chosen = machines or overview.busiest_machines(readings, 10)
+    chosen = machines or overview.busiest_machines(readings, busiest)
     return reshape.wide_by_machine(readings, sensor, chosen)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wearcast.operators import errors, events, replacements
 from wearcast.operators.reshape import stack
 from wearcast.plans import features
-from wearcast.plans.refresh import refresh_labelled_table
+from wearcast.plans.refresh import LabelledStore, arrivals_of
 from wearcast.schema import COMPONENTS, DELIVERED, ERROR_CODES, KEYS, LABEL
 from wearcast.session import new_folder
-from wearcast.sources.stored_table import StoredTable, store
+from wearcast.sources.stored_table import store
 from wearcast.sources.tables import read_fleet
 
 
@@ -108,13 +108,16 @@ def incremental_feature_refresh(
     """Refresh the stored labelled table with all that was delivered from ``arrivals_from`` on.
 
     A table that does not exist yet is first built from the earlier deliveries. Returns the
-    refreshed rows, each with the label that it had before as ``old_failure``.
+    refreshed rows, each with ``old_failure``, the label that it had before these arrivals were
+    first applied. So a repeated or resumed call returns the same rows.
     """
     fleet = read_fleet(spark, data_dir)
     is_new = F.col(DELIVERED) >= arrivals_from
-    table = StoredTable(spark, output_dir or new_folder(spark, "labelled"), KEYS)
-    old = table.read_or_build(
-        lambda: features.labelled_table(fleet.map_histories(lambda rows: rows.where(~is_new)))
-    )
-    refresh_labelled_table(table, fleet, fleet.map_histories(lambda rows: rows.where(is_new)))
-    return table.read().join(old.select(*KEYS, F.col(LABEL).alias("old_failure")), KEYS, "left")
+    labelled = LabelledStore(spark, output_dir or new_folder(spark, "labelled"))
+    labelled.start_from(fleet.map_histories(lambda rows: rows.where(~is_new)))
+
+    tag = f"since_{arrivals_from:%Y%m%d}"
+    arrivals = arrivals_of(fleet.map_histories(lambda rows: rows.where(is_new)))
+    labelled.refresh(fleet, arrivals, None if tag in labelled.rows.tags() else tag)
+    old = labelled.rows.read(before=tag).select(*KEYS, F.col(LABEL).alias("old_failure"))
+    return labelled.rows.read().join(old, KEYS, "left")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import instant
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner
-from wearcast.plans.features import labelled_table
-from wearcast.plans.trainer import load_or_fit
-from wearcast.schema import KEYS, LABEL, TIME, VERSION
-from wearcast.session import materialize, new_folder
+from wearcast.plans.refresh import LabelledStore
+from wearcast.plans.trainer import fit_and_save
+from wearcast.schema import KEYS, TIME, VERSION
+from wearcast.session import new_folder
 from wearcast.sources.settings import latest_fold, read_folds, read_rules
-from wearcast.sources.tables import read_fleet, stream_table
-from wearcast.streaming import features, ingest, scoring
+from wearcast.sources.tables import read_fleet, stream_fleet, stream_table
+from wearcast.streaming import features, ingest, monitoring, scoring
 from wearcast.streaming.retraining import Retrainer
 
 
@@ -61,21 +63,42 @@ def stream_predict(
 ) -> DataFrame:
     """Score, as a stream, the feature rows from the latest fold's test start on.
 
-    The fold's model is trained and saved on the first call. Each call hands the feature rows that
-    are new since the last one to the scorer's inbox.
+    The fold's model is trained and saved on the first call. Later calls refresh only the feature
+    rows that new and late input touches, and score those again.
     """
     output_dir = output_dir or new_folder(spark, "scoring")
     fold = latest_fold(read_folds(spark, data_dir))
-    labelled = materialize(labelled_table(read_fleet(spark, data_dir)), "labelled")
-    models = ModelStore(spark, f"{output_dir}/models")
-    model = load_or_fit(labelled.where(fold.in_train()), models, fold.version, learner)
+    labelled = LabelledStore(spark, f"{output_dir}/labelled")
+    current_fleet, state_dir = partial(read_fleet, spark, data_dir), f"{output_dir}/arrivals"
+    scoring.follow_arrivals(labelled, stream_fleet(spark, data_dir), current_fleet, state_dir)
 
-    recent = labelled.where(F.col(TIME) >= instant(fold.test_start)).drop(LABEL)
-    arriving = scoring.deliver(recent, f"{output_dir}/inbox")
-    scores = scoring.score_stream(arriving, model, fold.version, output_dir)
+    models = ModelStore(spark, f"{output_dir}/models")
+    if fold.version not in models:
+        train = labelled.rows.read().where(fold.in_train())
+        fit_and_save(train, models, fold.version, learner)
+    model = models.load(fold.version) if fold.version in models else None
+
+    recent = F.col(TIME) >= instant(fold.test_start)
+    arriving = scoring.deliver(labelled.rows, recent, f"{output_dir}/inbox")
+    # Rows that were seen before there was a model are all scored once there is one.
+    state_dir = output_dir if model is not None else f"{output_dir}/untrained"
+    scores = scoring.score_stream(arriving, model, fold.version, state_dir)
     return scores.select(*KEYS, VERSION, "predicted")
 
 
+def stream_model_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline_days: int = monitoring.BASELINE_DAYS,
+    max_drop: float = monitoring.MAX_F1_DROP,
+) -> DataFrame:
+    """Keep daily statistics per model version as predictions are logged; flag drops in quality."""
+    scores = stream_table(spark, data_dir, "score_log")
+    state_dir = output_dir or new_folder(spark, "monitor")
+    return monitoring.monitor_scores(scores, state_dir, baseline_days, max_drop)
+
+
 def retrain_on_arrival(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = Learner()
 ) -> DataFrame:

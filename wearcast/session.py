@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
+import io
+import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +29,10 @@ SMALL_TABLE_ROWS = 10_000
 
 Result = TypeVar("Result")
 
+_PACKAGE = Path(__file__).parent
+_supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
+
 
 def session_builder(app_name: str = "wearcast") -> SparkSession.Builder:
     """A builder with recommended settings. No result depends on them; any session works."""
@@ -31,6 +42,8 @@ def session_builder(app_name: str = "wearcast") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # By default every day folder of a table would be listed by a task of its own.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -41,7 +54,7 @@ def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session without that
-    setting falls back to a temporary folder.
+    setting falls back to a temporary folder of its own, which it removes when it ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -49,7 +62,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wearcast-"))
+    own_folder = tempfile.mkdtemp(prefix="wearcast-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -63,6 +78,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return files.scratch_folder(spark, f"{shared_root(spark)}/wearcast") + f"/{name}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package even if it is installed only where the job starts."""
+    with _supplying:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for source in sorted(_PACKAGE.rglob("*.py")):
+                zipped.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+        path = scratch_path(spark, "wearcast-sources.zip")
+        files.write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _supplied.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of that copy.
 

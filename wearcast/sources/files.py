@@ -38,6 +38,19 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a text file that may be compressed, or None if it is empty."""
+    jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+    system, location = _locate(spark, jvm.java.net.URI(uri))
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
     system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """Hand-kept settings: validation folds, quality gates and the expected schema.
 
-Their size does not depend on the fleet, so they are read into plain objects, behind a size check,
-and enter the plans as literals.
+Their size does not depend on the fleet, so they are read into plain objects and enter the plans
+as literals. A table with more than ``max_rows`` rows raises an error; none is ever cut short.
 """
 
 from __future__ import annotations
@@ -92,6 +92,17 @@ class Gate:
     lower_bound: float
 
 
+@dataclass(frozen=True)
+class BusinessGate:
+    """An upper bound on ``missed_share``, ``needless_share`` or ``cost_per_failure``."""
+
+    gate_name: str
+    metric: str
+    upper_bound: float
+    visit_cost: float | None = None
+    breakdown_cost: float | None = None
+
+
 @dataclass(frozen=True)
 class Rule:
     """What is expected of one input column. An absent list or limit permits anything."""
@@ -125,29 +136,39 @@ def _is_limit(bound: float | None) -> bool:
     return bound is not None and not math.isnan(bound)
 
 
-def _to_settings(table: DataFrame, kind: type[Setting], *key: str) -> list[Setting]:
+def _to_settings(
+    table: DataFrame, kind: type[Setting], key: Sequence[str], max_rows: int
+) -> list[Setting]:
     """One object per distinct ``key``, in its order, from the columns that ``kind`` knows."""
     known = [each.name for each in fields(kind) if each.name in table.columns]
-    rows = collect_bounded(table.select(*known), MAX_SETTINGS_ROWS, f"{kind.__name__} rows")
+    rows = collect_bounded(table.select(*known), max_rows, f"{kind.__name__} rows")
     by_key = {tuple(row[column] for column in key): kind(**row.asDict()) for row in rows}
     return [by_key[each] for each in sorted(by_key)]
 
 
-def to_rules(schema: DataFrame) -> list[Rule]:
+def to_rules(schema: DataFrame, max_rows: int = MAX_SETTINGS_ROWS) -> list[Rule]:
     """The rules of a schema table, be it kept by hand or inferred from earlier data."""
-    return _to_settings(schema, Rule, "feed", "column_name")
+    return _to_settings(schema, Rule, ["feed", "column_name"], max_rows)
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+def read_rules(spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTINGS_ROWS) -> list[Rule]:
     """The rules in a data folder's ``stored_schema``."""
-    return to_rules(read_table(spark, data_dir, "stored_schema"))
+    return to_rules(read_table(spark, data_dir, "stored_schema"), max_rows)
 
 
-def read_folds(spark: SparkSession, data_dir: str) -> list[Fold]:
+def read_folds(spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTINGS_ROWS) -> list[Fold]:
     """The folds in a data folder's ``cv_folds``."""
-    return _to_settings(read_table(spark, data_dir, "cv_folds"), Fold, "fold")
+    return _to_settings(read_table(spark, data_dir, "cv_folds"), Fold, ["fold"], max_rows)
 
 
-def read_gates(spark: SparkSession, data_dir: str) -> list[Gate]:
+def read_gates(spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTINGS_ROWS) -> list[Gate]:
     """The gates in a data folder's ``quality_gates``."""
-    return _to_settings(read_table(spark, data_dir, "quality_gates"), Gate, "gate_name")
+    return _to_settings(read_table(spark, data_dir, "quality_gates"), Gate, ["gate_name"], max_rows)
+
+
+def read_business_gates(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTINGS_ROWS
+) -> list[BusinessGate]:
+    """The gates in a data folder's ``business_gates``."""
+    table = read_table(spark, data_dir, "business_gates")
+    return _to_settings(table, BusinessGate, ["gate_name"], max_rows)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 from wearcast.session import small_table
 from wearcast.sources import files
 
+# A table with keys is folded once reading it would merge more writes than this.
+MAX_COMMITS = 8
+
 _COMMIT = "commit"
 
 
@@ -48,20 +52,22 @@ class StoredTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         schema: T.StructType | None = None,
+        max_commits: int = MAX_COMMITS,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.schema = schema
+        self.max_commits = max_commits
 
     def exists(self) -> bool:
         """Whether any write has been finished."""
         return bool(self._commits())
 
     def tags(self) -> list[str]:
-        """The tags of all finished writes, oldest first."""
-        return [commit.tag for commit in self._commits()]
+        """The tags of all finished writes, oldest first; folding changes no row and has none."""
+        return [commit.tag for commit in self._commits() if commit.kind != "fold"]
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
         """Make ``rows`` the whole content of the table."""
@@ -77,7 +83,8 @@ class StoredTable:
         """Insert or update ``rows``, which have unique keys. Only these rows are written."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
-        return self._write(rows, "upsert", tag)
+        self._write(rows, "upsert", tag)._fold()
+        return self
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first filling it from ``build`` unless an earlier run already did."""
@@ -85,37 +92,60 @@ class StoredTable:
             self.replace(build())
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        commits = self._commits()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was ``before`` a tagged write; later writes do not show."""
+        commits = self._current(before)
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been stored in {self.path}")
             return small_table(self.spark, [], self.schema)
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        base, *changes = commits[start:]
-        if not any(commit.kind == "upsert" for commit in changes):
-            return self._scan([base, *changes]).drop(_COMMIT)
+        folders = [commit.folder for commit in commits]
+        if not any(commit.kind == "upsert" for commit in commits[1:]):
+            return self._merge(folders, [])
         if not self.keys:
             raise ValueError(f"{self.path} holds upserts; name its keys to read it")
+        return self._merge(folders[:1], folders[1:])
 
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.col(_COMMIT).desc())
-        changed = self._scan(changes)
-        latest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = self._scan([base]).join(changed, self.keys, "left_anti")
-        return latest.drop("_age").unionByName(untouched).drop(_COMMIT)
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold the keys of ``rows``."""
+        return self.read()
 
-    def read_tag(self, tag: str) -> DataFrame:
-        """Only the rows that the write with this tag brought."""
-        commits = [commit for commit in self._commits() if commit.tag == tag]
-        if not commits:
-            raise FileNotFoundError(f"no write tagged {tag} in {self.path}")
-        return self._scan(commits).drop(_COMMIT)
+    def read_tag(self, *tags: str) -> DataFrame:
+        """Only the rows that the writes with these tags brought."""
+        folders = {commit.tag: commit.folder for commit in self._commits()}
+        if unknown := [tag for tag in tags if tag not in folders]:
+            raise FileNotFoundError(f"no write tagged {unknown[0]} in {self.path}")
+        if not tags:
+            return small_table(self.spark, [], self.schema)
+        return self._merge([folders[tag] for tag in tags], [])
 
     def compact(self) -> StoredTable:
         """Fold all appends and upserts into one write, so that reading is a plain scan again."""
         return self.replace(self.read())
 
+    def _fold(self) -> None:
+        if len(self._current()) > self.max_commits:
+            self.compact()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _current(self, before: str | None = None) -> list[_Commit]:
+        """The writes that make up the table: its last replacement and all since."""
+        commits = list(takewhile(lambda commit: commit.tag != before, self._commits()))
+        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
+        return commits[start:]
+
+    def _merge(self, base: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        """The rows of the ``base`` folders, each key overruled by its newest row in ``changes``."""
+        rows = self._scan(base)
+        if changes:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.col(_COMMIT).desc())
+            changed = self._scan(changes)
+            latest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            rows = latest.drop("_age").unionByName(rows.join(changed, self.keys, "left_anti"))
+        return rows.drop(_COMMIT)
+
     def _commits(self) -> list[_Commit]:
         names = files.finished_folders(self.spark, self.path, f"{_COMMIT}=*")
         return [_Commit(*name.removeprefix(f"{_COMMIT}=").split("-")) for name in names]
@@ -127,17 +157,18 @@ class StoredTable:
             raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
         if all(commit.tag != tag for commit in commits):
             commit = _Commit(f"{len(commits):08d}", kind, tag, uuid.uuid4().hex[:8])
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = self._arranged(rows).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_by or None)
             self.schema = rows.schema
         return self
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(self.schema)
         root = files.escape_glob(self.path)
-        return reader.parquet(*(f"{root}/{commit.folder}" for commit in commits))
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -28,6 +28,10 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
         "baseline_version string, model_path string"
     ),
     "quality_gates": "gate_name string, metric string, class_name string, lower_bound double",
+    "business_gates": (
+        "gate_name string, metric string, upper_bound double, visit_cost double, "
+        "breakdown_cost double"
+    ),
     "stored_schema": (
         "feed string, column_name string, data_type string, required boolean, "
         "allowed array<string>, min_value double, max_value double"
@@ -56,3 +60,10 @@ def stream_table(
     pattern = f"{files.escape_glob(data_dir)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+
+
+def stream_fleet(spark: SparkSession, data_dir: str) -> Fleet:
+    """The four histories as streams, and the register as a table."""
+    histories = (feed for feed, columns in FEED_COLUMNS.items() if TIME in columns)
+    streams = {feed: stream_table(spark, data_dir, feed) for feed in histories}
+    return Fleet(**streams, machines=read_table(spark, data_dir, "machines"))

@@ -2,7 +2,7 @@
 
 No row is ever too late, so no watermark could expire Spark's own state, and it would grow as large
 as the result. The state therefore lives in the stored tables: a micro-batch reads back only the
-keys that it touches and writes only the rows that it changes.
+days that it touches and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.time import BUCKET, closing_mark, instant
+from wearcast.functions.time import BUCKET, closing_mark
 from wearcast.operators import running_totals
 from wearcast.operators.resample import READINGS
 from wearcast.operators.rolling import Lookback, roll_sensors
 from wearcast.schema import COMPONENTS, KEYS, MACHINE, SENSORS, TIME
+from wearcast.session import materialize
+from wearcast.sources.daily_table import DAY, MACHINE_DAY, DailyTable, days_of, widen, with_day
 from wearcast.sources.stored_table import StoredTable
 from wearcast.streaming.batches import process_available
 
@@ -36,9 +38,7 @@ def update_bucket_means(
             *running_totals.totals(fields), F.count("*").alias(READINGS)
         )
 
-    table = StoredTable(
-        readings.sparkSession, f"{state_dir}/buckets", KEYS, schema=sum_up(readings).schema
-    )
+    table = DailyTable(readings.sparkSession, f"{state_dir}/buckets", KEYS, sum_up(readings).schema)
 
     def handle(rows: DataFrame, tag: str) -> None:
         table.upsert(running_totals.add_stored(table, sum_up(rows)), tag)
@@ -77,21 +77,6 @@ def _merge_earliest(buckets: DataFrame, fields: Sequence[str]) -> DataFrame:
     return buckets.withColumns(winning).groupBy(*KEYS).agg(*merged)
 
 
-def _features_around(
-    changed: DataFrame, buckets: DataFrame, fields: Sequence[str], lookback: Lookback
-) -> DataFrame:
-    """The features of every mark whose look-back can contain one of the ``changed`` buckets."""
-    reach = F.lit(lookback.reach)
-    stretches = changed.groupBy(MACHINE).agg(
-        (F.min(TIME) - reach).alias("from"), (F.max(TIME) + reach).alias("until")
-    )
-    first, last = changed.agg(F.min(TIME) - reach, F.max(TIME) + reach).first()
-    nearby = F.col(TIME).between(instant(first), instant(last)) if first else F.lit(False)
-    needed = buckets.where(nearby).join(stretches, MACHINE)
-    needed = needed.where(F.col(TIME).between(F.col("from"), F.col("until")))
-    return _features(needed, fields, lookback)
-
-
 def _features(buckets: DataFrame, fields: Sequence[str], lookback: Lookback) -> DataFrame:
     return roll_sensors(buckets.select(*KEYS, *running_totals.means(fields)), fields, lookback)
 
@@ -109,18 +94,31 @@ def update_sensor_features(
     """
     spark = readings.sparkSession
     state = _earliest_totals(readings, fields, lookback.width)
-    buckets = StoredTable(spark, f"{state_dir}/buckets", KEYS, schema=state.schema)
-    features = StoredTable(
-        spark, f"{state_dir}/features", KEYS, schema=_features(state, fields, lookback).schema
+    buckets = DailyTable(spark, f"{state_dir}/buckets", KEYS, state.schema)
+    features = DailyTable(
+        spark, f"{state_dir}/features", KEYS, _features(state, fields, lookback).schema
     )
 
+    def corrections(changed: DataFrame) -> DataFrame:
+        """The rows near a ``changed`` bucket that are new or differ from the stored ones."""
+        nearby = materialize(widen(with_day(changed), lookback.days, lookback.days), "nearby")
+        days = days_of(nearby)
+
+        def stored(table: DailyTable) -> DataFrame:
+            return with_day(table.read(days=days)).join(nearby, MACHINE_DAY, "left_semi").drop(DAY)
+
+        current = changed.unionByName(stored(buckets).join(changed, KEYS, "left_anti"))
+        return _features(current, fields, lookback).subtract(stored(features))
+
     def handle(rows: DataFrame, tag: str) -> None:
-        arrived = _earliest_totals(rows, fields, lookback.width)
-        if buckets.exists():
-            arrived = _merge_earliest(running_totals.with_stored_rows(buckets, arrived), fields)
-        buckets.upsert(arrived, tag)
-        changed = buckets.read_tag(tag)
-        features.upsert(_features_around(changed, buckets.read(), fields, lookback), tag)
+        changed = _earliest_totals(rows, fields, lookback.width)
+        if resumed := buckets.exists():
+            changed = _merge_earliest(running_totals.with_stored_rows(buckets, changed), fields)
+        changed = materialize(changed, "buckets")
+        rolled = corrections(changed) if resumed else _features(changed, fields, lookback)
+        # The buckets come last, so that a repeated batch starts from the same state.
+        features.upsert(rolled, tag)
+        buckets.upsert(changed, tag)
 
     process_available(readings, state_dir, handle)
     return features.read()
@@ -141,15 +139,14 @@ def update_latest_replacements(
         return rows.groupBy(*keys).agg(latest, count)
 
     spark = maint.sparkSession
-    seen = StoredTable(spark, f"{state_dir}/seen", schema=records.schema)
+    seen = DailyTable(spark, f"{state_dir}/seen", records.columns, records.schema)
     table = StoredTable(spark, f"{state_dir}/replacements", keys, schema=sum_up(records).schema)
 
     def handle(rows: DataFrame, tag: str) -> None:
         unseen = rows.distinct()
         if seen.exists():
-            nearby = running_totals.within_ranges(seen.read(), rows, [TIME])
-            unseen = unseen.join(nearby, rows.columns, "left_anti")
-        new = sum_up(seen.append(unseen, tag).read_tag(tag))
+            unseen = unseen.join(seen.read_for(rows), rows.columns, "left_anti")
+        new = sum_up(seen.upsert(unseen, tag).read_tag(tag))
         table.upsert(running_totals.add_stored(table, new, replaced_at=F.max("replaced_at")), tag)
 
     process_available(records, state_dir, handle)

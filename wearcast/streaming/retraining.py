@@ -13,9 +13,9 @@ from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner
 from wearcast.operators.validation import file_anomalies
 from wearcast.plans.arrivals import latest_per_machine
-from wearcast.plans.features import labelled_table
+from wearcast.plans.refresh import LabelledStore, arrivals_of
 from wearcast.plans.trainer import fit_and_save
-from wearcast.schema import VERSION, Fleet
+from wearcast.schema import FEED_COLUMNS, VERSION, Fleet
 from wearcast.session import materialize, run_concurrently, spread_out
 from wearcast.sources.landing import Staging
 from wearcast.sources.settings import Rule
@@ -29,8 +29,10 @@ class Retrainer:
     """Grows a fleet's tables by the files that pass validation, and trains on the result.
 
     ``state_dir`` holds the ``refused`` files and their ``anomalies``, the ``accepted`` rows, the
-    ``models`` and the ``ledger`` of all files. The fleet's own tables are neither changed nor
-    copied: the training inputs are those tables together with the accepted rows.
+    ``labelled`` table, the ``models`` and the ``ledger`` of all files. The fleet's own tables are
+    neither changed nor copied, and must stay as they are: the training inputs are those tables
+    together with the accepted rows, and each batch refreshes only the features that it touches.
+    A version that finds no labelled row is recorded as untrained.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class Retrainer:
         self.anomalies = StoredTable(spark, f"{state_dir}/anomalies")
         self.refused = StoredTable(spark, f"{state_dir}/refused")
         self.accepted = Staging(spark, f"{state_dir}/accepted")
+        self.labelled = LabelledStore(spark, f"{state_dir}/labelled")
         self.models = ModelStore(spark, f"{state_dir}/models")
         self.ledger = StoredTable(spark, f"{state_dir}/ledger", schema=StructType.fromDDL(_LEDGER))
 
@@ -63,6 +66,13 @@ class Retrainer:
                 grown[feed] = table.union(added.select(*table.columns))
         return Fleet(**grown)
 
+    def _retrain(self, tag: str, version: str) -> None:
+        arrived = Fleet(**{feed: self.accepted.feed(feed, tag) for feed in FEED_COLUMNS})
+        self.labelled.refresh(self.training_inputs(), arrivals_of(arrived))
+        examples = self.labelled.rows.read()
+        if fit_and_save(examples, self.models, version, self.learner) is None:
+            self.models.record_untrained(version)
+
     def _take(self, batch: DataFrame, tag: str) -> None:
         """Handle one batch. Each step is skipped if done, and the ledger is written last."""
         if tag in self.ledger.tags():
@@ -80,8 +90,7 @@ class Retrainer:
         version, brought_rows = f"v_{tag}", F.col("loaded_rows") > 0
         loaded = self.accepted.ledger(tag)
         if version not in self.models and not loaded.where(brought_rows).isEmpty():
-            labelled = materialize(labelled_table(self.training_inputs()), "labelled")
-            fit_and_save(labelled, self.models, version, self.learner)
+            self._retrain(tag, version)
 
         taken = loaded.select(
             "file_id",

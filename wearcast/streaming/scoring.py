@@ -1,32 +1,65 @@
-"""Score feature rows with a saved model as they arrive."""
+"""Score feature rows with a saved model as they arrive or are corrected."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+from wearcast.ml.stages import SCORE_TYPES
 from wearcast.ml.training import predict
-from wearcast.schema import KEYS, VERSION
+from wearcast.plans.refresh import LabelledStore, arrivals_of
+from wearcast.schema import KEYS, LABEL, VERSION, Fleet
 from wearcast.sources import files
 from wearcast.sources.stored_table import StoredTable
 from wearcast.streaming.batches import process_available
 
+REVISION = "revision"
+
+
+def follow_arrivals(
+    labelled: LabelledStore, arriving: Fleet, current_fleet: Callable[[], Fleet], state_dir: str
+) -> None:
+    """Refresh ``labelled`` for each micro-batch of the ``arriving`` histories.
+
+    ``current_fleet`` reads the whole tables anew, so that they include the batch.
+    """
+    refreshed = []
+
+    def refresh(arrivals: DataFrame, tag: str | None = None) -> None:
+        refreshed.append(labelled.refresh(current_fleet(), arrivals))
+
+    process_available(arrivals_of(arriving), state_dir, refresh)
+    if not refreshed:
+        # The register may have changed although no row has arrived.
+        refresh(arrivals_of(current_fleet()).limit(0))
+
+
+def deliver(features: StoredTable, wanted: Column, inbox_dir: str) -> DataFrame:
+    """Pass on the ``wanted`` rows of every new write to ``features``; return them as a stream.
 
-def deliver(features: DataFrame, inbox: str) -> DataFrame:
-    """Append the feature rows that the folder ``inbox`` lacks, and return it as a stream."""
-    spark, schema = features.sparkSession, features.schema
-    if files.glob(spark, inbox, "*.parquet"):
-        features = features.join(spark.read.schema(schema).parquet(inbox), KEYS, "left_anti")
-    features.write.mode("append").parquet(inbox)
-    return spark.readStream.schema(schema).parquet(inbox)
+    A row's ``revision`` is the number of the write, so a corrected row outranks the original.
+    """
+    inbox = StoredTable(features.spark, inbox_dir)
+    delivered = set(inbox.tags())
+    for revision, tag in enumerate(features.tags()):
+        if tag not in delivered:
+            rows = features.read_tag(tag).where(wanted).drop(LABEL)
+            inbox.append(rows.withColumn(REVISION, F.lit(revision)), tag)
+    schema = StructType([each for each in features.schema if each.name != LABEL])
+    reader = features.spark.readStream.schema(schema.add(REVISION, IntegerType()))
+    return reader.parquet(f"{files.escape_glob(inbox_dir)}/*")
 
 
 def score_stream(
     features: DataFrame, model: PipelineModel | None, version: str, state_dir: str
 ) -> DataFrame:
-    """Append the scores of a stream of feature rows to a stored table; return all scores so far."""
-    scores = predict(model, features).withColumn(VERSION, F.lit(version))
+    """Append the scores of a stream of feature rows to a stored table; return each key's newest."""
+    scores = predict(model, features, [*KEYS, REVISION]).withColumn(VERSION, F.lit(version))
     table = StoredTable(features.sparkSession, f"{state_dir}/predictions", schema=scores.schema)
     process_available(scores, state_dir, table.append)
-    return table.read()
+    newest = F.max_by(F.struct(VERSION, *SCORE_TYPES), REVISION).alias("newest")
+    return table.read().groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
