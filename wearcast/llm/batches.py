@@ -2,33 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.session import scratch_path
-from wearcast.sources import files
+from wearcast.functions.values import column
+from wearcast.session import ship_package
 
 SLICE_BYTES = 2**20
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
 
 def unused_name(taken: Sequence[str], stem: str) -> str:
     """A name for a working column that differs from all ``taken`` names in any letter case."""
@@ -43,21 +30,6 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name)), F.lit(""))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package even if it is installed only where the job starts."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            zipped.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = scratch_path(spark, "wearcast-sources.zip")
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
-
-
 def batch_function(
     spark: SparkSession,
     compute: Callable[..., pa.Array],

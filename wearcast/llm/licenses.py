@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import batch_function, column, offsets_of, owners_of, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, offsets_of, owners_of, whole_text
 from wearcast.llm.license_model import CLASSES, UNKNOWN, LicenseModel
 
 _PARAGRAPHS_AT_ONCE = 8192

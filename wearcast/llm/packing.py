@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import batch_function, column, cut_at, offsets_of, owners_of, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, cut_at, offsets_of, owners_of, whole_text
 from wearcast.llm.byte_bpe import Vocabulary
 from wearcast.llm.fragments import TOKENIZER_SLICE_BYTES
 from wearcast.session import collect_bounded, materialize, shuffle_partitions

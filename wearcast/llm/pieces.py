@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wearcast.llm.batches import batch_function, column, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, whole_text
 from wearcast.llm.fragments import TOKEN_IDS, TOKENIZER_SLICE_BYTES, FragmentEncoder
 
 # How pieces spell a space.

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import batch_function, column, cut_at, utf8, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, cut_at, utf8, whole_text
 from wearcast.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
 
 ACCEPT_FROM = 0.7

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import column, ship_package
+from wearcast.functions.values import column
+from wearcast.session import ship_package
 
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))

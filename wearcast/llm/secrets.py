@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import batch_function, column, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, whole_text
 from wearcast.llm.trigrams import TrigramIndex, trigram_query, trigrams_of
 
 REDACTED = "[REDACTED]"

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wearcast.llm.batches import batch_function, column, unused_name, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, unused_name, whole_text
 from wearcast.llm.components import connected_components
 from wearcast.operators.joins import join_with_hot_keys
 from wearcast.session import materialize

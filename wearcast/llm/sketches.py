@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wearcast.llm.batches import batch_function, column, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import batch_function, whole_text
 
 # Enough for about a dozen differing paragraphs, in a fingerprint of 512 characters.
 CELLS = 24

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm.batches import column, offsets_of, ship_package, slices, whole_text
+from wearcast.functions.values import column
+from wearcast.llm.batches import offsets_of, slices, whole_text
 from wearcast.llm.byte_bpe import Vocabulary
 from wearcast.llm.fragments import TOKENIZER_SLICE_BYTES
-from wearcast.session import broadcast_if_small, collect_bounded, small_table
+from wearcast.session import broadcast_if_small, collect_bounded, ship_package, small_table
 
 MAX_SHARDS = 1_000_000
 
