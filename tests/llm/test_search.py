@@ -30,7 +30,7 @@ def brute_force(rows, asked, k):
 def test_matches_brute_force_across_segments_and_packs(spark, largest):
     chance = random.Random(largest)
     rows = [(i, [chance.randint(-largest, largest) for _ in range(5)]) for i in range(-50, 250)]
-    layout = {"block_rows": 4, "segment_rows": 25, "pack_rows": 7}
+    layout = {"block_rows": 4, "segment_rows": 10, "range_rows": 25, "pack_rows": 7}
     found = top_k(vectors(spark, rows), vectors(spark, rows[::15]), 6, **layout)
     assert in_order(found.collect()) == brute_force(rows, rows[::15], 6)
 
@@ -51,9 +51,13 @@ def test_most_blocks_of_a_topical_index_are_never_scored():
     chance = np.random.default_rng(1)
     weights = np.zeros((4096, 64), np.float32)
     weights[np.arange(4096), np.arange(4096) // 64] = chance.integers(1, 100, 4096)
-    best, scored = Segment.build(np.arange(4096), weights, 16).search(weights[700], 700, 5)
+    best = []
+    scored = sum(
+        Segment.build(ids, weights[ids], 16).search(weights[700], 700, 5, best)
+        for ids in np.split(np.arange(4096), 4)
+    )
     rows = list(enumerate(weights.astype(int).tolist()))
-    assert best == [row[2:] for row in brute_force(rows, [rows[700]], 5)]
+    assert best == [(score, i) for *_, i, score in brute_force(rows, [rows[700]], 5)]
     assert scored <= 4
 
 

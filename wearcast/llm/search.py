@@ -6,9 +6,10 @@ index of its documents. A query sums those maxima to bound every block, scores t
 order of their bounds, and stops at the first bound below its k-th best score (Mallia, Suel and
 Tonellotto, "Faster learned sparse retrieval with block-max pruning", 2024).
 
-The index is cut into segments and the queries into packs, both of bounded size, and one task
-searches one segment with one pack. The bounds prune well when weights are sparse or neighbouring
-ids are alike. On dense vectors in random order they hardly prune, and the search scores all rows.
+The index is cut into ranges of ids and the queries into packs, both of bounded size. A task takes
+one pack through one range, a segment at a time, and each query's k-th score carries over from
+segment to segment. The bounds prune well when weights are sparse or neighbouring ids are alike.
+On dense vectors in random order they hardly prune, and the search scores nearly all rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import io
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,7 @@ def top_k(
     *,
     block_rows: int = 16,
     segment_rows: int = 65_536,
+    range_rows: int = 2**22,
     pack_rows: int = 8192,
     id_col: str = "vec_id",
     vector_col: str = "weights",
@@ -67,7 +70,7 @@ def top_k(
     ship_package(spark)
     documents = _usable(vectors, id_col, vector_col)
     asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    ranges = max(spark.sparkContext.defaultParallelism, -(-documents.count() // segment_rows))
+    ranges = max(spark.sparkContext.defaultParallelism, -(-documents.count() // range_rows))
     packs = asked.count() // pack_rows + 1
 
     segments = (
@@ -83,13 +86,20 @@ def top_k(
         .applyInArrow(_pack_queries, "pack int, queries binary")
         .withColumn("range", _each_below(ranges))
     )
-    tiles = segments.join(packed_queries.hint("merge"), ["range", "pack"])
+    tiles = segments.join(packed_queries.hint("merge"), ["pack", "range"])
     hits = tiles.mapInArrow(partial(_search_tiles, k), "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+class Hit(NamedTuple):
+    """A document that a query has found."""
+
+    score: int
+    vec_id: int
+
+
 class Segment(NamedTuple):
     """Part of the index. The first axis of every array counts blocks."""
 
@@ -107,15 +117,15 @@ class Segment(NamedTuple):
         forward = weights[rows]
         return cls(ids[rows], places == rows, forward, forward.max(axis=1), forward.min(axis=1))
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[list[tuple[int, int]], int]:
-        """The best ``(id, score)`` pairs in order, and how many blocks had to be scored.
+    def search(self, query: np.ndarray, own_id: int, k: int, best: list[Hit]) -> int:
+        """Improve the query's ``best`` hits in place, and return how many blocks were scored.
 
         Blocks are scored in runs that double in length, which spreads the cost of a NumPy call.
         """
         bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
         bounds = bounds.clip(_LONG.min, _LONG.max)
         waiting = np.argsort(-bounds, kind="stable")
-        best, kth_score, kth_id = [], -math.inf, 0
+        kth_score, kth_id = _to_beat(best, k)
         scored, run = 0, 1
         while len(waiting) and bounds[waiting[0]] >= kth_score:
             blocks, waiting, run = waiting[:run], waiting[run:], 2 * run
@@ -126,11 +136,14 @@ class Segment(NamedTuple):
             scores = scores.clip(_LONG.min, _LONG.max)
             better = (scores > kth_score) | (scores == kth_score) & (ids < kth_id)
             better &= self.filled[blocks].ravel() & (ids != own_id)
-            found = zip((-scores[better]).tolist(), ids[better].tolist())
-            best = heapq.nsmallest(k, [*best, *found])
-            if len(best) == k:
-                kth_score, kth_id = -best[-1][0], best[-1][1]
-        return [(vec_id, int(-negated)) for negated, vec_id in best], scored
+            found = map(Hit, map(int, scores[better]), ids[better].tolist())
+            best[:] = heapq.nlargest(k, [*best, *found], lambda hit: (hit.score, -hit.vec_id))
+            kth_score, kth_id = _to_beat(best, k)
+        return scored
+
+
+def _to_beat(best: list[Hit], k: int) -> tuple[float, int]:
+    return best[-1] if len(best) == k else (-math.inf, 0)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -172,26 +185,26 @@ def _pack_queries(rows: pa.Table) -> pa.Table:
 
 
 def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stored_segment, stored_queries in zip(batch["segment"], batch["queries"]):
-            ids, filled, *weights = _from_bytes(stored_segment.as_py())
-            query_ids, queries = _from_bytes(stored_queries.as_py())
+    tiles = (tile for batch in batches for tile in zip(batch["queries"], batch["segment"]))
+    for pack, same_pack in groupby(tiles, lambda tile: tile[0].as_py()):
+        query_ids, queries = _from_bytes(pack)
+        best = {query_id: [] for query_id in query_ids.tolist()}
+        for _, stored in same_pack:
+            ids, filled, *weights = _from_bytes(stored.as_py())
             terms = min(weights[0].shape[-1], queries.shape[-1])
             exact = _exact_type(terms * _magnitude(weights[0]) * _magnitude(queries))
             segment = Segment(ids, filled, *(each[..., :terms].astype(exact) for each in weights))
-            hits = [
-                {"query_id": query_id, "vec_id": vec_id, "score": score}
-                for query_id, query in zip(query_ids.tolist(), queries[:, :terms].astype(exact))
-                for vec_id, score in segment.search(query, query_id, k)[0]
-            ]
-            yield pa.RecordBatch.from_pylist(hits, _HITS)
+            for query_id, query in zip(best, queries[:, :terms].astype(exact)):
+                segment.search(query, query_id, k, best[query_id])
+        hits = [{"query_id": each, **hit._asdict()} for each in best for hit in best[each]]
+        yield pa.RecordBatch.from_pylist(hits, _HITS)
 
 
 def _exact_type(largest_sum: int) -> type:
     """The fastest type in which integers up to ``largest_sum`` are added without rounding."""
-    if largest_sum <= 2**24:
+    if largest_sum < 2**24:
         return np.float32
-    return np.float64 if largest_sum <= 2**53 else object
+    return np.float64 if largest_sum < 2**53 else object
 
 
 def _magnitude(weights: np.ndarray) -> int:
