@@ -75,6 +75,14 @@ def test_one_row_of_each_class_stays_with_its_columns(odd_docs):
     assert list(kept[0].asDict()) == odd_docs.columns and set(kept[0][2:]) == {"extra"}
 
 
+def test_dropping_shuffles_the_texts_once(odd_docs, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(odd_docs).explain()
+    exchanges = re.findall(r"Exchange hashpartitioning\(.*row_key", capsys.readouterr().out)
+    # One is for the texts and one for the keys of the rows that stay.
+    assert len(exchanges) == 2
+
+
 def test_a_large_group_of_copies_and_near_copies(spark):
     original = prose(9, words=2000)
     rows = [(i, "a very common text") for i in range(100, 900)]

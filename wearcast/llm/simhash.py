@@ -72,11 +72,13 @@ def drop_near_duplicates(
     classes = _classes(_fingerprints(docs, row_key, text_col, shingle_words), max_distance)
     key, copy = (unused_name(docs.columns, stem) for stem in ("row_key", "copy"))
     winners = classes.where(F.col("member") == F.col("first")).select(F.col("first").alias(key))
+    # Spark drops repeated rows within each task before the shuffle. The join shares that shuffle
+    # only if its two keys have exactly the same type.
     return (
-        docs.withColumn(key, row_key)
-        .join(winners, key, "left_semi")
+        docs.withColumn(key, row_key.cast(winners.schema[key].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
+        .join(winners, key, "left_semi")
         .drop(key, copy)
     )
 
