@@ -1,10 +1,21 @@
-"""Gradient descent for the small models that are fitted on bounded samples."""
+"""Bounded samples, and gradient descent for the small models that are fitted on them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def thin_out(rows: DataFrame, draw: Column, expected_rows: int) -> DataFrame:
+    """About ``expected_rows``, or all: those with the smallest values of the 64-bit hash ``draw``.
+
+    A plain sort and limit would gather that many rows from every partition in one place.
+    """
+    share = expected_rows / max(rows.count(), 1)
+    return rows.where(draw <= F.lit((2 * share - 1) * 2**63))
 
 
 def minimize(

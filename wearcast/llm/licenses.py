@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.values import column
 from wearcast.llm.batches import batch_function, offsets_of, owners_of, whole_text
+from wearcast.llm.fitting import thin_out
 from wearcast.llm.license_model import CLASSES, UNKNOWN, LicenseModel
 
 _PARAGRAPHS_AT_ONCE = 8192
@@ -45,17 +46,19 @@ def fit_license_model(
     """Train the classifier against the ordinary prose of ``docs``.
 
     That prose is a sample of at most ``max_paragraphs`` paragraphs of up to
-    ``max_paragraph_bytes``, chosen by a hash so that partitioning does not matter.
+    ``max_paragraph_bytes``, from about half as many documents, all chosen by hashes.
     ``notice_rate`` is the share of paragraphs with a notice that the probabilities assume. Null
     texts add nothing, and with an empty table the model learns from its templates alone.
     """
     texts = docs.select(whole_text(text_col).alias("text"))
-    paragraphs = texts.withColumn("source", F.xxhash64("text")).select(
+    texts = texts.withColumn("source", F.xxhash64(F.lit(seed), "text"))
+    paragraphs = thin_out(texts, F.col("source"), max_paragraphs // 2 + 1).select(
         "source", F.posexplode(F.split("text", "\n")).alias("line", "paragraph")
     )
     sample = (
         paragraphs.where(F.octet_length("paragraph").between(1, max_paragraph_bytes))
-        .select(F.xxhash64(F.lit(seed), "source", "line").alias("draw"), "paragraph")
+        .select(F.xxhash64("source", "line").alias("draw"), "paragraph")
+        .distinct()
         .orderBy("draw", "paragraph")
         .limit(max_paragraphs)
     )
