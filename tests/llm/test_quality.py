@@ -90,6 +90,15 @@ def test_the_fit_ignores_partitioning_and_odd_labels(spark, odd_docs):
     assert same_weights(one, other)
 
 
+def test_the_sample_keeps_its_bounds(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(ByteNetwork, "fit", lambda _, *sample: samples.append(sample))
+    examples = labelled(spark, map(example, range(300)))
+    fit_quality_model(examples, examples, max_documents=50, max_chunks_per_document=2)
+    [(chunks, _, labels, *_)] = samples
+    assert (len(labels), len(chunks)) == (50, 100)
+
+
 def test_without_labels_everything_is_accepted(spark, no_docs, odd_docs):
     model = fit_quality_model(no_docs, labelled(spark, []))
     assert keep_accepted(odd_docs, model).count() == len(ODD_ROWS)

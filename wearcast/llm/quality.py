@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.values import column
 from wearcast.llm.batches import batch_function, cut_at, utf8, whole_text
 from wearcast.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
+from wearcast.llm.fitting import thin_out
 
 ACCEPT_FROM = 0.7
 
@@ -40,15 +41,15 @@ def fit_quality_model(
     Without any labelled document the model gives 0.8 to every text, and so accepts them all.
     """
     doc_id = column(id_col).alias("id")
-    chosen = (
+    draw = F.xxhash64("id", F.lit(seed))
+    usable = (
         labels.select(doc_id, column(label_col).alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.min("label").alias("label"))
         .join(docs.select(doc_id).distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id", F.lit(seed)), "id")
-        .limit(max_documents)
     )
+    chosen = thin_out(usable, draw, 2 * max_documents).orderBy(draw, "id").limit(max_documents)
 
     def sample_chunks(texts: pa.Array) -> pa.Array:
         chunks, offsets = cut_chunks(texts, max_chunks_per_document)
