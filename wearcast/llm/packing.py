@@ -148,7 +148,7 @@ def _number_in_buckets(sequences: DataFrame, buckets: int, seed: int) -> DataFra
     earlier lanes. How many lanes there are changes no position.
     """
     partitions = shuffle_partitions(sequences.sparkSession)
-    lane_bits = max(1, min(64 * partitions, _MAX_LANES // buckets).bit_length() - 1)
+    lane_bits = max(1, (min(64 * partitions, _MAX_LANES) // buckets).bit_length() - 1)
     draw = F.xxhash64(F.lit(seed), "doc_id", "token_start", "tokens")
     in_lanes = sequences.withColumn("draw", draw)
     in_lanes = in_lanes.withColumn("lane", F.shiftright("draw", 64 - lane_bits))
