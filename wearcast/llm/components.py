@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while size := links.count():
         tasks = max(cores, size // _LINKS_PER_TASK)
         parents = materialize(_choose_parents(links, len(passes)).coalesce(tasks), "parents")
-        links = materialize(_contract(links, parents).coalesce(tasks), "links")
+        links = materialize(_links_between(links, parents).coalesce(tasks), "links")
         passes.append(parents)
 
     if not passes:
@@ -46,7 +46,7 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("root"))
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _links_between(links: DataFrame, parents: DataFrame) -> DataFrame:
     moved = _relabel(_relabel(links, "a", parents), "b", parents).where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
