@@ -7,12 +7,14 @@ empty, rows with null or repeated ids pass like any other, and an empty table st
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm import quality, queries, secrets, simhash
 from wearcast.llm.tables import read_corpus_table
-from wearcast.session import materialize
+from wearcast.session import materialize, session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +54,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the batches as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the packed sequences")
+    args = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
