@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,8 +13,10 @@ from wearcast.queries.definitions import defined_queries, sql_definition
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, awkward_dir, empty_dir):
-    return {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+def folders(awkward_dir, empty_dir):
+    built = {"awkward": awkward_dir, "empty": empty_dir}
+    root = os.environ.get("TEST_DATA_DIR")
+    return built | {"sample": f"{root}/sf0.001"} if root else built
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +29,13 @@ def results(request, spark, folders):
     items = [item for item in request.session.items if "results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", defined_queries())
 def test_query_matches_its_definition(name, data, results, folders):
+    if data not in folders:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     assert_same_rows(results[name, data].result(), run_sql(folders[data], sql_definition(name)))

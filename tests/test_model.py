@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, hour, rows_of
 from wearcast.ml import diagnostics
-from wearcast.ml.boosting import BoostedTrees, BoostedTreesModel, Chain
+from wearcast.ml.boosting import BoostedTrees, BoostedTreesModel
 from wearcast.ml.early_stopping import fit_with_early_stop, stopping_point
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner, outcomes, predict, score_log
-from wearcast.ml.trees import read_trees
+from wearcast.ml.trees import Chain, read_trees
 from wearcast.operators import metrics
 from wearcast.plans.features import labelled_table
 from wearcast.session import materialize, run_concurrently, small_table

@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import BoostedTreesModel, Chain
+from wearcast.ml.boosting import BoostedTreesModel
+from wearcast.ml.trees import Chain
 from wearcast.operators.metrics import MIN_PROBABILITY
 from wearcast.operators.reshape import stack
 from wearcast.session import ship_package, small_table

@@ -10,11 +10,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import BoostedTreesModel, Chain, arrange
+from wearcast.ml.boosting import BoostedTreesModel, arrange
 from wearcast.ml.diagnostics import measure_rounds
 from wearcast.ml.stages import ClassDecoder
 from wearcast.ml.training import fit_encoder
-from wearcast.ml.trees import read_trees
+from wearcast.ml.trees import Chain, read_trees
 from wearcast.schema import KEYS, LABEL, NO_FAILURE
 from wearcast.session import collect_bounded, small_table
 

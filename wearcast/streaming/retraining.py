@@ -16,7 +16,7 @@ from wearcast.plans.arrivals import latest_per_machine
 from wearcast.plans.refresh import LabelledStore, arrivals_of
 from wearcast.plans.trainer import fit_and_save
 from wearcast.schema import FEED_COLUMNS, VERSION, Fleet
-from wearcast.session import materialize, run_concurrently, spread_out
+from wearcast.session import run_concurrently, spread_out
 from wearcast.sources.landing import Staging
 from wearcast.sources.settings import Rule
 from wearcast.sources.stored_table import StoredTable
