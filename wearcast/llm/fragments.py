@@ -71,6 +71,8 @@ class FragmentEncoder:
             self._idle = np.concatenate([self._idle, np.zeros(len(new), np.int32)])
         ids = self._ids.take(places)
         self._forget()
+        # The arrays above grow with every slice, so the allocator cannot reuse their old buffers.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _forget(self) -> None:
