@@ -72,6 +72,19 @@ def test_one_bucket_of_copies_is_shared_among_tasks(spark, byte_bpe_path, many_p
     assert max(tasks.values()) < 1000
 
 
+def test_rows_that_repeat_id_and_text_are_shared_among_tasks(spark, byte_bpe_path, many_partitions):
+    repeated = [(None, "the same text")] * 2500 + [(7, "one other text")] * 1000
+    docs = documents(spark, repeated + [(i, "a third text") for i in range(500)])
+    packed = pack_documents(docs, byte_bpe_path, **SMALL)
+    rows = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+    draw = F.xxhash64(F.lit(42), "doc_id", "token_start", "tokens")
+    places = sorted(packed.select("batch_id", "slot", draw.alias("draw")).collect())
+    assert [place[:2] for place in places] == [divmod(n, 450 // 4) for n in range(4000)]
+    assert [place.draw for place in places] == sorted(place.draw for place in places)
+
+
 def test_large_ids_take_four_bytes(spark, byte_bpe_path):
     [row] = pack_documents(documents(spark, [(1, None)]), byte_bpe_path, end_id=70_000).collect()
     assert np.frombuffer(row.tokens, "<u4").tolist() == [70_000]

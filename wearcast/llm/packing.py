@@ -25,8 +25,10 @@ MAX_LENGTH = 2048
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
-# A bucket is numbered in lanes, each a range of hashes; there are at most this many in all.
+# A bucket is numbered in lanes, each a range of hashes; there are at most this many ranges.
 _MAX_LANES = 2**20
+_SALTS_PER_SHARE = 16
+_SEQUENCE = ["doc_id", "token_start", "n_tokens", "tokens"]
 
 
 def pack_documents(
@@ -68,10 +70,13 @@ def pack_documents(
         (F.length("tokens") / id_type.itemsize).cast("int").alias("n_tokens"),
         "tokens",
     )
+    # With the hash stored, all counting reads narrow columns and only the last pass reads tokens.
+    draw = F.xxhash64(F.lit(seed), "doc_id", "token_start", "tokens")
+    sequences = sequences.withColumns({"draw": draw, "serial": F.monotonically_increasing_id()})
     sequences = materialize(sequences, "sequences")
     histogram = dict(collect_bounded(sequences.groupBy("n_tokens").count(), max_length, "lengths"))
     boundaries = optimal_boundaries(histogram, buckets) or [max_length]
-    return _form_batches(sequences, histogram, boundaries, token_budget, seed)
+    return _form_batches(sequences, histogram, boundaries, token_budget)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -113,11 +118,7 @@ def _cut_sequences(
 
 
 def _form_batches(
-    sequences: DataFrame,
-    histogram: Mapping[int, int],
-    boundaries: list[int],
-    token_budget: int,
-    seed: int,
+    sequences: DataFrame, histogram: Mapping[int, int], boundaries: list[int], token_budget: int
 ) -> DataFrame:
     padded_lengths = np.array(boundaries, np.int32)
     capacities = token_budget // padded_lengths.astype(np.int64)
@@ -130,35 +131,56 @@ def _form_batches(
         return F.lit(values)[F.col("bucket")]
 
     bucket = F.size(F.filter(F.lit(padded_lengths), lambda length: length < F.col("n_tokens")))
-    placed = _number_in_buckets(sequences.withColumn("bucket", bucket), len(boundaries), seed)
+    in_buckets = sequences.withColumn("bucket", bucket)
+    placed = _number_in_buckets(_with_lanes(in_buckets, len(boundaries), int(sizes.sum())))
     batch_in_bucket = F.call_function("div", F.col("position"), of_bucket(capacities))
     return placed.select(
         (of_bucket(first_batches) + batch_in_bucket).alias("batch_id"),
         (F.col("position") % of_bucket(capacities)).cast("int").alias("slot"),
         "bucket",
         of_bucket(padded_lengths).alias("padded_length"),
-        *sequences.columns,
+        *_SEQUENCE,
     )
 
 
-def _number_in_buckets(sequences: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """Add each sequence's ``position`` in its bucket, in the order of a seeded hash.
+def _with_lanes(sequences: DataFrame, buckets: int, total: int) -> DataFrame:
+    """Add a ``lane`` that never falls along ``draw`` and that one task can hold.
+
+    A lane is a range of draws. Repeated rows share one draw, so a draw with more rows than a
+    task's even share ends its range and is salted into lanes of its own. There are fewer such
+    draws than tasks, and as their rows are equal, it does not matter which of them comes first.
+    """
+    tasks = shuffle_partitions(sequences.sparkSession)
+    range_bits = max(1, (min(64 * tasks, _MAX_LANES) // buckets).bit_length() - 1)
+    even_share = total // tasks + 1
+    crowded = sequences.groupBy("draw").count().where(F.col("count") > even_share)
+    hot = sorted(collect_bounded(crowded, tasks, "hot draws"))
+    hot_draws, copies = np.array(hot, np.int64).reshape(-1, 2).T
+
+    passed = F.size(F.filter(F.lit(hot_draws), lambda each: each < F.col("draw")))
+    is_hot = F.get(F.lit(hot_draws), passed) == F.col("draw")
+    salts = F.get(F.lit(_SALTS_PER_SHARE * copies // even_share), passed)
+    lane = F.struct(
+        F.shiftright("draw", 64 - range_bits).alias("range"),
+        passed.alias("hot_draws_passed"),
+        F.when(is_hot, 1 + F.pmod(F.xxhash64("serial"), salts)).otherwise(0).alias("salt"),
+    )
+    return sequences.withColumn("lane", lane)
+
+
+def _number_in_buckets(in_lanes: DataFrame) -> DataFrame:
+    """Add each sequence's ``position`` in its bucket, in the order of ``draw``.
 
     No task sees a whole bucket: a position is the rank within a lane plus the sizes of the
     earlier lanes. How many lanes there are changes no position.
     """
-    partitions = shuffle_partitions(sequences.sparkSession)
-    lane_bits = max(1, (min(64 * partitions, _MAX_LANES) // buckets).bit_length() - 1)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "token_start", "tokens")
-    in_lanes = sequences.withColumn("draw", draw)
-    in_lanes = in_lanes.withColumn("lane", F.shiftright("draw", 64 - lane_bits))
     up_to_lane = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane"))
     lane_starts = (
         in_lanes.groupBy("bucket", "lane")
         .count()
         .select("bucket", "lane", (up_to_lane - F.col("count")).alias("lane_start"))
     )
-    in_lane = Window.partitionBy("bucket", "lane").orderBy("draw", "doc_id", "token_start")
+    in_lane = Window.partitionBy("lane_start", "bucket").orderBy("draw", "doc_id", "token_start")
     position = F.col("lane_start") + F.row_number().over(in_lane) - 1
     located = in_lanes.join(F.broadcast(lane_starts), ["bucket", "lane"])
     return located.withColumn("position", position)
