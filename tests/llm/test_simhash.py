@@ -63,6 +63,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {roots[i] for i in range(1000, 1300)} == {roots[1000]}
 
 
+def test_salting_the_hubs_changes_no_component(spark, many_partitions):
+    stars = [(0, leaf) for leaf in range(1, 900)] + [(leaf, 5000) for leaf in range(1000, 1600)]
+    links = small_table(spark, [*stars, (7000, 7001)], "a long, b long")
+    roots = dict(connected_components(links, links_per_task=500).collect())
+    expected = [set(range(900)), {*range(1000, 1600), 5000}, {7000, 7001}]
+    found = [{node for node in roots if roots[node] == root} for root in set(roots.values())]
+    assert sorted(found, key=min) == expected
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     expected = [(i, signed(bits), first) for i, bits, first in brute_force(ODD_ROWS)]
     assert in_order(near_duplicate_classes(odd_docs).collect()) == in_order(expected)

@@ -5,33 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.operators.joins import join_with_hot_keys
 from wearcast.session import materialize
 
-_LINKS_PER_TASK = 2_000_000
+LINKS_PER_TASK = 2_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root`` for both ends of all links ``(a, b)``; connected nodes share a root.
 
     In each pass every node merges into the first of its neighbours and itself in a random order
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). A constant
     share of the nodes disappears, so the passes are logarithmic in number even for a long chain.
     No task gathers a neighbourhood or a component, and each pass is stored in the shared folder.
+    While there are more links than one task takes, hubs are measured and salted in every join.
     """
     links = materialize(links.select("a", "b"), "links")
     cores = links.sparkSession.sparkContext.defaultParallelism
     passes = []
     while size := links.count():
-        tasks = max(cores, size // _LINKS_PER_TASK)
+        tasks, salted = max(cores, size // links_per_task), size > links_per_task
         parents = materialize(_choose_parents(links, len(passes)).coalesce(tasks), "parents")
-        links = materialize(_links_between(links, parents).coalesce(tasks), "links")
-        passes.append(parents)
+        links = materialize(_links_between(links, parents, salted).coalesce(tasks), "links")
+        passes.append((parents, salted))
 
     if not passes:
         return links.toDF("node", "root")
-    roots = passes.pop()
-    for parents in reversed(passes):
-        roots = materialize(_relabel(parents, "root", roots), "roots")
+    roots, _ = passes.pop()
+    for parents, salted in reversed(passes):
+        roots = materialize(_relabel(parents, "root", roots, salted), "roots")
     return roots
 
 
@@ -46,12 +48,17 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("root"))
 
 
-def _links_between(links: DataFrame, parents: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(links, "a", parents), "b", parents).where(F.col("a") != F.col("b"))
+def _links_between(links: DataFrame, parents: DataFrame, salted: bool) -> DataFrame:
+    half_moved = _relabel(links, "a", parents, salted)
+    if salted:
+        # Measuring the hubs of the other end would repeat this join.
+        half_moved = materialize(half_moved, "half-moved-links")
+    moved = _relabel(half_moved, "b", parents, salted).where(F.col("a") != F.col("b"))
     return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _relabel(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, name: str, parents: DataFrame, salted: bool) -> DataFrame:
     """Replace the nodes in column ``name`` by their roots, where they have one."""
-    joined = rows.join(parents.toDF(name, "replacement"), name, "left")
+    roots = parents.toDF(name, "replacement")
+    joined = join_with_hot_keys(rows, roots, name) if salted else rows.join(roots, name, "left")
     return joined.withColumn(name, F.coalesce("replacement", name)).select(*rows.columns)
