@@ -1,15 +1,18 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order, with_clashing_columns
-from wearcast.llm import queries
-from wearcast.llm.search import Segment, quantize, top_k
+from wearcast.llm import queries, search
+from wearcast.llm.search import Leaders, Segment, quantize, top_k
 from wearcast.session import small_table
 
 
@@ -26,6 +29,15 @@ def brute_force(rows, asked, k):
     return in_order(found)
 
 
+def ranked(leaders):
+    hits = leaders.to_arrow().to_pylist()
+    return in_order(
+        (query_id, rank, hit["vec_id"], hit["score"])
+        for query_id, own in groupby(hits, lambda hit: hit["query_id"])
+        for rank, hit in enumerate(own, 1)
+    )
+
+
 @pytest.mark.parametrize("largest", [1, 30_000, 2**40])
 def test_matches_brute_force_across_segments_and_packs(spark, largest):
     chance = random.Random(largest)
@@ -51,16 +63,32 @@ def test_most_blocks_of_a_topical_index_are_never_scored():
     chance = np.random.default_rng(1)
     weights = np.zeros((4096, 64), np.float32)
     weights[np.arange(4096), np.arange(4096) // 64] = chance.integers(1, 100, 4096)
-    best = []
+    leaders = Leaders.none_yet(np.array([700]), 5)
     scored = sum(
-        Segment.build(ids, weights[ids], 16).search(weights[700], 700, 5, best)
+        Segment.build(ids, weights[ids], 16).search(weights[[700]], leaders)
         for ids in np.split(np.arange(4096), 4)
     )
     rows = list(enumerate(weights.astype(int).tolist()))
-    assert best == [(score, i) for *_, i, score in brute_force(rows, [rows[700]], 5)]
+    assert ranked(leaders) == brute_force(rows, [rows[700]], 5)
     assert scored <= 4
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.integers(-2, 2), min_size=2, max_size=2), min_size=1, max_size=90),
+    st.integers(1, 7),
+    st.sampled_from([1, 1000]),
+)
+def test_ties_go_to_the_smaller_id_however_often_hits_are_merged(weights, k, hits_at_once):
+    ids, matrix = np.arange(len(weights)), np.array(weights, np.float32)
+    leaders = Leaders.none_yet(ids, k)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(search, "_HITS_AT_ONCE", hits_at_once)
+        Segment.build(ids, matrix, 3).search(matrix, leaders)
+    rows = list(enumerate(weights))
+    assert ranked(leaders) == brute_force(rows, rows, k)
+
+
 def test_quantize_rounds_down_and_marks_what_is_not_finite(spark):
     values = [0.5, -0.001, float("nan"), float("-inf"), None]
     table = small_table(spark, [(values,)], "vector array<float>")

@@ -14,7 +14,6 @@ On dense vectors in random order they hardly prune, and the search scores nearly
 
 from __future__ import annotations
 
-import heapq
 import io
 import math
 from collections.abc import Iterator
@@ -28,10 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.values import column
+from wearcast.llm.batches import offsets_of
 from wearcast.session import ship_package
 
 _LONG = np.iinfo(np.int64)
-_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
+_WAVE_GROWTH = 8
+# These two bound a task's working memory and change no result.
+_BOUNDS_AT_ONCE = 2**22
+_HITS_AT_ONCE = 2**18
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -93,11 +96,48 @@ def top_k(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-class Hit(NamedTuple):
-    """A document that a query has found."""
+class Leaders(NamedTuple):
+    """The best hits so far, best first. The first axis of every array counts queries."""
 
-    score: int
-    vec_id: int
+    query_ids: np.ndarray
+    found: np.ndarray
+    scores: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def none_yet(cls, query_ids: np.ndarray, k: int) -> Leaders:
+        """Free places hold the worst possible hit, so any document can take them."""
+        places = len(query_ids), k
+        found = np.zeros(len(query_ids), np.int64)
+        return cls(query_ids, found, np.full(places, _LONG.min), np.full(places, _LONG.max))
+
+    def floors(self, dtype: np.dtype) -> np.ndarray:
+        """Each query's k-th score, below which nothing can enter."""
+        kth = self.scores[:, -1]
+        return np.where(kth == _LONG.min, -math.inf, kth.astype(dtype))
+
+    def contenders(self, hits: np.ndarray) -> np.ndarray:
+        """Those columns of ``hits`` (query number, score, id) that can take a place."""
+        askers, scores, ids = hits
+        ahead = (scores > self.scores[askers, -1]) | (ids <= self.ids[askers, -1])
+        return hits[:, ahead & (ids != self.query_ids[askers])]
+
+    def admit(self, hits: np.ndarray) -> None:
+        """Merge contenders into the places."""
+        k = self.scores.shape[1]
+        changed, offered = np.unique(hits[0], return_counts=True)
+        held = [changed.repeat(k), self.scores[changed].ravel(), self.ids[changed].ravel()]
+        askers, scores, ids = np.hstack([held, hits])
+        order = np.lexsort((ids, ~scores, askers))
+        kept = order[offsets_of(offered + k)[:-1, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[kept], ids[kept]
+        self.found[changed] = np.minimum(self.found[changed] + offered, k)
+
+    def to_arrow(self) -> pa.RecordBatch:
+        """``query_id``, ``vec_id`` and ``score`` of every place that is taken."""
+        taken = np.arange(self.scores.shape[1]) < self.found[:, None]
+        columns = [self.query_ids.repeat(self.found), self.ids[taken], self.scores[taken]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 class Segment(NamedTuple):
@@ -117,33 +157,45 @@ class Segment(NamedTuple):
         forward = weights[rows]
         return cls(ids[rows], places == rows, forward, forward.max(axis=1), forward.min(axis=1))
 
-    def search(self, query: np.ndarray, own_id: int, k: int, best: list[Hit]) -> int:
-        """Improve the query's ``best`` hits in place, and return how many blocks were scored.
+    def search(self, queries: np.ndarray, leaders: Leaders) -> int:
+        """Improve ``leaders`` in place, and return how often a query had to score a block.
 
-        Blocks are scored in runs that double in length, which spreads the cost of a NumPy call.
+        Every query walks its own order of blocks, in waves that grow in length. Within a wave,
+        all queries that want the same block share one product with its forward index.
         """
-        bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
-        bounds = bounds.clip(_LONG.min, _LONG.max)
-        waiting = np.argsort(-bounds, kind="stable")
-        kth_score, kth_id = _to_beat(best, k)
-        scored, run = 0, 1
-        while len(waiting) and bounds[waiting[0]] >= kth_score:
-            blocks, waiting, run = waiting[:run], waiting[run:], 2 * run
-            blocks = blocks[bounds[blocks] >= kth_score]
-            scored += len(blocks)
-            ids = self.ids[blocks].ravel()
-            scores = self.forward[blocks].reshape(len(ids), len(query)) @ query
-            scores = scores.clip(_LONG.min, _LONG.max)
-            better = (scores > kth_score) | (scores == kth_score) & (ids < kth_id)
-            better &= self.filled[blocks].ravel() & (ids != own_id)
-            found = map(Hit, map(int, scores[better]), ids[better].tolist())
-            best[:] = heapq.nlargest(k, [*best, *found], lambda hit: (hit.score, -hit.vec_id))
-            kth_score, kth_id = _to_beat(best, k)
-        return scored
-
-
-def _to_beat(best: list[Hit], k: int) -> tuple[float, int]:
-    return best[-1] if len(best) == k else (-math.inf, 0)
+        bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
+        order = np.argsort(-bounds)
+        scored, start, end = 0, 0, 1
+        while True:
+            wave, floors = order[:, start:end], leaders.floors(queries.dtype)
+            promising = np.take_along_axis(bounds, wave, axis=1) >= floors[:, None]
+            if not promising.any():
+                return scored
+            wanted = np.zeros(bounds.shape, bool)
+            np.put_along_axis(wanted, wave, promising, axis=1)
+            self._score_blocks(np.ascontiguousarray(wanted.T), queries, floors, leaders)
+            scored += int(promising.sum())
+            start, end = end, _WAVE_GROWTH * end
+
+    def _score_blocks(
+        self, wanted_by: np.ndarray, queries: np.ndarray, floors: np.ndarray, leaders: Leaders
+    ) -> None:
+        waiting, size = [], 0
+        for block in np.flatnonzero(wanted_by.any(axis=1)).tolist():
+            askers = np.flatnonzero(wanted_by[block])
+            scores = self.forward[block, self.filled[block]] @ queries[askers].T
+            rows, places = np.divmod(np.flatnonzero(scores >= floors[askers]), len(askers))
+            if not len(rows):
+                continue
+            reached = scores[rows, places].clip(_LONG.min, _LONG.max).astype(np.int64)
+            hits = leaders.contenders(np.array([askers[places], reached, self.ids[block, rows]]))
+            waiting.append(hits)
+            size += hits.shape[1]
+            if size >= _HITS_AT_ONCE:
+                leaders.admit(np.hstack(waiting))
+                waiting, size = [], 0
+        if size:
+            leaders.admit(np.hstack(waiting))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -188,16 +240,18 @@ def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     tiles = (tile for batch in batches for tile in zip(batch["queries"], batch["segment"]))
     for pack, same_pack in groupby(tiles, lambda tile: tile[0].as_py()):
         query_ids, queries = _from_bytes(pack)
-        best = {query_id: [] for query_id in query_ids.tolist()}
+        leaders = Leaders.none_yet(query_ids, k)
         for _, stored in same_pack:
             ids, filled, *weights = _from_bytes(stored.as_py())
             terms = min(weights[0].shape[-1], queries.shape[-1])
             exact = _exact_type(terms * _magnitude(weights[0]) * _magnitude(queries))
             segment = Segment(ids, filled, *(each[..., :terms].astype(exact) for each in weights))
-            for query_id, query in zip(best, queries[:, :terms].astype(exact)):
-                segment.search(query, query_id, k, best[query_id])
-        hits = [{"query_id": each, **hit._asdict()} for each in best for hit in best[each]]
-        yield pa.RecordBatch.from_pylist(hits, _HITS)
+            step = max(1, _BOUNDS_AT_ONCE // len(ids))
+            for first in range(0, len(queries), step):
+                part = slice(first, first + step)
+                own_leaders = Leaders(*(array[part] for array in leaders))
+                segment.search(queries[part, :terms].astype(exact), own_leaders)
+        yield leaders.to_arrow()
 
 
 def _exact_type(largest_sum: int) -> type:
