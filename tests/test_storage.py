@@ -47,6 +47,7 @@ def test_the_writes_that_a_read_merges_stay_few(spark, tmp_path):
         assert rows_of(table.read(before="batch7"), "volt") == [(-1,), (-1,), (6,)]
     [untouched] = daily.read(days=[hour(48).date()]).inputFiles()
     assert "-first-" in untouched
+    assert daily.read(days=[]).isEmpty() and daily.read(days=[hour(24).date()]).isEmpty()
 
 
 def test_a_tag_is_written_once(spark, tmp_path):

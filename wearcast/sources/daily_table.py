@@ -83,11 +83,12 @@ class DailyTable(StoredTable):
         """Per day, the folders that make up its rows, oldest first."""
         kinds = {commit.folder: commit.kind for commit in self._current(before)}
         layers = defaultdict(list)
-        for path in files.glob(self.spark, self.path, f"commit=*/{DAY}=*"):
+        wanted = "*" if days is None else "{" + ",".join(map(date.isoformat, days)) + "}"
+        for path in files.glob(self.spark, self.path, f"commit=*/{DAY}={wanted}"):
             commit, folder = path.split("/")[-2:]
             day = date.fromisoformat(folder.removeprefix(f"{DAY}="))
             if kinds.get(commit) == "fold":
                 layers[day].clear()
             if commit in kinds:
                 layers[day].append(f"{commit}/{folder}")
-        return layers if days is None else {day: layers[day] for day in days if day in layers}
+        return layers

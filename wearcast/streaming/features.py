@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from wearcast.operators import running_totals
 from wearcast.operators.resample import READINGS
 from wearcast.operators.rolling import Lookback, roll_sensors
 from wearcast.schema import COMPONENTS, KEYS, MACHINE, SENSORS, TIME
-from wearcast.session import materialize
+from wearcast.session import materialize, run_concurrently
 from wearcast.sources.daily_table import DAY, MACHINE_DAY, DailyTable, days_of, widen, with_day
 from wearcast.sources.stored_table import StoredTable
 from wearcast.streaming.batches import process_available
@@ -110,15 +111,25 @@ def update_sensor_features(
         current = changed.unionByName(stored(buckets).join(changed, KEYS, "left_anti"))
         return _features(current, fields, lookback).subtract(stored(features))
 
+    def changed_buckets(rows: DataFrame, tag: str) -> DataFrame:
+        """The batch's buckets merged with the stored ones, but only once if it is repeated."""
+        applied = buckets.tags()
+        if tag in applied:
+            return buckets.read_tag(tag)
+        arrived = _earliest_totals(rows, fields, lookback.width)
+        if applied:
+            arrived = _merge_earliest(running_totals.with_stored_rows(buckets, arrived), fields)
+        return materialize(arrived, "buckets")
+
     def handle(rows: DataFrame, tag: str) -> None:
-        changed = _earliest_totals(rows, fields, lookback.width)
-        if resumed := buckets.exists():
-            changed = _merge_earliest(running_totals.with_stored_rows(buckets, changed), fields)
-        changed = materialize(changed, "buckets")
-        rolled = corrections(changed) if resumed else _features(changed, fields, lookback)
-        # The buckets come last, so that a repeated batch starts from the same state.
-        features.upsert(rolled, tag)
-        buckets.upsert(changed, tag)
+        resumed, changed = buckets.exists(), changed_buckets(rows, tag)
+
+        def write_features() -> None:
+            rolled = corrections(changed) if resumed else _features(changed, fields, lookback)
+            features.upsert(rolled, tag)
+
+        # The changed buckets overrule the stored ones, so either write may finish first.
+        run_concurrently(rows.sparkSession, [write_features, partial(buckets.upsert, changed, tag)])
 
     process_available(readings, state_dir, handle)
     return features.read()
