@@ -6,7 +6,12 @@ import pytest
 
 from tests.support import assert_same_rows, events, hour, readings, rows_of
 from wearcast.operators import errors, labels, replacements
-from wearcast.operators.events import errors_before, flags_on_timeline, one_hot_events
+from wearcast.operators.events import (
+    errors_before,
+    flags_on_timeline,
+    one_hot_events,
+    unsampled_errors,
+)
 from wearcast.operators.rolling import Lookback
 from wearcast.schema import COMPONENTS, ERROR_CODES, KEYS
 
@@ -35,6 +40,16 @@ def test_errors_are_sampled_at_the_first_reading_but_totalled_everywhere(
     assert rows_of(errors.error_totals(morning, log, codes, ONE_BUCKET)) == [(1, hour(9), *total)]
 
 
+def test_only_errors_at_the_first_reading_of_a_bucket_are_not_lost(spark, morning):
+    timeline = morning.union(morning).union(readings(spark, [(6.5, 1.0)], machine=2))
+    log = events(spark, "machine_errors", [(h, None) for h in (6, 6.5, 7, 7, 9)])
+    assert rows_of(unsampled_errors(timeline, log)) == [
+        (1, hour(6.5), "no_reading", 1),
+        (1, hour(7), "not_sampled", 2),
+        (1, hour(9), "no_reading", 1),
+    ]
+
+
 def test_a_name_that_never_occurs_still_gets_its_column(spark):
     flags = one_hot_events(events(spark, "maint", [(0, "comp2"), (1, None)]), "comp", COMPONENTS)
     assert rows_of(flags) == [(1, hour(0), 0, 1, 0, 0), (1, hour(1), 0, 0, 0, 0)]

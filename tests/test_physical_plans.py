@@ -74,6 +74,11 @@ def test_the_labelled_table_scans_each_input_once(plan_of):
     assert plan.count("Exchange") == 8
 
 
+def test_lost_errors_and_lost_failures_scan_the_readings_once_each(plan_of):
+    found = scans(plan_of("unmatched_events"), "telemetry")
+    assert sorted("volt" in scan for scan in found) == [False, True]
+
+
 def test_raw_instants_are_windowed_per_time_slice(plan_of):
     assert window_keys(plan_of("forward_fill"))[0] == ["machineid", "_slice"]
 
