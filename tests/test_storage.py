@@ -11,6 +11,7 @@ from tests.support import crash_before_writing, csv_files, feed, hour, readings,
 from wearcast import session
 from wearcast.plans.arrivals import ReadingStore, Register
 from wearcast.schema import KEYS, feed_schema
+from wearcast.sources import files
 from wearcast.sources.daily_table import DailyTable
 from wearcast.sources.stored_table import StoredTable
 
@@ -50,6 +51,19 @@ def test_the_writes_that_a_read_merges_stay_few(spark, tmp_path):
     assert daily.read(days=[]).isEmpty() and daily.read(days=[hour(24).date()]).isEmpty()
 
 
+def test_the_days_of_a_current_write_are_listed_once(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "odd [name]")
+    writer, reader = (DailyTable(spark, path, KEYS, feed_schema("telemetry")) for _ in range(2))
+    writer.replace(readings(spark, [(96, 0.0)])).replace(readings(spark, [(0, 1.0), (48, 1.0)]))
+    monkeypatch.setattr(files, "glob", Mock(wraps=files.glob))
+
+    assert rows_of(reader.read(), "volt") == [(1,), (1,)]
+    writer.upsert(readings(spark, [(48, 2.0)]))
+    assert rows_of(reader.read(), "volt") == [(1,), (2,)]
+    assert rows_of(reader.read(days=[hour(0).date()]), "volt") == [(1,)]
+    assert sum("day=" in call.args[2] for call in files.glob.call_args_list) == 2
+
+
 def test_a_tag_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(pairs(spark, a=1), "first").append(pairs(spark, a=2), "first")

@@ -52,6 +52,7 @@ class DailyTable(StoredTable):
         max_commits: int = MAX_COMMITS,
     ) -> None:
         super().__init__(spark, path, keys, [DAY], schema, max_commits)
+        self._listed: dict[str, list[date]] = {}
 
     def read(self, before: str | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all, as they are now or were ``before`` a tagged write."""
@@ -81,13 +82,17 @@ class DailyTable(StoredTable):
 
     def _layers(self, before: str | None, days: Collection[date] | None) -> dict[date, list[str]]:
         """Per day, the folders that make up its rows, oldest first."""
-        kinds = {commit.folder: commit.kind for commit in self._current(before)}
         layers = defaultdict(list)
-        for path in files.glob(self.spark, self.path, f"commit=*/{DAY}=*"):
-            commit, folder = path.split("/")[-2:]
-            day = date.fromisoformat(folder.removeprefix(f"{DAY}="))
-            if kinds.get(commit) == "fold":
-                layers[day].clear()
-            if commit in kinds:
-                layers[day].append(f"{commit}/{folder}")
+        for commit in self._current(before):
+            for day in self._days_in(commit.folder):
+                if commit.kind == "fold":
+                    layers[day].clear()
+                layers[day].append(f"{commit.folder}/{DAY}={day}")
         return layers if days is None else {day: layers[day] for day in days if day in layers}
+
+    def _days_in(self, folder: str) -> list[date]:
+        """The days of a finished write, which never changes and so is listed only once."""
+        if folder not in self._listed:
+            paths = files.glob(self.spark, f"{self.path}/{folder}", f"{DAY}=*")
+            self._listed[folder] = [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
+        return self._listed[folder]
