@@ -43,6 +43,25 @@ def test_rules_come_before_the_list(spark):
     assert [tuple(row[1:5]) for row in judged.orderBy("page_id").collect()] == list(cases.values())
 
 
+def test_escapes_and_dot_segments_do_not_hide_a_listed_page(spark):
+    spellings = {
+        "/%62a%64": "/bad",
+        "//./bad/.": "/bad",
+        "/x/é/../../bad": "/bad",
+        "/../x/%2e%2E/bad/": "/bad",
+        "/bad?%75tm_source=feed": "/bad",
+        "/bad/..": "",
+        "/..bad/.../.x": "/..bad/.../.x",
+        "/x%2f..%2fbad": "/x%2F..%2Fbad",
+        "/%2562ad": "/%2562ad",
+        "/%c3%a9%zz%4%?%61=%26": "/%C3%A9%zz%4%?a=%26",
+    }
+    visited = pages(spark, [f"http://example.com{each}" for each in spellings])
+    judged = judge_urls(visited, pages(spark, ["http://example.com/b%61d"])).orderBy("page_id")
+    expected = [(f"example.com{each}", each == "/bad") for each in spellings.values()]
+    assert [(row.canonical_url, row.listed) for row in judged.collect()] == expected
+
+
 @pytest.mark.parametrize("max_filter_bytes", [64, 2**20])
 def test_verdicts_are_exact_however_full_the_filter(spark, max_filter_bytes):
     listed = numbered(spark, 6000, step=3)

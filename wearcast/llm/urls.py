@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions.values import column
+from wearcast.functions.values import column, computed_once
 from wearcast.operators.joins import join_with_hot_keys
 from wearcast.session import materialize
 
@@ -27,6 +27,9 @@ _BLOCK_BYTES = 8 * _BLOCK_WORDS
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that record where a visitor came from and do not change the page.
 _TRACKING = r"^(utm_[^=]*|gclid|fbclid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that mean the same whether they are escaped or not (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 class SiteRule(NamedTuple):
@@ -63,7 +66,7 @@ def judge_urls(
     Either table may be empty.
     """
     located = pages.select(column(id_col).alias("page_id"), *_url_parts(column(url_col)))
-    located = located.withColumn("canonical_url", _canonical_url()).drop("query")
+    located = located.withColumn("canonical_url", computed_once(_canonical_url())).drop("query")
     entries = blocklist.select(*_url_parts(column(url_col)))
     entries = entries.select(_canonical_url().alias("canonical_url")).distinct()
     entries = materialize(entries, "listed-urls").dropna()
@@ -121,16 +124,43 @@ def _url_parts(url: Column) -> list[Column]:
 def _canonical_url() -> Column:
     """One spelling for the URLs of a page, or null without a host.
 
-    Scheme, user, ``www.``, default port, closing dot and slashes, fragment and tracking
-    parameters are left out, and the other parameters are sorted.
+    Scheme, user, ``www.``, default port, closing dot, fragment and tracking parameters are left
+    out, and the other parameters are sorted. Escapes get one spelling, and the path is resolved.
     """
     host = F.regexp_replace("host", r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
-    path = F.rtrim(F.col("path"), F.lit("/"))
-    parameters = F.filter(F.split("query", "&"), lambda each: (each != "") & ~each.rlike(_TRACKING))
+    path = _resolved_path(_normal_escapes(F.col("path")))
+    parameters = F.split(_normal_escapes(F.col("query")), "&")
+    parameters = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(F.col("host") != "", F.concat_ws("?", F.concat(host, path), query))
 
 
+def _normal_escapes(text: Column) -> Column:
+    """Decode the escapes of unreserved characters, and put all others in upper case."""
+
+    def respell(part: Column) -> Column:
+        character = F.char(F.conv(part.substr(2, 2), 16, 10).cast("long"))
+        head = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(part.substr(1, 3)))
+        respelled = F.concat(head, F.substr(part, F.lit(4)))
+        return F.when(part.rlike(f"^{_ESCAPE}"), respelled).otherwise(part)
+
+    parts = F.transform(F.split(text, f"(?={_ESCAPE})"), respell)
+    return F.when(text.contains("%"), F.array_join(parts, "")).otherwise(text)
+
+
+def _resolved_path(path: Column) -> Column:
+    """Drop empty and ``.`` segments, and each ``..`` with the segment that it leaves."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        last = F.substring_index(so_far, "/", -1)
+        parent = F.left(so_far, F.length(so_far) - F.length(last) - 1)
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    plain = F.regexp_replace(path, r"/\.?(?=/|\z)", "")
+    segments = F.array_remove(F.split(plain, "/"), "")
+    return F.when(path.contains("/.."), F.aggregate(segments, F.lit(""), follow)).otherwise(plain)
+
+
 def _fitting_rule(rules: Sequence[SiteRule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     options = [
