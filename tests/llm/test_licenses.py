@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from wearcast.llm import queries
 from wearcast.llm.license_model import UNKNOWN, make_examples
+from wearcast.llm.license_templates import FAMILIES
 from wearcast.llm.licenses import fit_license_model, scan_licenses
 
 # Statements made up for the test, none of them word for word a template.
@@ -54,6 +56,25 @@ def test_a_prediction_needs_a_template_to_count(spark, model):
     assert [found.family for found in row.findings] == ["BSD"] and row.licenses == []
 
 
+def wrapped_notice(family):
+    notice = max(FAMILIES[family].notices, key=len)
+    return [f" * {line}" for line in textwrap.wrap(notice, 60)]
+
+
+def test_a_wrapped_notice_is_confirmed_with_its_neighbouring_lines(spark, model):
+    families = ["MIT", "BSD", "Apache"]
+    texts = ["\n".join([prose(1), *wrapped_notice(family), prose(2)]) for family in families]
+    docs = documents(spark, enumerate(texts))
+    assert [row.licenses for row in scan_licenses(docs, model).collect()] == [[f] for f in families]
+    assert scan_licenses(docs, model, wrapped_lines=0).first().licenses == []
+
+
+def test_lines_of_other_documents_confirm_nothing(spark, model):
+    docs = documents(spark, enumerate(wrapped_notice("MIT"))).coalesce(1)
+    scanned = scan_licenses(docs, model).collect()
+    assert any(row.findings for row in scanned) and not any(row.licenses for row in scanned)
+
+
 def test_held_out_accuracy_and_calibration(model):
     plain = prose(77, words=200_000).split("\n")
     texts, labels = make_examples(plain, 50, random.Random(7))

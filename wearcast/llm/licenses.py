@@ -1,14 +1,16 @@
 """Find the licences that documents declare.
 
 Every paragraph, which is a line, is classified by :mod:`wearcast.llm.license_model`. A predicted
-family counts once the paragraph also holds most of one of that family's templates. The scan
-needs no shuffle.
+family counts once the paragraph also holds most of one of that family's templates. A line that
+holds too little may be part of a wrapped notice, and is judged again together with its
+neighbours. The scan needs no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,12 @@ _FINDING_TYPE = pa.struct(
 )
 
 
+class _Verdict(NamedTuple):
+    family: str
+    probability: float
+    similarity: float
+
+
 def fit_license_model(
     docs: DataFrame,
     *,
@@ -73,6 +81,7 @@ def scan_licenses(
     *,
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
+    wrapped_lines: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -81,12 +90,13 @@ def scan_licenses(
     ``findings`` lists in order the paragraphs (code points, end exclusive) for which a family
     reaches ``min_probability``, with their ``similarity`` to its nearest template. Those with
     ``min_similarity`` are confirmed. ``licenses`` are their distinct families, sorted, and
-    ``license`` is the family of the first one, or ``unknown``.
+    ``license`` is the family of the first one, or ``unknown``. An unconfirmed line is joined with
+    ``wrapped_lines`` on either side; if that passage is confirmed, the line takes its verdict.
 
     A null or empty text has no findings. Rows with null or repeated ids are scanned like any
     other, and an empty table gives an empty result.
     """
-    find = partial(_findings, model, min_probability)
+    find = partial(_findings, model, min_probability, min_similarity, wrapped_lines)
     scan = batch_function(docs.sparkSession, find, f"array<struct<{_FINDING}>>")
     scanned = docs.select(
         column(id_col).alias("doc_id"), scan(whole_text(text_col)).alias("findings")
@@ -100,13 +110,32 @@ def scan_licenses(
     )
 
 
-def _findings(model: LicenseModel, min_probability: float, texts: pa.Array) -> pa.ListArray:
+def _findings(
+    model: LicenseModel,
+    min_probability: float,
+    min_similarity: float,
+    wrapped_lines: int,
+    texts: pa.Array,
+) -> pa.ListArray:
     lines = pc.split_pattern(texts, "\n")
     paragraphs, first_lines = lines.flatten(), lines.offsets.to_numpy()
     owners = owners_of(first_lines)
+
+    def passage_around(line: int) -> str:
+        own_text = first_lines[owners[line] : owners[line] + 2]
+        start, end = np.clip([line - wrapped_lines, line + wrapped_lines + 1], *own_text)
+        return " ".join(paragraphs[start:end].to_pylist())
+
+    verdicts = dict(_predictions(model, min_probability, paragraphs))
+    unconfirmed = [line for line in verdicts if verdicts[line].similarity < min_similarity]
+    passages = pa.array(map(passage_around, unconfirmed), pa.string())
+    for number, verdict in _predictions(model, min_probability, passages):
+        if verdict.similarity >= min_similarity:
+            verdicts[unconfirmed[number]] = verdict
+
     positions = offsets_of(pc.utf8_length(paragraphs).to_numpy() + 1)
     findings = [[] for _ in range(len(texts))]
-    for line, family, *evidence in sorted(_predictions(model, min_probability, paragraphs)):
+    for line, (family, *evidence) in sorted(verdicts.items()):
         start, following = positions[line : line + 2] - positions[first_lines[owners[line]]]
         findings[owners[line]].append((family, start, following - 1, *evidence))
     return pa.array(findings, pa.list_(_FINDING_TYPE))
@@ -114,7 +143,7 @@ def _findings(model: LicenseModel, min_probability: float, texts: pa.Array) -> p
 
 def _predictions(
     model: LicenseModel, min_probability: float, paragraphs: pa.Array
-) -> Iterator[tuple[int, str, float, float]]:
+) -> Iterator[tuple[int, _Verdict]]:
     for first in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
         part = paragraphs[first : first + _PARAGRAPHS_AT_ONCE]
         probabilities = model.probabilities(part)
@@ -123,4 +152,4 @@ def _predictions(
         for family in np.unique(families[families != UNKNOWN]):
             rows = np.flatnonzero(families == family)
             for row, similarity in zip(rows, model.template_similarity(part.take(rows), family)):
-                yield first + row, CLASSES[family], float(highest[row]), similarity
+                yield first + row, _Verdict(CLASSES[family], float(highest[row]), similarity)
