@@ -75,9 +75,9 @@ def test_query_on_spans_counted_by_hand(spark, tmp_path):
     texts = [f'🙂token="{HEX}"', "token:token: abcdefg", "to\N{KELVIN SIGN}en=abcdefg"]
     texts += [SAMPLES["slack"], None]
     folder = write_corpus(tmp_path, documents=enumerate(texts))
-    tied, nothing = "assign:8:40,hex:8:40", hashlib.sha256(b"").hexdigest()
+    both, nothing = "assign:1:40,hex:8:40", hashlib.sha256(b"").hexdigest()
     assert in_order(queries.secret_spans(spark, folder).collect()) == [
-        (0, 1, 0, 1, hashlib.sha256(tied.encode()).hexdigest(), tied),
+        (0, 1, 0, 1, hashlib.sha256(both.encode()).hexdigest(), both),
         (1, 0, 0, 0, nothing, ""),
         (2, 0, 0, 0, nothing, ""),
         (3, 0, 0, 0, nothing, "slack:0:17"),
@@ -85,6 +85,13 @@ def test_query_on_spans_counted_by_hand(spark, tmp_path):
     ]
 
 
+def test_a_whole_match_starts_at_the_name_but_only_the_value_must_be_long_enough(spark):
+    docs = documents(spark, [(1, "password=short token: 'abcdef'")])
+    assert list(map(tuple, find_secrets(docs).first().spans)) == [("assign", 23, 29)]
+    whole = find_secrets(docs, whole_match=True).first().spans
+    assert list(map(tuple, whole)) == [("assign", 15, 29)]
+
+
 def test_overlapping_secrets_are_redacted_once(spark):
     docs = documents(spark, [(1, f"é token={HEX}zz and {HEX}")])
     assert redact_secrets(docs).first().text == "é token=[REDACTED] and [REDACTED]"

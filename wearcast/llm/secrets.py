@@ -37,10 +37,12 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Start and end of each secret of this kind, in code points."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+    def spans(self, text: str, whole_match: bool = False) -> Iterator[tuple[int, int]]:
+        """Start and end of each secret of this kind, or of its whole match, in code points."""
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if whole_match else (start, end)
 
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
@@ -79,6 +81,7 @@ def find_secrets(
     docs: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
     *,
+    whole_match: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -87,9 +90,12 @@ def find_secrets(
     Positions count code points, and ends are exclusive. Spans are ordered by start, then by the
     order of the rules; those of different rules may overlap. A null or empty text has none. Rows
     with null or repeated ids are scanned like any other, and an empty table gives no rows.
+
+    A span covers the secret alone, or with ``whole_match`` all that its rule matched, such as the
+    name to which a password is assigned.
     """
     result_type = "array<struct<kind: string, start: long, end: long>>"
-    scan = batch_function(docs.sparkSession, _Scanner(rules).spans, result_type)
+    scan = batch_function(docs.sparkSession, _Scanner(rules, whole_match).spans, result_type)
     return docs.select(column(id_col).alias("doc_id"), scan(whole_text(text_col)).alias("spans"))
 
 
@@ -110,7 +116,8 @@ def redact_secrets(
 
 
 class _Scanner:
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, rules: Sequence[Rule], whole_match: bool = False):
+        self._whole_match = whole_match
         self._rules = [(rule, trigram_query(rule.pattern)) for rule in rules]
         self._trigrams = set().union(*(trigrams_of(query) for _, query in self._rules))
 
@@ -130,7 +137,8 @@ class _Scanner:
         found = [[] for _ in strings]
         for rule, query in self._rules:
             for row in index.candidates(query).tolist():
-                found[row] += [(rule.kind, *span) for span in rule.spans(strings[row])]
+                spans = rule.spans(strings[row], self._whole_match)
+                found[row] += [(rule.kind, *span) for span in spans]
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
