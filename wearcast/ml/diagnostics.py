@@ -8,12 +8,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.ml.boosting import BoostedTreesModel
 from wearcast.ml.trees import Chain
+from wearcast.ml.vectors import as_array
 from wearcast.operators.metrics import MIN_PROBABILITY
 from wearcast.operators.reshape import stack
 from wearcast.session import ship_package, small_table
@@ -43,7 +43,7 @@ def measure_rounds(chain: Chain, examples: DataFrame) -> DataFrame:
     half is enough. Each Arrow batch is reduced to one row per round before it leaves Python.
     """
     ship_package(examples.sparkSession)
-    totals = examples.select(vector_to_array("features").alias("inputs"), "label").mapInArrow(
+    totals = examples.select(as_array(examples).alias("inputs"), "label").mapInArrow(
         partial(_sum_up_rounds, chain), "round_no long, examples long, loss double, sure long"
     )
     means = [(F.sum(name) / F.sum("examples")).alias(name) for name in ("loss", "sure")]
