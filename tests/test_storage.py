@@ -11,7 +11,7 @@ from tests.support import crash_before_writing, csv_files, feed, hour, readings,
 from wearcast import session
 from wearcast.plans.arrivals import ReadingStore, Register
 from wearcast.schema import KEYS, feed_schema
-from wearcast.sources import files
+from wearcast.sources import daily_table, files
 from wearcast.sources.daily_table import DailyTable
 from wearcast.sources.stored_table import StoredTable
 
@@ -146,3 +146,26 @@ def test_register_files_apply_in_any_order(spark, tmp_path, order):
         (3, "new", 0, 1, "inserted"),
         (4, "m", 9, None, "kept"),
     ]
+
+
+def test_machines_without_arrivals_are_left_out_before_a_join(spark, tmp_path):
+    own, other = (readings(spark, [(0, 1.0), (1, 2.0)], machine) for machine in (1, 2))
+    table = DailyTable(spark, str(tmp_path), KEYS, own.schema).replace(own.union(other))
+    assert rows_of(table.read_for(readings(spark, [(1, 5.0)]))) == rows_of(own)
+
+
+def test_a_full_bitmap_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(daily_table, "_BITMAP_WORDS", 1)
+    rows = spark.range(500).selectExpr("id AS machineid", "TIMESTAMP_NTZ '2015-01-01' AS datetime")
+    parts = daily_table.split_by_days(rows, rows.where("machineid < 40"))
+    near, far = ([row.machineid for row in part.collect()] for part in parts)
+    assert sorted(near + far) == list(range(500)) and min(far) >= 40
+
+
+def test_a_busy_day_is_summed_up_in_shares(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr(daily_table, "_ROWS_PER_SHARE", 5)
+    rows = readings(spark, [(h % 20, 1.0) for h in range(40)])
+    table = DailyTable(spark, str(tmp_path), KEYS, rows.select(*KEYS, "volt").schema)
+    table.replace_by_totals(rows, [F.sum("volt").alias("volt")])
+    assert rows_of(table.read()) == [(1, hour(h), 2.0) for h in range(20)]
+    assert len(list(tmp_path.rglob("*.parquet"))) > 1

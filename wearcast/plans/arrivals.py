@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import running_totals
@@ -34,7 +34,7 @@ class ReadingStore:
     def start_from(self, readings: DataFrame) -> ReadingStore:
         """Fill a new store with the readings known so far; an existing one stays as it is."""
         if not self._totals.exists():
-            self._totals.replace(self._sum_up(readings, "stored_readings"))
+            self._totals.replace_by_totals(readings, self._aggregates("stored_readings"))
         return self
 
     def merge(self, files: DataFrame) -> ReadingStore:
@@ -53,8 +53,11 @@ class ReadingStore:
         return self._totals.read().select(*KEYS, *running_totals.means(SENSORS), *self._ORIGINS)
 
     def _sum_up(self, readings: DataFrame, origin: str) -> DataFrame:
+        return readings.groupBy(*KEYS).agg(*self._aggregates(origin))
+
+    def _aggregates(self, origin: str) -> list[Column]:
         origins = [F.count_if(F.lit(name == origin)).alias(name) for name in self._ORIGINS]
-        return readings.groupBy(*KEYS).agg(*running_totals.totals(SENSORS), *origins)
+        return [*running_totals.totals(SENSORS), *origins]
 
 
 def latest_per_machine(*registers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ from wearcast.sources.stored_table import MAX_COMMITS, StoredTable
 DAY = "day"
 MACHINE_DAY = [MACHINE, DAY]
 
+# The 64-bit words of the bitmap in which ``split_by_days`` marks series and days.
+_BITMAP_WORDS = 2**18
+# A day with more rows than this is aggregated by several tasks.
+_ROWS_PER_SHARE = 500_000
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the calendar ``day`` of each row's time."""
@@ -36,6 +41,28 @@ def widen(machine_days: DataFrame, before: int = 0, after: int = 0) -> DataFrame
     return machine_days.select(*MACHINE_DAY).distinct().select(MACHINE, around).distinct()
 
 
+def split_by_days(
+    rows: DataFrame, others: DataFrame, series: Sequence[str] = (MACHINE,)
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share series and day with one of ``others``, and those that cannot.
+
+    Only a bitmap of fixed size is broadcast, and ``rows`` are not shuffled. The fuller the bitmap,
+    the more rows without a partner are in the first part; no row with one is ever in the second.
+    """
+
+    def position(table: DataFrame) -> tuple[Column, Column]:
+        day = F.col(TIME if TIME in table.columns else DAY).cast("date")
+        code = F.xxhash64(day, *(F.col(name).cast(rows.schema[name].dataType) for name in series))
+        return F.pmod(code, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(code, 58).cast("int")
+
+    word, bit = position(others)
+    marked = others.select(word.alias("_word"), bit.alias("_bit"))
+    bitmap = F.broadcast(marked.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) _bits")))
+    word, bit = position(rows)
+    is_marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 class DailyTable(StoredTable):
     """A stored table whose ``keys`` include the time.
 
@@ -63,8 +90,21 @@ class DailyTable(StoredTable):
         return self._merge([folders[0] for folders in layers], changes).drop(DAY)
 
     def read_for(self, rows: DataFrame) -> DataFrame:
-        """The days on which there are ``rows``."""
-        return self.read(days=days_of(rows))
+        """The days on which there are ``rows``, without most series that have none on that day."""
+        return self._split(self.read(days=days_of(rows)), rows)[0]
+
+    def replace_by_totals(self, rows: DataFrame, totals: Sequence[Column]) -> DailyTable:
+        """Make the ``totals`` per key of ``rows`` the whole content, in a single shuffle."""
+        dated = with_day(rows)
+        busiest = dated.groupBy(DAY).count().agg(F.max("count")).first()[0] or 0
+        share = F.pmod(F.xxhash64(*self.keys), F.lit(busiest // _ROWS_PER_SHARE + 1))
+        dealt = dated.withColumn("_share", share).repartition(DAY, "_share")
+        summed = dealt.groupBy(DAY, "_share", *self.keys).agg(*totals).drop(DAY, "_share")
+
+        def in_place(table: DataFrame) -> DataFrame:
+            return with_day(table).sortWithinPartitions(DAY, *self.keys)
+
+        return self._write(summed, "replace", None, in_place)
 
     def read_tag(self, *tags: str) -> DataFrame:
         """Only the rows that the writes with these tags brought."""
@@ -76,6 +116,13 @@ class DailyTable(StoredTable):
             if crowded := [day for day in layers if len(layers[day]) > self.max_commits]:
                 self._write(self.read(days=crowded), "fold", None)
 
+    def _split(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_by_days(rows, others, [name for name in self.keys if name != TIME])
+
+    def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        near, untouched = self._split(rows, changed)
+        return super()._without(near, changed).unionByName(untouched)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small day one file, and shares a large one among many tasks.
         return with_day(rows).hint("rebalance", DAY)
