@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, hour, rows_of
 from wearcast.ml import diagnostics
 from wearcast.ml.boosting import BoostedTrees, BoostedTreesModel
 from wearcast.ml.early_stopping import fit_with_early_stop, stopping_point
+from wearcast.ml.histograms import Booster
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner, outcomes, predict, score_log
 from wearcast.ml.trees import Chain, read_trees
@@ -227,8 +228,8 @@ def test_stopping_point(losses, expected):
 
 
 def test_early_stopping_keeps_the_model_of_the_best_round(spark, train, monkeypatch):
-    fits = create_autospec(GBTClassifier.fit, side_effect=GBTClassifier.fit)
-    monkeypatch.setattr(GBTClassifier, "fit", fits)
+    fits = create_autospec(Booster.fit, side_effect=Booster.fit)
+    monkeypatch.setattr(Booster, "fit", fits)
     noise = examples(spark, lambda x: "none" if by_x(x) != "none" else "comp1", size=22)
     held_out = train.union(noise)
     result = fit_with_early_stop(train, held_out, max_rounds=12, patience=3, learning_rate=0.3)

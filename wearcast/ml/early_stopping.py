@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.ml.boosting import BoostedTreesModel, arrange
+from wearcast.ml.boosting import BoostedTreesModel
 from wearcast.ml.diagnostics import measure_rounds
+from wearcast.ml.histograms import Booster
 from wearcast.ml.stages import ClassDecoder
 from wearcast.ml.training import fit_encoder
-from wearcast.ml.trees import Chain, read_trees
+from wearcast.ml.trees import Chain
 from wearcast.schema import KEYS, LABEL, NO_FAILURE
 from wearcast.session import collect_bounded, small_table
 
@@ -51,9 +51,8 @@ def fit_with_early_stop(
 ) -> EarlyStop:
     """Boost on ``train`` and stop where the loss on ``held_out`` no longer improves.
 
-    MLlib can neither wait for several rounds nor resume a fit. Later rounds do not change earlier
-    trees, though, so all rounds are fitted once, the stop is read off their losses, and the trees
-    after the best round are left out.
+    Later rounds do not change earlier trees, so all rounds are fitted once, the stop is read off
+    their losses in one pass over ``held_out``, and the trees after the best round are left out.
     """
     spark = train.sparkSession
     train_rows = train.count()
@@ -62,11 +61,12 @@ def fit_with_early_stop(
 
     encoder = fit_encoder(train)
     fails = (F.col(LABEL) != NO_FAILURE).cast("double").alias("label")
-    examples = arrange(encoder.transform(train).select(*KEYS, "features", fails), train_rows, KEYS)
-    learner = GBTClassifier(maxIter=max_rounds, stepSize=learning_rate, maxDepth=depth, seed=seed)
-    chain = Chain([0, 1], read_trees(spark, learner.fit(examples)))
+    features = F.array(*encoder.inputs().values()).alias("features")
+    examples = train.select(*KEYS, features, fails)
+    booster = Booster(max_rounds, depth, learning_rate, seed)
+    chain = Chain([0, 1], booster.fit(examples, train_rows, KEYS).trees)
 
-    per_round = measure_rounds(chain, encoder.transform(held_out).select("features", fails))
+    per_round = measure_rounds(chain, held_out.select(features, fails))
     rounds = sorted(collect_bounded(per_round.drop("examples"), max_rounds, "rounds"))
     best, last = stopping_point([row["loss"] for row in rounds], patience)
     kept = BoostedTreesModel(chain._replace(detector=chain.detector[:best]))
