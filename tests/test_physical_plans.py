@@ -70,8 +70,8 @@ def test_the_labelled_table_scans_each_input_once(plan_of):
     plan = plan_of("hash_split")
     for table in ["telemetry", "machine_errors", "maint", "failures", "machines"]:
         assert len(scans(plan, table)) == 1
-    # The readings take three shuffles, the errors two, and each other table one.
-    assert plan.count("Exchange") == 8
+    # The readings take two shuffles, the errors two, and each other table one.
+    assert plan.count("Exchange") == 7
 
 
 def test_lost_errors_and_lost_failures_scan_the_readings_once_each(plan_of):

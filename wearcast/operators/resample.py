@@ -1,9 +1,9 @@
 """Bring raw readings onto a regular grid of marks.
 
-Every operator here starts with a grouped aggregate, so repeated rows collapse before the shuffle
-and a busy machine spreads over all tasks. What remains is at most one row per machine and mark:
-2,920 a year on the 3-hour grid, however many readings the machine sent. Only such rows ever enter
-a window that is partitioned by machine alone.
+Every operator here starts with an aggregate per machine and bucket, so a busy machine spreads over
+all tasks. What remains is at most one row per machine and mark: 2,920 a year on the 3-hour grid,
+however many readings the machine sent. Only such rows ever enter a window that is partitioned by
+machine alone.
 """
 
 from __future__ import annotations
@@ -27,10 +27,24 @@ def along_marks() -> WindowSpec:
     return Window.partitionBy(MACHINE).orderBy(TIME)
 
 
-def mean_per_instant(readings: DataFrame, fields: Sequence[str] = SENSORS) -> DataFrame:
-    """One row per machine and instant: the mean of each field and the number of ``readings``."""
+def deal_by_bucket(readings: DataFrame, width: timedelta, mark: str = "mark") -> DataFrame:
+    """Add each reading's ``mark``, and shuffle a machine's readings of one bucket to one task.
+
+    Aggregates and windows whose keys include machine and ``mark`` then need no further shuffle.
+    Few readings share an instant, so their partial sums would be larger than they are themselves.
+    """
+    return readings.withColumn(mark, closing_mark(width)).repartition(MACHINE, mark)
+
+
+def mean_per_instant(
+    readings: DataFrame, fields: Sequence[str] = SENSORS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per machine and instant: the mean of each field and the number of ``readings``.
+
+    ``keep`` names further columns that follow from machine and instant.
+    """
     means = [F.avg(nan_to_null(field)).alias(field) for field in fields]
-    return readings.groupBy(*KEYS).agg(*means, F.count("*").alias(READINGS))
+    return readings.groupBy(*KEYS, *keep).agg(*means, F.count("*").alias(READINGS))
 
 
 def first_per_bucket(
@@ -45,8 +59,8 @@ def first_per_bucket(
         F.min_by(field, F.when(F.isnotnull(field), F.col(TIME))).alias(field) for field in fields
     ]
     return (
-        mean_per_instant(readings, fields)
-        .groupBy(MACHINE, closing_mark(width).alias("mark"))
+        mean_per_instant(deal_by_bucket(readings, width), fields, ["mark"])
+        .groupBy(MACHINE, "mark")
         .agg(*firsts, F.sum(READINGS).alias(READINGS), F.min(TIME).alias(FIRST_READING))
         .withColumnRenamed("mark", TIME)
     )
@@ -70,7 +84,7 @@ def bucket_coverage(
 ) -> DataFrame:
     """One row per machine and non-empty bucket, saying which fields have a value there.
 
-    A field's column is true or null. With no values to average this takes one shuffle less than
+    A field's column is true or null. With no values to average this shuffles far less than
     :func:`first_per_bucket`, and it has the same ``first_reading``.
     """
     covered = [
