@@ -13,6 +13,7 @@ from wearcast.operators.events import flags_on_timeline
 from wearcast.operators.joins import look_up
 from wearcast.operators.rolling import rolling_over_instants
 from wearcast.operators.slices import backward_fill, forward_fill
+from wearcast.plans.refresh import LabelledStore
 from wearcast.queries.catalog import all_queries
 from wearcast.session import materialize, small_table, spread_out
 from wearcast.sources.landing import rejected_lines
@@ -154,3 +155,9 @@ def test_spark_can_split_the_copies_of_one_reading_in_the_timeline_join(
     assert flags.toArrow().num_rows == 100_000 + keep_unmatched
     flags.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_refresh_picks_its_readings_without_a_shuffle(awkward, no_broadcasts, tmp_path, capsys):
+    touched = awkward.machines.selectExpr("machineid", "date_add('2015-03-01', int(age)) AS day")
+    LabelledStore(touched.sparkSession, str(tmp_path))._rebuild(awkward, touched).explain()
+    assert len(re.findall(r"SortMergeJoin.*LeftSemi", capsys.readouterr().out)) == 1

@@ -18,7 +18,15 @@ from wearcast.operators.rolling import Lookback
 from wearcast.plans.features import LABELLED_SCHEMA, feature_table, labelled_table
 from wearcast.schema import KEYS, LABEL, MACHINE, TIME, Fleet
 from wearcast.session import materialize
-from wearcast.sources.daily_table import DAY, MACHINE_DAY, DailyTable, days_of, widen, with_day
+from wearcast.sources.daily_table import (
+    DAY,
+    MACHINE_DAY,
+    DailyTable,
+    days_of,
+    split_by_days,
+    widen,
+    with_day,
+)
 from wearcast.sources.stored_table import StoredTable
 
 _CALENDAR = f"{MACHINE} bigint, days array<date>, attributes struct<model: string, age: bigint>"
@@ -106,7 +114,8 @@ class LabelledStore:
         on_needed_days = _on_days(days_of(needed))
 
         def nearby(rows: DataFrame) -> DataFrame:
-            return with_day(rows.where(on_needed_days)).join(needed, MACHINE_DAY, "left_semi")
+            # A few days too many change no feature of the touched ones.
+            return split_by_days(rows.where(on_needed_days), needed)[0]
 
         inputs = replace(
             fleet,
@@ -134,12 +143,22 @@ class LabelledStore:
     def _relabel(self, rebuilt: DataFrame, needed: DataFrame, failures: DataFrame) -> DataFrame:
         """The rebuilt rows and their neighbours, labelled, where they differ from the stored."""
         days = days_of(needed)
-        stored = with_day(self.rows.read(days=days)).join(needed, MACHINE_DAY, "left_semi")
-        marks = rebuilt.unionByName(stored.join(rebuilt, KEYS, "left_anti").drop(LABEL, DAY))
+        stored = with_day(self.rows.read(days=days)).join(needed, MACHINE_DAY)
+        # Only the keys go through the labelling; the features are joined to them afterwards.
+        marks = rebuilt.select(*KEYS, F.lit(True).alias("relabelled"))
+        marks = marks.union(stored.select(*marks.columns)).groupBy(*KEYS)
+        marks = marks.agg(F.max("relabelled").alias("relabelled"))
         fresh = labels.label_failures(marks, failures.where(_on_days(days)), self._warning_rows)
-        certain = with_day(fresh).join(needed.where("relabelled"), MACHINE_DAY, "left_semi")
-        columns = self.rows.schema.names
-        return certain.select(*columns).subtract(stored.select(*columns))
+        features = F.struct(*(name for name in rebuilt.columns if name not in KEYS))
+        old = stored.select(*KEYS, features.alias("old"), F.col(LABEL).alias("old_label"))
+        return (
+            fresh.where("relabelled")
+            .join(rebuilt.select(*KEYS, features.alias("new")), KEYS, "left")
+            .join(old, KEYS, "left")
+            .withColumn("new", F.coalesce("new", "old"))
+            .where(f"NOT (new <=> old AND {LABEL} <=> old_label)")
+            .select(*KEYS, "new.*", LABEL)
+        )
 
 
 def _machine_days(rows: DataFrame) -> DataFrame:
