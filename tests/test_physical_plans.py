@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, events, hour
-from wearcast.functions.time import instant
+from wearcast.functions.time import BUCKET, instant
 from wearcast.operators.events import flags_on_timeline
 from wearcast.operators.joins import look_up
 from wearcast.operators.rolling import rolling_over_instants
@@ -18,6 +18,7 @@ from wearcast.queries.catalog import all_queries
 from wearcast.session import materialize, small_table, spread_out
 from wearcast.sources.landing import rejected_lines
 from wearcast.sources.tables import read_table
+from wearcast.streaming.features import _earliest_totals
 
 
 @pytest.fixture
@@ -161,3 +162,8 @@ def test_a_refresh_picks_its_readings_without_a_shuffle(awkward, no_broadcasts,
     touched = awkward.machines.selectExpr("machineid", "date_add('2015-03-01', int(age)) AS day")
     LabelledStore(touched.sparkSession, str(tmp_path))._rebuild(awkward, touched).explain()
     assert len(re.findall(r"SortMergeJoin.*LeftSemi", capsys.readouterr().out)) == 1
+
+
+def test_streamed_readings_reach_their_buckets_in_one_shuffle(awkward, capsys):
+    _earliest_totals(awkward.telemetry, ["volt"], BUCKET).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.time import BUCKET, closing_mark
 from wearcast.operators import running_totals
-from wearcast.operators.resample import READINGS
+from wearcast.operators.resample import READINGS, deal_by_bucket
 from wearcast.operators.rolling import Lookback, roll_sensors
 from wearcast.schema import COMPONENTS, KEYS, MACHINE, SENSORS, TIME
 from wearcast.session import materialize, run_concurrently
@@ -57,9 +57,10 @@ def _earliest_totals(readings: DataFrame, fields: Sequence[str], width: timedelt
         for name in (f"{field}_sum", f"{field}_count"):
             earliest.append(F.min_by(name, time).alias(name))
     return (
-        readings.groupBy(*KEYS)
+        deal_by_bucket(readings, width)
+        .groupBy(*KEYS, "mark")
         .agg(*running_totals.totals(fields))
-        .groupBy(MACHINE, closing_mark(width).alias("mark"))
+        .groupBy(MACHINE, "mark")
         .agg(*earliest)
         .withColumnRenamed("mark", TIME)
     )
