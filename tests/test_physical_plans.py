@@ -167,3 +167,7 @@ def test_a_refresh_picks_its_readings_without_a_shuffle(awkward, no_broadcasts,
 def test_streamed_readings_reach_their_buckets_in_one_shuffle(awkward, capsys):
     _earliest_totals(awkward.telemetry, ["volt"], BUCKET).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_two_resolutions_take_four_shuffles(plan_of):
+    assert plan_of("dual_resolution_features").count("Exchange") == 4
