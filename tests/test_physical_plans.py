@@ -171,3 +171,7 @@ def test_streamed_readings_reach_their_buckets_in_one_shuffle(awkward, capsys):
 
 def test_two_resolutions_take_four_shuffles(plan_of):
     assert plan_of("dual_resolution_features").count("Exchange") == 4
+
+
+def test_instants_are_averaged_in_the_shuffle_of_their_slices(plan_of):
+    assert not re.search(r"Exchange hashpartitioning\(.*datetime", plan_of("rolling_reading_stats"))

@@ -149,6 +149,7 @@ def rolling_over_instants(
         f"{field}_{measure}": Statistic(field, measure) for measure in measures for field in fields
     }
     compute = partial(trailing_statistics, length=length, statistics=statistics)
-    instants = resample.mean_per_instant(readings, fields)
+    sliced = resample.deal_by_bucket(readings, slice_width, "_slice")
+    instants = resample.mean_per_instant(sliced, fields, ["_slice"])
     rolled = slices.over_neighbours(instants, compute, length - 1, slice_width=slice_width)
     return rolled.select(*KEYS, *statistics)

@@ -66,11 +66,14 @@ def over_neighbours(
 
     Only the first ``reach`` rows of a slice look into other slices, and only at the last ``reach``
     rows there. So these border rows alone are computed again, in one window per machine.
+    Rows that are already dealt out by machine and slice bring its mark along as ``_slice``.
     """
+    if "_slice" not in rows.columns:
+        rows = rows.withColumn("_slice", closing_mark(slice_width))
     order = F.col(TIME).desc() if ahead else F.col(TIME).asc()
     in_slice = Window.partitionBy(MACHINE, "_slice").orderBy(order)
     in_machine = Window.partitionBy(MACHINE).orderBy(order)
-    placed = rows.withColumn("_slice", closing_mark(slice_width)).withColumns(
+    placed = rows.withColumns(
         {
             "_opens": F.row_number().over(in_slice) <= reach,
             "_closes": F.lead(TIME, reach).over(in_slice).isNull(),
