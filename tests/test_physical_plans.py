@@ -161,7 +161,9 @@ def test_spark_can_split_the_copies_of_one_reading_in_the_timeline_join(
 def test_a_refresh_picks_its_readings_without_a_shuffle(awkward, no_broadcasts, tmp_path, capsys):
     touched = awkward.machines.selectExpr("machineid", "date_add('2015-03-01', int(age)) AS day")
     LabelledStore(touched.sparkSession, str(tmp_path))._rebuild(awkward, touched).explain()
-    assert len(re.findall(r"SortMergeJoin.*LeftSemi", capsys.readouterr().out)) == 1
+    joins = re.findall(r"SortMergeJoin \[(.*?)\].*LeftSemi", capsys.readouterr().out)
+    # Only the finished features and the maintenance log are shuffled to be filtered.
+    assert [re.findall(r"(\w+)#", keys) for keys in joins] == [["machineid", "day"], ["machineid"]]
 
 
 def test_streamed_readings_reach_their_buckets_in_one_shuffle(awkward, capsys):
@@ -174,4 +176,5 @@ def test_two_resolutions_take_four_shuffles(plan_of):
 
 
 def test_instants_are_averaged_in_the_shuffle_of_their_slices(plan_of):
-    assert not re.search(r"Exchange hashpartitioning\(.*datetime", plan_of("rolling_reading_stats"))
+    plan = plan_of("rolling_reading_stats")
+    assert not re.search(r"Exchange hashpartitioning\(.*datetime", plan)
