@@ -26,7 +26,7 @@ def results(request, spark, folders):
     def run(name: str, data: str):
         return all_queries()[name](spark, folders[data]).toArrow()
 
-    items = [item for item in request.session.items if "results" in item.fixturenames]
+    items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases if case[1] in folders}
