@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import partial
 from unittest.mock import create_autospec
 
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
@@ -219,6 +220,19 @@ def test_each_point_of_the_loss_curve_is_the_loss_of_a_shorter_model(spark, mode
     assert diagnostics.loss_curve(model, train, test.limit(0)).first().test_loss is None
 
 
+def test_the_loss_of_the_usual_class_is_measured_without_the_chooser(monkeypatch):
+    walks = create_autospec(Chain.own_class_by_round, side_effect=Chain.own_class_by_round)
+    monkeypatch.setattr(Chain, "own_class_by_round", walks)
+    chain = Chain([2, 0, 1], [[0, 6.5, -1.0, 1.0]], [[0, 7.5, 0.5, -0.5]])
+    labels = [2.0] * 7 + [0.0, 1.0]
+    rows = pa.record_batch({"inputs": [[float(x)] for x in range(9)], "label": labels})
+    totals = pa.Table.from_batches(diagnostics._sum_up_rounds(chain, [rows])).to_pydict()
+    shares = chain.probabilities(rows["inputs"]).to_pylist()
+    loss = -sum(math.log(row[int(label)]) for row, label in zip(shares, labels))
+    assert (sum(totals["examples"]), sum(totals["loss"])) == pytest.approx((9, loss))
+    assert [len(call.args[1]) for call in walks.call_args_list if call.args[0].chooser] == [2]
+
+
 @pytest.mark.parametrize(
     ("losses", "expected"),
     [([5, 4, 3], (3, 3)), ([5, 4, 4, 4, 1], (2, 4)), ([5, 6, 4, 9], (3, 4)), ([1], (1, 1))],

@@ -51,10 +51,22 @@ def measure_rounds(chain: Chain, examples: DataFrame) -> DataFrame:
     return by_round.agg(F.sum("examples").alias("examples"), *means)
 
 
+def _by_deciding_trees(
+    chain: Chain, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, Chain]]:
+    """Rows with the trees that decide on their label: for the usual class, the detector alone."""
+    detector = Chain(chain.classes[:2], chain.detector)
+    for batch in batches:
+        usual = batch["label"].to_numpy() == chain.classes[0]
+        for rows, deciding in ((batch.filter(usual), detector), (batch.filter(~usual), chain)):
+            for part in deciding.parts(len(rows)):
+                yield rows[part], deciding
+
+
 def _sum_up_rounds(chain: Chain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in chain.parts(len(batch))):
+    for rows, deciding in _by_deciding_trees(chain, batches):
         labels = rows["label"].to_numpy()
-        own = np.array(list(chain.own_class_by_round(rows["inputs"], labels)))
+        own = np.array(list(deciding.own_class_by_round(rows["inputs"], labels)))
         yield pa.record_batch(
             {
                 "round_no": np.arange(len(own)) + 1,
