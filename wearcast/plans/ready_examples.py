@@ -24,6 +24,10 @@ from wearcast.sources.csv_folders import read_csv_texts, with_inferred_types
 from wearcast.sources.settings import to_rules
 from wearcast.sources.stored_table import store
 
+# Computed features nearly all differ. Counting them in steps first leaves only the values near a
+# median to be ranked; the medians are exact for any step.
+_COARSE_STEP = 1 / 64
+
 
 def train_from_examples(
     spark: SparkSession,
@@ -87,7 +91,7 @@ def _profile(splits: dict[str, DataFrame], output_dir: str) -> None:
 
     if numbers := of_type("bigint", "double"):
         doubles = rows.withColumns({name: F.col(name).cast("double") for name in numbers})
-        write("statistics", summarize(doubles, numbers, PROFILE, ["split"]))
+        write("statistics", summarize(doubles, numbers, PROFILE, ["split"], _COARSE_STEP))
     categories = rows.unpivot("split", of_type("string"), "column_name", "category")
     write("text_statistics", summarize_text(categories, "category", ["split", "column_name"]))
     schema = materialize(validation.infer_schema({"examples": tables["train"]}), "schema")
