@@ -11,8 +11,10 @@ from tests.support import assert_same_rows, events, hour
 from wearcast.functions.time import BUCKET, instant
 from wearcast.operators.events import flags_on_timeline
 from wearcast.operators.joins import look_up
+from wearcast.operators.resample import READINGS, mean_per_bucket
 from wearcast.operators.rolling import rolling_over_instants
 from wearcast.operators.slices import backward_fill, forward_fill
+from wearcast.plans.features import dual_resolution_table, labelled_table
 from wearcast.plans.refresh import LabelledStore
 from wearcast.queries.catalog import all_queries
 from wearcast.session import materialize, small_table, spread_out
@@ -175,6 +177,14 @@ def test_two_resolutions_take_four_shuffles(plan_of):
     assert plan_of("dual_resolution_features").count("Exchange") == 4
 
 
+def test_short_means_join_the_labelled_table_before_its_windows(awkward, no_broadcasts, capsys):
+    table = dual_resolution_table(awkward)
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Window")[0]
+    means = mean_per_bucket(awkward.telemetry).drop(READINGS)
+    assert_same_rows(table, means.join(labelled_table(awkward), ["machineid", "datetime"]))
+
+
 def test_instants_are_averaged_in_the_shuffle_of_their_slices(plan_of):
     plan = plan_of("rolling_reading_stats")
     assert not re.search(r"Exchange hashpartitioning\(.*datetime", plan)

@@ -46,18 +46,27 @@ def labelled_table(
     lookback: Lookback = Lookback(),
     ages_start: datetime = replacements.AGES_START,
     warning_rows: int = labels.WARNING_ROWS,
+    per_bucket: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`feature_table` with the component that is about to fail, or ``none``."""
+    """:func:`feature_table` with the component that is about to fail, or ``none``.
+
+    ``per_bucket`` brings further columns, in one row per machine and non-empty bucket. It is
+    joined while the buckets are still partitioned by these keys, so no finished row is shuffled.
+    """
     buckets = resample.first_per_bucket(fleet.telemetry, SENSORS, lookback.width)
+    columns = [*FEATURE_COLUMNS, LABEL]
+    if per_bucket is not None:
+        buckets = buckets.join(per_bucket, KEYS)
+        columns = list(dict.fromkeys([*per_bucket.columns, *columns]))
     buckets = labels.with_failures(buckets, fleet.failures)
     features = _with_features(buckets, fleet, lookback, ages_start)
-    return labels.spread_labels(features, warning_rows).select(*FEATURE_COLUMNS, LABEL)
+    return labels.spread_labels(features, warning_rows).select(*columns)
 
 
 def dual_resolution_table(fleet: Fleet, lookback: Lookback = Lookback()) -> DataFrame:
     """:func:`labelled_table` with each sensor's mean over the last bucket, for sudden anomalies."""
     recent = resample.mean_per_bucket(fleet.telemetry, SENSORS, lookback.width)
-    return recent.drop(resample.READINGS).join(labelled_table(fleet, lookback), KEYS)
+    return labelled_table(fleet, lookback, per_bucket=recent.drop(resample.READINGS))
 
 
 def labelled_flag_table(
