@@ -276,3 +276,12 @@ def test_the_standard_learner_beats_the_majority_class_on_a_later_month(spark, d
     curve = rows_of(losses, "round_no", "train_loss", "test_loss")
     assert len(curve) == 100 and curve[-1][1] < curve[0][1]
     assert min(loss for *_, loss in curve) < sum(surprises) / len(surprises)
+
+
+def test_the_inputs_reach_the_booster_without_becoming_vectors(train, monkeypatch, capsys):
+    fits = create_autospec(Booster.fit, side_effect=Booster.fit)
+    monkeypatch.setattr(Booster, "fit", fits)
+    quick(1).fit(materialize(train, "examples"))
+    for call in fits.call_args_list:
+        call.args[1].explain()
+    assert fits.call_count == 2 and "UDF" not in capsys.readouterr().out
