@@ -174,7 +174,13 @@ def test_streamed_readings_reach_their_buckets_in_one_shuffle(awkward, capsys):
 
 
 def test_two_resolutions_take_four_shuffles(plan_of):
-    assert plan_of("dual_resolution_features").count("Exchange") == 4
+    # One for the short means, and one in place of three for the buckets, windows and join.
+    assert plan_of("dual_resolution_features").count("Exchange") == 2
+
+
+def test_two_resolutions_sort_the_readings_once_and_never_hash_their_instants(plan_of):
+    after_last_shuffle = plan_of("dual_resolution_features").split("Exchange")[0]
+    assert after_last_shuffle.count("Sort [") == 1 and "HashAggregate" not in after_last_shuffle
 
 
 def test_short_means_join_the_labelled_table_before_its_windows(awkward, no_broadcasts, capsys):

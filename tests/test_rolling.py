@@ -63,3 +63,30 @@ def test_bad_parameters_are_refused(spark):
         Lookback(buckets=0)
     with pytest.raises(ValueError, match="median"):
         rolling.rolling_aggregate(readings(spark, []), ["volt"], "median", "_m")
+
+
+@pytest.mark.parametrize("aggregate", ["sum", F.sum])
+@pytest.mark.parametrize("length", [1, 3])
+def test_rolling_beside_a_table_is_their_full_join_in_one_shuffle(
+    spark, many_partitions, capsys, aggregate, length
+):
+    values = {h: None if h % 37 == 0 else float(h) for h in range(400) if h % 53}
+    table = readings(spark, values.items()).union(readings(spark, values.items(), machine=None))
+    sums = [
+        (mark, sum(map(values.get, range(mark - length, mark))))
+        for mark in range(410)
+        if None not in map(values.get, range(mark - length, mark))
+    ]
+    marks = [(h / 2, None if h % 4 else -1.0) for h in range(-50, 900, 5)]
+
+    def of_both_machines(points, name):
+        both = readings(spark, points).union(readings(spark, points, machine=None))
+        return both.select("machineid", "datetime", F.col("volt").alias(name))
+
+    expected, beside = of_both_machines(sums, "volt_sum"), of_both_machines(marks, "other")
+    arguments = table, ["volt"], aggregate, "_sum", Lookback(timedelta(hours=1), length)
+    assert rows_of(rolling.rolling_aggregate(*arguments)) == rows_of(expected)
+    joined = rolling.rolling_aggregate(*arguments, beside)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(joined) == rows_of(beside.join(expected, ["machineid", "datetime"], "full"))

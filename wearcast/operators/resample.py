@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wearcast.functions.time import BUCKET, closing_mark, steps_between
-from wearcast.functions.values import all_present, nan_to_null, record
+from wearcast.functions.values import all_present, column, nan_to_null, record
 from wearcast.schema import KEYS, MACHINE, SENSORS, TIME
 
 READINGS = "readings"
@@ -37,14 +37,21 @@ def deal_by_bucket(readings: DataFrame, width: timedelta, mark: str = "mark") ->
 
 
 def mean_per_instant(
-    readings: DataFrame, fields: Sequence[str] = SENSORS, keep: Sequence[str] = ()
+    readings: DataFrame,
+    fields: Sequence[str] = SENSORS,
+    keep: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per machine and instant: the mean of each field and the number of ``readings``.
 
-    ``keep`` names further columns that follow from machine and instant.
+    ``keep`` names further columns that follow from machine and instant, and ``also`` takes further
+    aggregates.
     """
     means = [F.avg(nan_to_null(field)).alias(field) for field in fields]
-    return readings.groupBy(*KEYS, *keep).agg(*means, F.count("*").alias(READINGS))
+    # From coarse to fine, so that a sort for this aggregate also serves the coarser steps after it.
+    instants = readings.groupBy(MACHINE, *keep, TIME)
+    averaged = instants.agg(*means, *also, F.count("*").alias(READINGS))
+    return averaged.select(*KEYS, *map(column, averaged.drop(*KEYS).columns))
 
 
 def first_per_bucket(
@@ -55,13 +62,24 @@ def first_per_bucket(
     Readings that share an instant are averaged first, and each field skips its own missing
     values. ``readings`` counts the bucket's rows; ``first_reading`` is the time of the earliest.
     """
+    return first_per_mark(deal_by_bucket(readings, width), fields)
+
+
+def first_per_mark(
+    dealt: DataFrame, fields: Sequence[str], by: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`first_per_bucket` of readings that already have their ``mark``.
+
+    ``by`` names further keys, and ``carry`` columns that at most one row of a bucket fills.
+    """
     firsts = [
         F.min_by(field, F.when(F.isnotnull(field), F.col(TIME))).alias(field) for field in fields
     ]
+    carried = [F.first(name, ignorenulls=True).alias(name) for name in carry]
     return (
-        mean_per_instant(deal_by_bucket(readings, width), fields, ["mark"])
-        .groupBy(MACHINE, "mark")
-        .agg(*firsts, F.sum(READINGS).alias(READINGS), F.min(TIME).alias(FIRST_READING))
+        mean_per_instant(dealt, fields, [*by, "mark"], carried)
+        .groupBy(MACHINE, *by, "mark")
+        .agg(*firsts, *carried, F.sum(READINGS).alias(READINGS), F.min(TIME).alias(FIRST_READING))
         .withColumnRenamed("mark", TIME)
     )
 

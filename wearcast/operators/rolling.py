@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.time import BUCKET
+from wearcast.functions.time import BUCKET, closing_mark, epoch_seconds, is_mark
+from wearcast.functions.values import column
 from wearcast.operators import resample, slices
 from wearcast.operators.trailing import MEASURES, Statistic, trailing_statistics
-from wearcast.schema import KEYS, SENSORS, TIME
+from wearcast.schema import KEYS, MACHINE, SENSORS, TIME
+
+# A slice of time spans this many look-backs, and takes a copy of the readings of one more.
+_LOOKBACKS_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -109,29 +114,74 @@ def rolling_aggregate(
     aggregate: str | Callable[[Column], Column],
     suffix: str,
     lookback: Lookback = Lookback(),
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """One rolling aggregate of each field's bucket values, named ``{field}{suffix}``.
 
     ``aggregate`` is ``"mean"``, ``"sd"``, ``"sum"`` or any Spark aggregate function. A value is
     null unless the field has a full history; marks where the first field has none are left out.
+
+    ``beside`` has at most one row per machine and mark. The result is its full join with these
+    values, made in the one shuffle that also serves the buckets and the windows.
     """
     names = {field + suffix: field for field in fields}
-    buckets = resample.first_per_bucket(readings, fields, lookback.width).dropna(subset=fields[:1])
+    window = Window.partitionBy(MACHINE, "_slice").orderBy(TIME)
+    statistics, columns = {}, {}
     if callable(aggregate):
-        frame = resample.along_marks().rowsBetween(1 - lookback.buckets, 0)
+        frame = window.rowsBetween(1 - lookback.buckets, 0)
         columns = {
             name: F.when(
                 F.count(field).over(frame) == lookback.buckets, aggregate(F.col(field)).over(frame)
             )
             for name, field in names.items()
         }
-        rolled = roll(buckets, lookback, also=columns)
     elif aggregate in MEASURES:
         statistics = {name: Statistic(field, aggregate) for name, field in names.items()}
-        rolled = roll(buckets, lookback, statistics)
     else:
         raise ValueError(f"expected a function or one of {MEASURES}, got {aggregate!r}")
-    return rolled.select(*KEYS, *names)
+
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns["_hole"] = F.max(F.when(F.isnull(fields[0]), F.col(TIME))).over(so_far)
+    columns["_oldest"] = F.lag(TIME, lookback.buckets - 1).over(window)
+    complete = (
+        (F.col("_oldest") + F.lit(lookback.reach) == F.col(TIME))
+        & (F.isnull("_hole") | (F.col("_hole") < F.col("_oldest")))
+        & (F.col("_slice") == _slice_of(epoch_seconds(), lookback))
+    )
+    buckets = _sliced_buckets(readings, fields, lookback, beside)
+    rolled = trailing_statistics(buckets, window, lookback.buckets, statistics, columns)
+    if beside is None:
+        return rolled.where(complete).select(*KEYS, *names)
+    values = [F.when(F.col("_complete"), F.col(name)).alias(name) for name in names]
+    either = rolled.withColumn("_complete", complete).where("_complete OR _beside IS NOT NULL")
+    return either.select(*KEYS, "_beside.*", *values)
+
+
+def _slice_of(seconds: Column, lookback: Lookback) -> Column:
+    return F.floor(seconds / math.ceil(_LOOKBACKS_PER_SLICE * lookback.span.total_seconds()))
+
+
+def _sliced_buckets(
+    readings: DataFrame, fields: Sequence[str], lookback: Lookback, beside: DataFrame | None
+) -> DataFrame:
+    """Per ``_slice`` of time, its buckets and those that its first marks look back on."""
+    seconds, reach = F.col("_seconds"), math.ceil(lookback.reach.total_seconds())
+    reached = F.sequence(_slice_of(seconds, lookback), _slice_of(seconds + reach, lookback))
+    rows = (
+        readings.withColumn("mark", closing_mark(lookback.width))
+        .withColumn("_seconds", epoch_seconds("mark"))
+        .select(*KEYS, *fields, "mark", F.explode(reached).alias("_slice"))
+    )
+    carry = []
+    if beside is not None:
+        # A row without a machine or off the grid pairs with none, and stays out of the slices.
+        pairs = F.isnotnull(MACHINE) & is_mark(lookback.width, "mark")
+        own = F.when(pairs, _slice_of(epoch_seconds("mark"), lookback))
+        # Spark aggregates a struct along the windows' sort, not in hash tables that could spill.
+        packed = F.struct(*map(column, beside.drop(*KEYS).columns)).alias("_beside")
+        marked = beside.select(MACHINE, F.col(TIME).alias("mark"), packed).withColumn("_slice", own)
+        rows, carry = rows.unionByName(marked, allowMissingColumns=True), ["_beside"]
+    return resample.first_per_mark(rows.repartition(MACHINE, "_slice"), fields, ["_slice"], carry)
 
 
 def rolling_over_instants(

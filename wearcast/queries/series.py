@@ -72,11 +72,14 @@ def rolling_reading_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.rolling_over_instants(_readings(spark, data_dir))
 
 
+def _one_day_means(readings: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    one_day = rolling.Lookback(width=timedelta(hours=1), buckets=24)
+    return rolling.rolling_aggregate(readings, SENSORS, "mean", "mean_1d", one_day, beside)
+
+
 def rolling_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's one-day mean on an hourly grid."""
-    one_day = rolling.Lookback(width=timedelta(hours=1), buckets=24)
-    readings = _readings(spark, data_dir)
-    return rolling.rolling_aggregate(readings, SENSORS, "mean", "mean_1d", one_day)
+    return _one_day_means(_readings(spark, data_dir))
 
 
 def telemetry_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +89,5 @@ def telemetry_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dual_resolution_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-hour and one-day means side by side, to see sudden anomalies beside slow drift."""
-    short, long = telemetry_mean_3h(spark, data_dir), rolling_feature_set(spark, data_dir)
-    return short.drop(resample.READINGS).join(long, KEYS, "full")
+    short = telemetry_mean_3h(spark, data_dir).drop(resample.READINGS)
+    return _one_day_means(_readings(spark, data_dir), beside=short)
