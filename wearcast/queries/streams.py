@@ -5,14 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wearcast.functions.time import instant
 from wearcast.ml.store import ModelStore
 from wearcast.ml.training import Learner
 from wearcast.plans.refresh import LabelledStore
 from wearcast.plans.trainer import fit_and_save
-from wearcast.schema import KEYS, TIME, VERSION
+from wearcast.schema import KEYS, VERSION
 from wearcast.session import new_folder
 from wearcast.sources.settings import latest_fold, read_folds, read_rules
 from wearcast.sources.tables import read_fleet, stream_fleet, stream_table
@@ -74,12 +72,11 @@ def stream_predict(
 
     models = ModelStore(spark, f"{output_dir}/models")
     if fold.version not in models:
-        train = labelled.rows.read().where(fold.in_train())
+        train = labelled.rows.read_until(fold.train_end.date()).where(fold.in_train())
         fit_and_save(train, models, fold.version, learner)
     model = models.load(fold.version) if fold.version in models else None
 
-    recent = F.col(TIME) >= instant(fold.test_start)
-    arriving = scoring.deliver(labelled.rows, recent, f"{output_dir}/inbox")
+    arriving = scoring.deliver(labelled.rows, fold.test_start, f"{output_dir}/inbox")
     # Rows that were seen before there was a model are all scored once there is one.
     state_dir = output_dir if model is not None else f"{output_dir}/untrained"
     scores = scoring.score_stream(arriving, model, fold.version, state_dir)

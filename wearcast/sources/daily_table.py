@@ -89,6 +89,10 @@ class DailyTable(StoredTable):
         changes = [folder for folders in layers for folder in folders[1:]]
         return self._merge([folders[0] for folders in layers], changes).drop(DAY)
 
+    def read_until(self, last: date) -> DataFrame:
+        """The rows of all days up to and including the ``last``."""
+        return self.read(days=[day for day in self._layers(None, None) if day <= last])
+
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The days on which there are ``rows``, without most series that have none on that day."""
         return self._split(self.read(days=days_of(rows)), rows)[0]
@@ -106,9 +110,13 @@ class DailyTable(StoredTable):
 
         return self._write(summed, "replace", None, in_place)
 
-    def read_tag(self, *tags: str) -> DataFrame:
-        """Only the rows that the writes with these tags brought."""
-        return super().read_tag(*tags).drop(DAY)
+    def read_tag(self, *tags: str, since: date | None = None) -> DataFrame:
+        """Only the rows that the writes with these tags brought, on all days or ``since`` one."""
+        rows = super().read_tag(*tags)
+        # Writes without rows have no day folders, and so no such column.
+        if since is not None and DAY in rows.columns:
+            rows = rows.where(F.col(DAY) >= since)
+        return rows.drop(DAY)
 
     def _fold(self) -> None:
         if len(self._commits()) > self.max_commits:

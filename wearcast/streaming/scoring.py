@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from wearcast.functions.time import instant
 from wearcast.ml.stages import SCORE_TYPES
 from wearcast.ml.training import predict
 from wearcast.plans.refresh import LabelledStore, arrivals_of
-from wearcast.schema import KEYS, LABEL, VERSION, Fleet
+from wearcast.schema import KEYS, LABEL, TIME, VERSION, Fleet
 from wearcast.sources import files
+from wearcast.sources.daily_table import DailyTable
 from wearcast.sources.stored_table import StoredTable
 from wearcast.streaming.batches import process_available
 
@@ -38,8 +41,8 @@ def follow_arrivals(
         refresh(arrivals_of(current_fleet()).limit(0))
 
 
-def deliver(features: StoredTable, wanted: Column, inbox_dir: str) -> DataFrame:
-    """Pass on the ``wanted`` rows of every new write to ``features``; return them as a stream.
+def deliver(features: DailyTable, start: datetime, inbox_dir: str) -> DataFrame:
+    """Pass on the rows from ``start`` on of every new write to ``features``, as a stream.
 
     A row's ``revision`` is the number of the write, so a corrected row outranks the original.
     """
@@ -47,7 +50,8 @@ def deliver(features: StoredTable, wanted: Column, inbox_dir: str) -> DataFrame:
     delivered = set(inbox.tags())
     for revision, tag in enumerate(features.tags()):
         if tag not in delivered:
-            rows = features.read_tag(tag).where(wanted).drop(LABEL)
+            recent = features.read_tag(tag, since=start.date())
+            rows = recent.where(F.col(TIME) >= instant(start)).drop(LABEL)
             inbox.append(rows.withColumn(REVISION, F.lit(revision)), tag)
     schema = StructType([each for each in features.schema if each.name != LABEL])
     reader = features.spark.readStream.schema(schema.add(REVISION, IntegerType()))
